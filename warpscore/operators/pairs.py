@@ -50,3 +50,12 @@ def cross_pairs(left_names: DataFrame, right_names: DataFrame, left: str = "left
     lefts = lefts.select(F.col(left), F.explode(F.sequence(F.lit(1), F.lit(total))).alias("_r"))
     rights = ranked.select(F.col("_name").alias(right), F.col("_rank").alias("_r"))
     return lefts.join(rights, on="_r", how="inner").select(left, right)
+
+
+def pairs_by_entity(left_names: DataFrame, right_names: DataFrame, entity: list[str]) -> DataFrame:
+    """Pair the series of one entity on the left with those of the same entity on the right.
+
+    An equi-join on the entity: series of different entities never meet.
+    Other columns of both sides (names, measure labels) are kept.
+    """
+    return left_names.join(right_names, on=entity, how="inner")

@@ -63,11 +63,15 @@ def zero_distance(sum_abs: Column, min_abs: Column, n: Column, length: Column) -
 
 
 def attach_series(pairs: DataFrame, series: DataFrame, left: str = "left", right: str = "right") -> DataFrame:
-    """Join each pair to the standardised arrays of its two series."""
+    """Join each pair to the standardised arrays of its two series.
+
+    A pair whose series has no points keeps its row, with ``n`` 0 and no array.
+    """
     cols = ["n", "z", "sum_abs", "min_abs"]
     lser = series.select(F.col("name").alias(left), *[F.col(c).alias(c + "_l") for c in cols])
     rser = series.select(F.col("name").alias(right), *[F.col(c).alias(c + "_r") for c in cols])
-    return pairs.join(lser, on=left, how="inner").join(rser, on=right, how="inner")
+    joined = pairs.join(lser, on=left, how="left").join(rser, on=right, how="left")
+    return joined.withColumn("n_l", F.coalesce("n_l", F.lit(0))).withColumn("n_r", F.coalesce("n_r", F.lit(0)))
 
 
 def spread(spark: SparkSession, df: DataFrame, rows: int) -> DataFrame:
@@ -123,7 +127,9 @@ def score_pairs(
 ) -> DataFrame:
     """One row per pair: names, ``n_left``, ``n_right``, ``distance``, ``score``."""
     warped = warp_pairs(spark, pairs, series, method, radius, left, right)
+    extra = [c for c in pairs.columns if c not in (left, right)]
     return warped.select(
+        *extra,
         F.col(left),
         F.col(right),
         F.col("n_l").cast("int").alias("n_left"),
