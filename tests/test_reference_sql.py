@@ -1,0 +1,66 @@
+"""Each query against reference SQL stating the same result, run by DuckDB.
+
+Runs over the sf0.01 tables and over the odd tables (nulls, repeated rows
+and repeated keys).
+"""
+
+from __future__ import annotations
+
+import pytest
+
+from tests.oracle import assert_same_rows
+from warpscore.plans import categories, collisions, crime, indicators, poverty, requests, taxi, weather
+
+CASES = [
+    (taxi.taxi_hourly_trip_count, taxi.HOURLY_TRIP_COUNT_SQL),
+    (taxi.taxi_daily_trip_count, taxi.DAILY_TRIP_COUNT_SQL),
+    (taxi.taxi_hourly_mean_fare, taxi.HOURLY_MEAN_FARE_SQL),
+    (taxi.taxi_hourly_mean_toll, taxi.HOURLY_MEAN_TOLL_SQL),
+    (taxi.taxi_hourly_mean_distance, taxi.HOURLY_MEAN_DISTANCE_SQL),
+    (taxi.taxi_hourly_profile, taxi.HOURLY_PROFILE_SQL),
+    (taxi.taxi_line_rejects, taxi.LINE_REJECTS_SQL),
+    (taxi.taxi_trips_ingest, taxi.TRIPS_INGEST_SQL),
+    (taxi.field_prefix_distribution, taxi.PREFIX_DISTRIBUTION_SQL),
+    (taxi.hourly_series_text, taxi.SERIES_TEXT_SQL),
+    (requests.request_categories, requests.REQUEST_CATEGORIES_SQL),
+    (requests.requests_hourly_status, requests.HOURLY_STATUS_SQL),
+    (requests.requests_hourly_categories, requests.HOURLY_CATEGORIES_SQL),
+    (requests.daily_category_counts, requests.DAILY_CATEGORY_COUNTS_SQL),
+    (categories.series_zscore, categories.SERIES_ZSCORE_SQL),
+    (categories.series_pack, categories.SERIES_PACK_SQL),
+    (categories.dtw_zero_baseline, categories.ZERO_BASELINE_SQL),
+    (collisions.collisions_hourly_casualties, collisions.HOURLY_CASUALTIES_SQL),
+    (weather.weather_hourly_temperature, weather.HOURLY_TEMPERATURE_SQL),
+    (weather.weather_daily_mean_temperature, weather.DAILY_MEAN_TEMPERATURE_SQL),
+    (weather.weather_monthly_means, weather.MONTHLY_MEANS_SQL),
+    (weather.weather_null_profile, weather.NULL_PROFILE_SQL),
+    (weather.series_scale_unit, weather.SCALE_UNIT_SQL),
+    (crime.crime_daily_count, crime.DAILY_COUNT_SQL),
+    (crime.crime_monthly_count, crime.MONTHLY_COUNT_SQL),
+    (crime.crime_month_of_year_count, crime.MONTH_OF_YEAR_COUNT_SQL),
+    (crime.crime_monthly_count_by_offense, crime.MONTHLY_COUNT_BY_OFFENSE_SQL),
+    (crime.borough_year_crime_counts, crime.BOROUGH_YEAR_COUNTS_SQL),
+    (crime.crime_top_days, crime.TOP_DAYS_SQL),
+    (crime.crime_top_months, crime.TOP_MONTHS_SQL),
+    (crime.crime_null_profile, crime.NULL_PROFILE_SQL),
+    (crime.crime_null_report_lines, crime.NULL_REPORT_LINES_SQL),
+    (poverty.poverty_year_rows, poverty.YEAR_ROWS_SQL),
+    (poverty.poverty_counts_by_borough, poverty.COUNTS_BY_BOROUGH_SQL),
+    (poverty.poverty_rates, poverty.RATES_SQL),
+    (poverty.borough_year_panel, poverty.PANEL_SQL),
+    (poverty.complete_borough_panel, poverty.COMPLETE_PANEL_SQL),
+    (indicators.indicator_long, indicators.INDICATOR_LONG_SQL),
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
+def test_matches_reference_sql(spark, data_root, folder, query, sql):
+    data_dir = str(data_root / folder)
+    assert_same_rows(query(spark, data_dir), data_dir, sql)
+
+
+def test_upsert_matches_reference_sql(spark, data_root, scratch_dir):
+    data_dir = str(data_root / "odd")
+    merged = crime.complaints_upsert(spark, data_dir, target_dir=f"{scratch_dir}/target")
+    assert_same_rows(merged, data_dir, crime.UPSERT_VIEW_SQL)

@@ -34,3 +34,14 @@ def round_half_up(value: Column | str, scale: int = 2) -> Column:
     """
     factor = float(10 ** scale)
     return F.round(as_column(value) * F.lit(factor), 0) / F.lit(factor)
+
+
+def exact_mean_sql(value: str) -> str:
+    """DuckDB: exact mean of ``value`` rounded to cents, halves away from zero.
+
+    Readings are summed as integer millionths and the quotient is rounded
+    with integer arithmetic, so no floating-point step can move a tie.
+    """
+    total = f"sum(CAST(round({value} * 1000000) AS HUGEINT))"
+    n = f"count({value})"
+    return (f"CASE WHEN {n} > 0 THEN sign({total}) * ((2 * abs({total}) + 10000 * {n}) // (20000 * {n})) / 100.0 END")

@@ -12,16 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-_ALL = Window.orderBy("_name").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-
-
 def _ranked(names: DataFrame, name: str) -> DataFrame:
     """Rank distinct names; the catalogue holds one small row per series."""
     distinct = names.select(F.col(name).alias("_name")).distinct().filter(F.col("_name").isNotNull())
+    whole = Window.orderBy("_name").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return distinct.select(
         "_name",
         F.row_number().over(Window.orderBy("_name")).alias("_rank"),
-        F.count(F.lit(1)).over(_ALL).alias("_total"),
+        F.count(F.lit(1)).over(whole).alias("_total"),
     )
 
 

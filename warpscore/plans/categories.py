@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from warpscore.operators import series as ser
 from warpscore.operators.pairs import unordered_pairs
 from warpscore.operators.similarity import score_pairs, warp_pairs, zero_distance
-from warpscore.plans.requests import daily_category_counts
+from warpscore.plans.requests import DAILY_CATEGORY_COUNTS_SQL, daily_category_counts
 
 
 def category_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,3 +94,27 @@ def nearest_by_score(scores: DataFrame, left: str = "left", right: str = "right"
 def category_nearest_neighbour(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each category, the other category whose daily volume moves most alike."""
     return nearest_by_score(dtw_score(spark, data_dir))
+
+
+# --- Reference SQL (DuckDB) ---
+
+SERIES_ZSCORE_SQL = f"""
+WITH counts AS ({DAILY_CATEGORY_COUNTS_SQL}),
+stats AS (SELECT category, avg(requests) AS m, stddev_pop(requests) AS sd FROM counts GROUP BY category)
+SELECT c.category, c.day, c.requests, CASE WHEN s.sd > 0 THEN (c.requests - s.m) / s.sd END AS z
+FROM counts c JOIN stats s USING (category)
+"""
+
+SERIES_PACK_SQL = f"""
+WITH counts AS ({DAILY_CATEGORY_COUNTS_SQL})
+SELECT category, CAST(count(*) AS INTEGER) AS n, list(day ORDER BY day) AS days,
+       list(CAST(requests AS DOUBLE) ORDER BY day) AS "values"
+FROM counts GROUP BY category
+"""
+
+ZERO_BASELINE_SQL = f"""
+WITH z AS ({SERIES_ZSCORE_SQL})
+SELECT category, CAST(count(*) AS INTEGER) AS n,
+       CASE WHEN count(z) = count(*) THEN sum(abs(z)) END AS zero_distance
+FROM z GROUP BY category
+"""

@@ -46,3 +46,21 @@ def collisions_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of collisions rejected for an unreadable time or a missing count."""
     typed = typed_collisions(spark, data_dir)
     return typed.agg(F.count_if(~_accepted()).alias("rejected"), F.count(F.lit(1)).alias("collisions"))
+
+
+# --- Reference SQL (DuckDB) ---
+
+HOURLY_CASUALTIES_SQL = r"""
+WITH once AS (SELECT DISTINCT ON (collision_id) * FROM collisions),
+typed AS (
+    SELECT CASE WHEN regexp_full_match(crash_date || ' ' || crash_time, '\d{2}/\d{2}/\d{4} \d{1,2}:\d{2}')
+                THEN try_strptime(crash_date || ' ' || crash_time, '%m/%d/%Y %H:%M') END AS ts,
+           persons_injured + pedestrians_injured + cyclists_injured + motorists_injured AS injured,
+           persons_killed + pedestrians_killed + cyclists_killed + motorists_killed AS killed
+    FROM once
+)
+SELECT date_trunc('hour', ts) AS hour, CAST(sum(injured) AS BIGINT) AS injured,
+       CAST(sum(killed) AS BIGINT) AS killed, count(*) AS collisions
+FROM typed WHERE ts IS NOT NULL AND injured IS NOT NULL AND killed IS NOT NULL
+GROUP BY 1
+"""

@@ -7,13 +7,16 @@ falls on or after 2006-01-01.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from warpscore.functions.parse import parse_date
+from warpscore.operators.merge import merge_by_key, read_target
 from warpscore.operators.profile import null_profile, null_report_lines
+from warpscore.session import shared_dir
 from warpscore.sources.tables import read_table
 
 # First day of the reliable record.
@@ -116,3 +119,117 @@ def crime_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def crime_null_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The complaint null profile as one sentence per column."""
     return null_report_lines(crime_null_profile(spark, data_dir))
+
+
+COMPLAINT_KEY = ["cmplnt_num"]
+
+
+def complaints_target_view(target: DataFrame) -> DataFrame:
+    """The merged complaints with their dates read as calendar dates."""
+    return target.select(
+        F.col("cmplnt_num").cast("bigint"),
+        parse_date("cmplnt_fr_dt").alias("occurred_on"),
+        parse_date("rpt_dt").alias("reported_on"),
+        F.col("ky_cd").cast("int"),
+        "boro_nm",
+        "cmplnt_fr_dt",
+        "rpt_dt",
+    )
+
+
+def complaints_upsert(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Merge the complaint extract into a target keyed by complaint number.
+
+    The target keeps all source columns; re-applying an extract leaves it
+    unchanged.  By default the target lives under the session's shared
+    checkpoint folder, one per input folder.
+    """
+    if target_dir is None:
+        tag = hashlib.sha1(data_dir.encode("utf-8")).hexdigest()[:12]
+        target_dir = f"{shared_dir(spark)}/complaints_target/{tag}"
+    merge_by_key(spark, target_dir, complaints(spark, data_dir), COMPLAINT_KEY)
+    return complaints_target_view(read_target(spark, target_dir))
+
+
+# --- Reference SQL (DuckDB) ---
+
+VALID_COMPLAINTS_SQL = r"""
+SELECT DISTINCT ON (cmplnt_num) cmplnt_num, ky_cd, boro_nm,
+       CAST(try_strptime(cmplnt_fr_dt, '%m/%d/%Y') AS DATE) AS day
+FROM complaints
+WHERE regexp_full_match(cmplnt_fr_dt, '\d{1,2}/\d{1,2}/\d{4}')
+  AND try_strptime(cmplnt_fr_dt, '%m/%d/%Y') >= DATE '2006-01-01'
+"""
+
+DAILY_COUNT_SQL = f"WITH v AS ({VALID_COMPLAINTS_SQL}) SELECT day, count(*) AS complaints FROM v GROUP BY day"
+
+MONTHLY_COUNT_SQL = f"""
+WITH v AS ({VALID_COMPLAINTS_SQL})
+SELECT CAST(year(day) AS INTEGER) AS year, CAST(month(day) AS INTEGER) AS month, count(*) AS complaints
+FROM v GROUP BY 1, 2
+"""
+
+MONTH_OF_YEAR_COUNT_SQL = f"""
+WITH v AS ({VALID_COMPLAINTS_SQL})
+SELECT CAST(month(day) AS INTEGER) AS month, count(*) AS complaints
+FROM v WHERE year(day) = 2016 GROUP BY 1
+"""
+
+MONTHLY_COUNT_BY_OFFENSE_SQL = f"""
+WITH v AS ({VALID_COMPLAINTS_SQL})
+SELECT ky_cd, CAST(year(day) AS INTEGER) AS year, CAST(month(day) AS INTEGER) AS month, count(*) AS complaints
+FROM v WHERE ky_cd IN (101, 107, 110, 344, 348) GROUP BY 1, 2, 3
+"""
+
+BOROUGH_YEAR_COUNTS_SQL = f"""
+WITH v AS ({VALID_COMPLAINTS_SQL})
+SELECT boro_nm AS borough, CAST(year(day) AS INTEGER) AS year, count(*) AS total,
+       count(*) FILTER (WHERE ky_cd = 101) AS murder, count(*) FILTER (WHERE ky_cd = 107) AS burglary,
+       count(*) FILTER (WHERE ky_cd = 344) AS assault, count(*) FILTER (WHERE ky_cd = 348) AS traffic
+FROM v WHERE year(day) BETWEEN 2011 AND 2016 GROUP BY 1, 2
+"""
+
+TOP_DAYS_SQL = f"""
+WITH d AS ({DAILY_COUNT_SQL})
+SELECT CAST(row_number() OVER (ORDER BY complaints DESC, day) AS INTEGER) AS rank, day, complaints
+FROM d ORDER BY complaints DESC, day LIMIT 10
+"""
+
+TOP_MONTHS_SQL = f"""
+WITH m AS ({MONTHLY_COUNT_SQL})
+SELECT CAST(row_number() OVER (ORDER BY complaints DESC, year, month) AS INTEGER) AS rank, year, month, complaints
+FROM m ORDER BY complaints DESC, year, month LIMIT 3
+"""
+
+
+def null_profile_sql(table: str, columns: Sequence[str]) -> str:
+    """DuckDB: one row per column with its null and non-null counts."""
+    parts = [
+        f"SELECT {i + 1} AS column_position, '{c}' AS column_name, count(*) - count({c}) AS null_count, "
+        f"count({c}) AS non_null_count FROM {table}"
+        for i, c in enumerate(columns)
+    ]
+    return "\nUNION ALL\n".join(parts)
+
+
+COMPLAINT_COLUMNS = (
+    "cmplnt_num", "cmplnt_fr_dt", "cmplnt_fr_tm", "cmplnt_to_dt", "cmplnt_to_tm", "rpt_dt", "ky_cd", "ofns_desc",
+    "pd_cd", "pd_desc", "crm_atpt_cptd_cd", "law_cat_cd", "juris_desc", "addr_pct_cd", "boro_nm",
+    "loc_of_occur_desc", "prem_typ_desc", "parks_nm", "hadevelopt", "x_coord_cd", "y_coord_cd", "latitude",
+    "longitude", "lat_lon",
+)
+NULL_PROFILE_SQL = null_profile_sql("complaints", COMPLAINT_COLUMNS)
+NULL_REPORT_LINES_SQL = f"""
+SELECT column_position, column_name || ' has ' || CAST(null_count AS VARCHAR) || ' null values and '
+       || CAST(non_null_count AS VARCHAR) || ' non-null values' AS line
+FROM ({NULL_PROFILE_SQL})
+"""
+
+UPSERT_VIEW_SQL = r"""
+WITH once AS (SELECT DISTINCT ON (cmplnt_num) * FROM complaints)
+SELECT cmplnt_num,
+       CASE WHEN regexp_full_match(cmplnt_fr_dt, '\d{1,2}/\d{1,2}/\d{4}') THEN CAST(try_strptime(cmplnt_fr_dt, '%m/%d/%Y') AS DATE) END AS occurred_on,
+       CASE WHEN regexp_full_match(rpt_dt, '\d{1,2}/\d{1,2}/\d{4}') THEN CAST(try_strptime(rpt_dt, '%m/%d/%Y') AS DATE) END AS reported_on,
+       ky_cd, boro_nm, cmplnt_fr_dt, rpt_dt
+FROM once
+"""

@@ -16,3 +16,10 @@ def indicator_long(spark: SparkSession, data_dir: str) -> DataFrame:
     measures = [c for c in wide.columns if c != YEAR]
     long = wide.select(F.col(YEAR).cast("int").alias(YEAR), *[F.col(c).cast("double") for c in measures])
     return long.unpivot([YEAR], measures, "indicator", "value")
+
+
+# --- Reference SQL (DuckDB) ---
+
+INDICATOR_LONG_SQL = """
+UNPIVOT demographics ON COLUMNS(* EXCLUDE (year)) INTO NAME indicator VALUE value
+"""

@@ -22,7 +22,7 @@ WANTED_COLUMNS = ("person_key", "boro", "off_pov_stat", "educ_attain", "work_exp
 
 
 def select_existing(df: DataFrame, wanted: Sequence[str]) -> DataFrame:
-    """Keep the wanted columns that exist, in table order; add the rest as nulls."""
+    """Keep the wanted columns that exist, in table order."""
     present = [c for c in df.columns if c in wanted]
     return df.select(*present)
 
@@ -109,3 +109,39 @@ def complete_borough_panel(spark: SparkSession, data_dir: str, years: Sequence[i
     """Panel rows of named boroughs with a rate in every year."""
     panel = borough_year_panel(spark, data_dir, years)
     return panel.dropna(subset=["borough"] + [f"rate_{y}" for y in years])
+
+
+# --- Reference SQL (DuckDB) ---
+
+YEAR_ROWS_SQL = """
+SELECT u.person_key, CAST(regexp_extract(u.source_file, '(\\d{4})', 1) AS INTEGER) AS year, u.boro,
+       b.boro_name AS borough, u.off_pov_stat, u.educ_attain, u.work_exp_indiv, u.person_weight
+FROM poverty_units u LEFT JOIN boroughs b ON u.boro = b.boro_code
+"""
+
+COUNTS_BY_BOROUGH_SQL = f"""
+WITH r AS ({YEAR_ROWS_SQL})
+SELECT borough, year, count(*) AS persons,
+       count(*) FILTER (WHERE off_pov_stat = 1) AS poor,
+       count(*) FILTER (WHERE educ_attain IN (1, 2)) AS low_education
+FROM r WHERE year BETWEEN 2011 AND 2016 GROUP BY 1, 2
+"""
+
+RATES_SQL = f"""
+SELECT borough, year,
+       CASE WHEN persons > 0 THEN 100.0 * poor / persons END AS poverty_rate,
+       CASE WHEN persons > 0 THEN 100.0 * low_education / persons END AS low_education_rate
+FROM ({COUNTS_BY_BOROUGH_SQL})
+"""
+
+PANEL_SQL = f"""
+WITH r AS ({RATES_SQL})
+SELECT borough,
+       {", ".join(f"max(poverty_rate) FILTER (WHERE year = {y}) AS rate_{y}" for y in PANEL_YEARS)}
+FROM r GROUP BY borough
+"""
+
+COMPLETE_PANEL_SQL = f"""
+SELECT * FROM ({PANEL_SQL})
+WHERE borough IS NOT NULL AND {" AND ".join(f"rate_{y} IS NOT NULL" for y in PANEL_YEARS)}
+"""

@@ -75,3 +75,45 @@ def daily_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = read_table(spark, data_dir, "service_requests").select("created_date", "complaint_type")
     typed = categorise(with_request_time(requests)).filter(F.col("category").isNotNull())
     return typed.groupBy("category", day_bucket("created_at").alias("day")).agg(F.count(F.lit(1)).alias("requests"))
+
+
+# --- Reference SQL (DuckDB) ---
+
+_CREATED = r"""CASE
+    WHEN regexp_full_match(created_date, '\d{2}/\d{2}/\d{4} \d{2}:\d{2}:\d{2} (AM|PM)')
+        THEN try_strptime(created_date, '%m/%d/%Y %I:%M:%S %p')
+    WHEN regexp_full_match(created_date, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{3}')
+        THEN try_strptime(created_date, '%Y-%m-%dT%H:%M:%S.%g')
+END"""
+
+
+def _category_sql(text: str = "complaint_type") -> str:
+    branches = []
+    for label, keywords in CATEGORY_RULES:
+        test = " OR ".join(f"contains(lower({text}), '{k}')" for k in keywords)
+        branches.append(f"WHEN {test} THEN '{label}'")
+    return "CASE " + " ".join(branches) + " END"
+
+
+REQUEST_CATEGORIES_SQL = f"SELECT unique_key, {_category_sql()} AS category FROM service_requests"
+
+HOURLY_STATUS_SQL = f"""
+WITH typed AS (SELECT {_CREATED} AS created_at, coalesce(contains(status, 'Close'), false) AS closed FROM service_requests)
+SELECT date_trunc('hour', created_at) AS hour,
+       CAST(count(*) FILTER (WHERE closed) AS BIGINT) AS closed,
+       CAST(count(*) FILTER (WHERE NOT closed) AS BIGINT) AS other
+FROM typed WHERE created_at IS NOT NULL GROUP BY 1
+"""
+
+HOURLY_CATEGORIES_SQL = f"""
+WITH typed AS (SELECT {_CREATED} AS created_at, {_category_sql()} AS category FROM service_requests)
+SELECT date_trunc('hour', created_at) AS hour,
+       {", ".join(f"CAST(count(*) FILTER (WHERE category = '{c}') AS BIGINT) AS {c}" for c in CATEGORIES)}
+FROM typed WHERE created_at IS NOT NULL GROUP BY 1
+"""
+
+DAILY_CATEGORY_COUNTS_SQL = f"""
+WITH typed AS (SELECT {_CREATED} AS created_at, {_category_sql()} AS category FROM service_requests)
+SELECT category, CAST(created_at AS DATE) AS day, count(*) AS requests
+FROM typed WHERE created_at IS NOT NULL AND category IS NOT NULL GROUP BY 1, 2
+"""

@@ -8,14 +8,18 @@ so filtering before removing them gives the same result.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from warpscore.functions.buckets import day_bucket, hour_bucket
 from warpscore.functions.parse import DAY_KEY, HOUR_KEY, TAXI_TIME_LAYOUTS, finite_number, integer_or_null, parse_wallclock
-from warpscore.functions.rounding import round_half_up
+from warpscore.functions.rounding import exact_mean, exact_mean_sql, round_half_up
 from warpscore.functions.text import field, prefix
+from warpscore.session import shared_dir
 from warpscore.sources import taxi as src
+from warpscore.sources.series_text import read_series_text, write_series_text
 from warpscore.sources.tables import read_table
 
 # Month filters of the published hourly series.
@@ -183,11 +187,186 @@ def format_series_line(key: Column, measures: list[Column], count: Column) -> Co
 
 
 def hourly_series_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hourly profile as published text lines, one per hour."""
-    profile = taxi_hourly_profile(spark, data_dir)
+    """The hourly profile as published text lines, one per hour.
+
+    The printed means are exact decimal means rounded half up, so a mean
+    that is a true tie (6.915) prints the same however the sum was ordered.
+    """
+    trips = clean_trips(spark, data_dir)
+    profile = trips.groupBy(hour_bucket("pickup_at").alias("hour")).agg(
+        exact_mean("distance", 2).alias("d"),
+        exact_mean("fare", 2).alias("fa"),
+        exact_mean("tip", 2).alias("t"),
+        F.count(F.lit(1)).alias("trips"),
+    )
     line = format_series_line(
-        F.date_format("hour", "yyyy-MM-dd HH"),
-        [F.col("mean_distance"), F.col("mean_fare"), F.col("mean_tip")],
-        F.col("trips"),
+        F.date_format("hour", "yyyy-MM-dd HH"), [F.col("d"), F.col("fa"), F.col("t")], F.col("trips")
     )
     return profile.select("hour", line.alias("line"))
+
+
+def series_text_roundtrip(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Write the hourly profile as text series, then read it back as numeric series.
+
+    Values are the printed two-decimal numbers.  By default the text goes
+    to a fresh folder under the session's shared checkpoint folder.
+    """
+    if path is None:
+        path = f"{shared_dir(spark)}/series_text/{uuid.uuid4().hex}"
+    write_series_text(hourly_series_text(spark, data_dir), path)
+    return read_series_text(spark, path)
+
+
+# --- Reference SQL (DuckDB), stating the same results over the raw table ---
+
+_NUMBER = r"[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?"
+_LINES_CTE = r"""
+lines AS (
+    SELECT DISTINCT ON (file_name, line_no) file_name, line_no, replace(line, chr(0), '') AS text
+    FROM taxi_lines
+),
+recs AS (
+    SELECT file_name, line_no, text, string_split(text, ',') AS f
+    FROM lines
+    WHERE length(text) > 0 AND NOT contains(text, 'pickup_datetime')
+)"""
+_PICKUP = r"""CASE
+    WHEN regexp_full_match(f[2], '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}') THEN try_strptime(f[2], '%Y-%m-%d %H:%M:%S')
+    WHEN regexp_full_match(f[2], '\d{2}/\d{2}/\d{4} \d{2}:\d{2}:\d{2}') THEN try_strptime(f[2], '%m/%d/%Y %H:%M:%S')
+    WHEN regexp_full_match(f[2], '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{3}') THEN try_strptime(f[2], '%Y-%m-%dT%H:%M:%S.%g')
+END"""
+
+
+def _num(text: str) -> str:
+    return f"CASE WHEN regexp_full_match({text}, '{_NUMBER}') AND isfinite(TRY_CAST({text} AS DOUBLE)) THEN TRY_CAST({text} AS DOUBLE) END"
+
+
+def _by_layout(early: int, middle: int, late: int) -> str:
+    return (f"CASE WHEN year(p) = 2014 THEN f[{early}] WHEN year(p) = 2016 AND month(p) >= 10 THEN f[{late}] "
+            f"ELSE f[{middle}] END")
+
+
+HOURLY_TRIP_COUNT_SQL = f"""
+WITH {_LINES_CTE},
+keyed AS (SELECT substr(f[3], 1, 13) AS k FROM recs)
+SELECT CAST(try_strptime(k, '%Y-%m-%d %H') AS TIMESTAMP) AS hour, count(*) AS trips
+FROM keyed
+WHERE contains(k, '2016-02') AND regexp_full_match(k, '\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}')
+  AND try_strptime(k, '%Y-%m-%d %H') IS NOT NULL
+GROUP BY 1
+"""
+
+DAILY_TRIP_COUNT_SQL = f"""
+WITH {_LINES_CTE},
+keyed AS (SELECT substr(f[3], 1, 10) AS k FROM recs)
+SELECT CAST(try_strptime(k, '%Y-%m-%d') AS DATE) AS day, count(*) AS trips
+FROM keyed
+WHERE regexp_full_match(k, '\\d{{4}}-\\d{{2}}-\\d{{2}}') AND try_strptime(k, '%Y-%m-%d') IS NOT NULL
+GROUP BY 1
+"""
+
+
+def _hourly_mean_sql(position: str, out: str) -> str:
+    return f"""
+WITH {_LINES_CTE},
+keyed AS (SELECT substr(f[3], 1, 13) AS k, f[{position}] AS v FROM recs),
+valued AS (
+    SELECT CAST(try_strptime(k, '%Y-%m-%d %H') AS TIMESTAMP) AS hour, {_num('v')} AS x
+    FROM keyed
+    WHERE contains(k, '2016-01') AND regexp_full_match(k, '\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}')
+      AND NOT contains(v, '999')
+)
+SELECT hour, avg(x) AS {out}, count(*) AS n
+FROM valued WHERE hour IS NOT NULL AND x IS NOT NULL
+GROUP BY hour
+"""
+
+
+HOURLY_MEAN_FARE_SQL = _hourly_mean_sql("-7", "mean_fare")
+HOURLY_MEAN_TOLL_SQL = _hourly_mean_sql("-3", "mean_toll")
+HOURLY_MEAN_DISTANCE_SQL = _hourly_mean_sql("5", "mean_distance")
+
+_TYPED_CTE = f"""
+all_lines AS (
+    SELECT DISTINCT ON (file_name, line_no) file_name, line_no, replace(line, chr(0), '') AS text
+    FROM taxi_lines
+),
+split AS (SELECT file_name, line_no, text, string_split(text, ',') AS f FROM all_lines),
+timed AS (SELECT *, {_PICKUP} AS p FROM split),
+typed AS (
+    SELECT *,
+        {_num('f[5]')} AS distance,
+        {_num(_by_layout(-6, -7, -9))} AS fare,
+        {_num(_by_layout(-3, -4, -6))} AS tip
+    FROM timed
+),
+classified AS (
+    SELECT *, CASE
+        WHEN length(text) = 0 THEN 'blank'
+        WHEN contains(text, 'pickup_datetime') THEN 'header'
+        WHEN p IS NULL THEN 'bad_time'
+        WHEN distance IS NULL OR fare IS NULL OR tip IS NULL THEN 'bad_number'
+        WHEN distance >= 50 THEN 'too_far'
+        ELSE 'clean' END AS reason
+    FROM typed
+)"""
+
+HOURLY_PROFILE_SQL = f"""
+WITH {_TYPED_CTE}
+SELECT date_trunc('hour', p) AS hour, avg(distance) AS mean_distance, avg(fare) AS mean_fare,
+       avg(tip) AS mean_tip, count(*) AS trips
+FROM classified WHERE reason = 'clean'
+GROUP BY 1
+"""
+
+LINE_REJECTS_SQL = f"""
+WITH {_TYPED_CTE},
+counted AS (
+    SELECT reason, count(*) AS lines FROM classified GROUP BY reason
+    UNION ALL
+    SELECT 'duplicate', (SELECT count(*) FROM taxi_lines) - (SELECT count(*) FROM all_lines)
+)
+SELECT reason, CAST(lines AS BIGINT) AS lines FROM counted WHERE lines > 0
+"""
+
+TRIPS_INGEST_SQL = f"""
+WITH {_TYPED_CTE}
+SELECT file_name, line_no,
+    CASE WHEN regexp_full_match(f[1], '[+-]?\\d+') THEN TRY_CAST(f[1] AS INTEGER) END AS vendor_id,
+    p AS pickup_at,
+    {_PICKUP.replace('f[2]', 'f[3]')} AS dropoff_at,
+    CASE WHEN regexp_full_match(f[4], '[+-]?\\d+') THEN TRY_CAST(f[4] AS INTEGER) END AS passengers,
+    distance,
+    CASE WHEN regexp_full_match({_by_layout(6, 6, 8)}, '[+-]?\\d+') THEN TRY_CAST({_by_layout(6, 6, 8)} AS INTEGER) END AS pickup_zone,
+    fare, tip,
+    {_num(_by_layout(-2, -3, -5))} AS toll,
+    {_num('f[-1]')} AS total
+FROM classified WHERE reason = 'clean'
+"""
+
+PREFIX_DISTRIBUTION_SQL = """
+WITH lines AS (
+    SELECT DISTINCT ON (file_name, line_no) replace(line, chr(0), '') AS text
+    FROM taxi_lines
+)
+SELECT CASE WHEN len(string_split(text, ',')) > 1 THEN substr(string_split(text, ',')[2], 1, 5) END AS prefix,
+       count(*) AS records
+FROM lines WHERE length(text) > 0
+GROUP BY 1
+"""
+
+SERIES_TEXT_SQL = f"""
+WITH {_TYPED_CTE},
+profile AS (
+    SELECT date_trunc('hour', p) AS hour,
+           {exact_mean_sql('distance')} AS d,
+           {exact_mean_sql('fare')} AS fa,
+           {exact_mean_sql('tip')} AS t,
+           count(*) AS trips
+    FROM classified WHERE reason = 'clean' GROUP BY 1
+)
+SELECT hour, strftime(hour, '%Y-%m-%d %H') || chr(9) ||
+       printf('%.2f', d) || ', ' || printf('%.2f', fa) || ', ' ||
+       printf('%.2f', t) || ', ' || CAST(trips AS VARCHAR) AS line
+FROM profile
+"""

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from warpscore.functions.parse import COMPACT_DATE, COMPACT_DATE_HOUR, parse_wallclock
-from warpscore.functions.rounding import exact_mean
+from warpscore.functions.rounding import exact_mean, exact_mean_sql as _exact
 from warpscore.operators import series as ser
 from warpscore.operators.profile import null_profile
 from warpscore.sources.tables import read_table
@@ -105,3 +105,64 @@ def daily_city_means(spark: SparkSession, data_dir: str, measures=tuple(SENTINEL
     obs = observations(spark, data_dir)
     typed = obs.select(obs_day().alias("day"), *[valid(m).alias(m) for m in measures]).filter(F.col("day").isNotNull())
     return typed.groupBy("day").agg(*[F.avg(m).alias(m) for m in measures])
+
+
+# --- Reference SQL (DuckDB) ---
+
+_DAY = r"CASE WHEN regexp_full_match(obs_date, '\d{8}') THEN CAST(try_strptime(obs_date, '%Y%m%d') AS DATE) END"
+
+HOURLY_TEMPERATURE_SQL = r"""
+WITH typed AS (
+    SELECT station_id,
+           CASE WHEN regexp_full_match(obs_date || substr(obs_time, 1, 2), '\d{10}')
+                THEN try_strptime(obs_date || substr(obs_time, 1, 2), '%Y%m%d%H') END AS hour,
+           CASE WHEN temperature <> 999.9 THEN temperature END AS t
+    FROM weather_obs
+)
+SELECT station_id, hour, avg(t) AS mean_temperature, count(*) AS readings
+FROM typed WHERE hour IS NOT NULL AND t IS NOT NULL GROUP BY 1, 2
+"""
+
+DAILY_MEAN_TEMPERATURE_SQL = f"""
+WITH typed AS (SELECT station_id, {_DAY} AS day, CASE WHEN temperature <> 999.9 THEN temperature END AS t FROM weather_obs)
+SELECT station_id, day, {_exact('t')} AS mean_temperature
+FROM typed WHERE day IS NOT NULL AND t IS NOT NULL GROUP BY 1, 2
+"""
+
+MONTHLY_MEANS_SQL = f"""
+WITH typed AS (
+    SELECT station_id, {_DAY} AS day,
+           CASE WHEN temperature <> 999.9 THEN temperature END AS t,
+           CASE WHEN wind_speed <> 999.0 THEN wind_speed END AS w,
+           CASE WHEN precipitation <> 999.9 THEN precipitation END AS p,
+           CASE WHEN snow_depth <> 999.9 THEN snow_depth END AS s
+    FROM weather_obs
+)
+SELECT station_id, CAST(year(day) AS INTEGER) AS year, CAST(month(day) AS INTEGER) AS month,
+       {_exact('t')} AS mean_temperature, {_exact('w')} AS mean_wind_speed,
+       {_exact('p')} AS mean_precipitation, {_exact('s')} AS mean_snow_depth
+FROM typed WHERE day IS NOT NULL GROUP BY 1, 2, 3
+"""
+
+SCALE_UNIT_SQL = f"""
+WITH daily AS (
+    SELECT station_id, day, avg(t) AS mean_temperature FROM (
+        SELECT station_id, {_DAY} AS day, CASE WHEN temperature <> 999.9 THEN temperature END AS t FROM weather_obs
+    ) WHERE day IS NOT NULL AND t IS NOT NULL GROUP BY 1, 2
+),
+bounds AS (SELECT station_id, min(mean_temperature) AS lo, max(mean_temperature) AS hi FROM daily GROUP BY 1)
+SELECT d.station_id, d.day, d.mean_temperature,
+       CASE WHEN b.lo < 0 THEN CASE WHEN b.hi - b.lo <> 0 THEN (d.mean_temperature - b.lo) / (b.hi - b.lo) END
+            ELSE CASE WHEN b.hi <> 0 THEN d.mean_temperature / b.hi END END AS scaled
+FROM daily d JOIN bounds b USING (station_id)
+"""
+
+WEATHER_COLUMNS = (
+    "station_id", "obs_date", "obs_time", "wind_speed", "visibility", "temperature", "precipitation",
+    "snow_depth", "snow_water", "snow_accum",
+)
+NULL_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT {i + 1} AS column_position, '{c}' AS column_name, count(*) - count({c}) AS null_count, "
+    f"count({c}) AS non_null_count FROM weather_obs"
+    for i, c in enumerate(WEATHER_COLUMNS)
+)
