@@ -57,6 +57,17 @@ def _distance_udf(method: str, radius: int):
     return distance.asNondeterministic()
 
 
+def materialise(series: DataFrame) -> DataFrame:
+    """Checkpoint standardised series (one small row per series) to shared storage.
+
+    The pair table, its size and both sides of every pair then read the
+    stored arrays instead of re-running the aggregation behind them, and a
+    lost executor during warping recomputes from the checkpoint rather than
+    from the raw scan.
+    """
+    return series.checkpoint(eager=True)
+
+
 def zero_distance(sum_abs: Column, min_abs: Column, n: Column, length: Column) -> Column:
     """Closed-form distance from a z-scored series to ``length`` zeros."""
     return sum_abs + (length - n) * min_abs

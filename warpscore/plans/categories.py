@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from warpscore.operators import series as ser
 from warpscore.operators.pairs import unordered_pairs
-from warpscore.operators.similarity import score_pairs, warp_pairs, zero_distance
+from warpscore.operators.similarity import materialise, score_pairs, warp_pairs, zero_distance
 from warpscore.plans.requests import DAILY_CATEGORY_COUNTS_SQL, daily_category_counts
 
 
@@ -48,7 +48,7 @@ def dtw_zero_baseline(spark: SparkSession, data_dir: str, length: int | None = N
 
 
 def _category_pairs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    s = category_series(spark, data_dir)
+    s = materialise(category_series(spark, data_dir))
     return unordered_pairs(s, "name"), s
 
 

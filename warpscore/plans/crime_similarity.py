@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from warpscore.operators import series as ser
 from warpscore.operators.pairs import pairs_by_entity
-from warpscore.operators.similarity import score_pairs
+from warpscore.operators.similarity import materialise, score_pairs
 from warpscore.plans.crime import BOROUGH_OFFENSES, borough_year_crime_counts, crime_daily_count, crime_yearly_count
 from warpscore.plans.poverty import poverty_rates
-from warpscore.plans.weather import SENTINELS, daily_city_means, observations, obs_day
+from warpscore.plans.weather import daily_city_means, observations, obs_day
 from warpscore.sources.tables import read_table
 
 WEATHER_MEASURES = ("temperature", "snow_depth", "precipitation", "wind_speed")
@@ -35,7 +35,7 @@ def crime_vs_indicators_similarity(spark: SparkSession, data_dir: str) -> DataFr
     ind_long = demo.select(F.col("year").cast("int").alias("year"), *[F.col(c).cast("double") for c in indicators]).unpivot(
         ["year"], indicators, "name", "value"
     )
-    s = ser.standardised(crime_long.unionByName(ind_long.select("name", "year", "value")), "name", "year", "value")
+    s = materialise(ser.standardised(crime_long.unionByName(ind_long.select("name", "year", "value")), "name", "year", "value"))
     names = ind_long.select(F.lit(TARGET).alias("left"), F.col("name").alias("right")).distinct()
     scored = score_pairs(spark, names, s, baseline="max")
     return scored.select(
@@ -66,7 +66,7 @@ def crime_weather_similarity(spark: SparkSession, data_dir: str, measures=WEATHE
         F.year("day").alias("year"), F.month("day").alias("month"), "day", "measure", "value"
     ).withColumn("name", _month_name(F.col("measure")))
     long = crime_long.select("name", "day", "value").unionByName(w_long.select("name", "day", "value"))
-    s = ser.standardised(long, "name", "day", "value")
+    s = materialise(ser.standardised(long, "name", "day", "value"))
 
     left = months.withColumn("left", _month_name(F.lit(TARGET)))
     right = months.withColumn("measure", F.explode(F.array(*[F.lit(m) for m in measures])))
@@ -87,7 +87,7 @@ def poverty_crime_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
         ["borough", "year"], list(OFFENSES), "offense", "value"
     ).withColumn("name", F.concat_ws("|", "borough", "offense"))
     long = rate_long.select("name", "year", "value").unionByName(crime_long.select("name", "year", "value"))
-    s = ser.standardised(long, "name", "year", "value")
+    s = materialise(ser.standardised(long, "name", "year", "value"))
 
     both = rates.select("borough").distinct().join(crime.select("borough").distinct(), on="borough", how="inner")
     left = both.withColumn("rate", F.explode(F.array(*[F.lit(r) for r in RATES])))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from warpscore.operators import series as ser
 from warpscore.operators.pairs import cross_pairs, unordered_pairs
-from warpscore.operators.similarity import score_pairs
+from warpscore.operators.similarity import materialise, score_pairs
 from warpscore.plans.bike import bike_hourly_duration_volume
 from warpscore.plans.collisions import collisions_hourly_casualties
 from warpscore.plans.requests import requests_hourly_status
@@ -58,7 +58,8 @@ def hourly_city_series(spark: SparkSession, data_dir: str, datasets=HOURLY_DATAS
 
 
 def standardised_hourly(spark: SparkSession, data_dir: str, datasets=HOURLY_DATASETS) -> DataFrame:
-    return ser.standardised(hourly_city_series(spark, data_dir, datasets), "name", "hour", "value")
+    """The hourly series, standardised and checkpointed."""
+    return materialise(ser.standardised(hourly_city_series(spark, data_dir, datasets), "name", "hour", "value"))
 
 
 def dtw_measure_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,7 +112,7 @@ def weather_series_screening_approx(
         F.concat(F.lit("weather."), F.col("station_id")).alias("name"), "hour", F.col("mean_temperature").alias("value")
     )
     long = hourly_city_series(spark, data_dir).unionByName(temps)
-    s = ser.standardised(long, "name", "hour", "value").checkpoint()
+    s = materialise(ser.standardised(long, "name", "hour", "value"))
     pairs = unordered_pairs(s, "name")
     approx = score_pairs(spark, pairs, s, baseline="sum", method="approx", radius=radius)
     approx = approx.select("left", "right", F.col("score").alias("approx_score")).checkpoint()
