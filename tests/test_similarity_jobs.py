@@ -122,3 +122,90 @@ def test_weather_screening_confirms_candidates(spark, small_dir):
             assert r["exact_score"] is not None
         if r["exact_score"] is not None and r["approx_score"] is not None:
             assert r["approx_score"] <= r["exact_score"] + 1e-9
+
+
+def _pair_score(x, y):
+    zx, zy = _z(np.asarray(x, float)), _z(np.asarray(y, float))
+    if zx is None or zy is None:
+        return None, None
+    d = dtw_exact(zx, zy)
+    length = max(len(zx), len(zy))
+    return d, min(1.0, max(0.0, 1 - d / (zero_baseline(zx, length) + zero_baseline(zy, length))))
+
+
+def _assert_scored(row, x, y):
+    d, s = _pair_score(x, y)
+    assert row["n_left"] == len(x) and row["n_right"] == len(y)
+    if d is None:
+        assert row["distance"] is None and row["score"] is None
+    else:
+        assert row["distance"] == pytest.approx(d, rel=1e-9, abs=1e-9)
+        assert row["score"] == pytest.approx(s, rel=1e-9, abs=1e-9)
+
+
+def test_crime_weather_similarity_by_month(spark, mid_dir):
+    from warpscore.plans import crime, crime_similarity, weather
+
+    crime_days = {}
+    for r in crime.crime_daily_count(spark, mid_dir).collect():
+        crime_days.setdefault((r["day"].year, r["day"].month), []).append((r["day"], r["complaints"]))
+    means = {}
+    for r in weather.daily_city_means(spark, mid_dir).collect():
+        for m in crime_similarity.WEATHER_MEASURES:
+            if r[m] is not None:
+                means.setdefault((r["day"].year, r["day"].month, m), []).append((r["day"], r[m]))
+    obs_months = {(r["d"].year, r["d"].month) for r in weather.observations(spark, mid_dir).select(
+        weather.obs_day().alias("d")).collect() if r["d"] is not None}
+    rows = crime_similarity.crime_weather_similarity(spark, mid_dir).collect()
+    expected_keys = {(y, mo, m) for (y, mo) in set(crime_days) & obs_months for m in crime_similarity.WEATHER_MEASURES}
+    assert {(r["year"], r["month"], r["measure"]) for r in rows} == expected_keys
+    for r in rows:
+        x = [v for _, v in sorted(crime_days[(r["year"], r["month"])])]
+        y = [v for _, v in sorted(means.get((r["year"], r["month"], r["measure"]), []))]
+        _assert_scored(r, x, y)
+
+
+def test_poverty_crime_similarity_by_borough(spark, mid_dir):
+    from warpscore.plans import crime, crime_similarity, poverty
+
+    rates = {}
+    for r in poverty.poverty_rates(spark, mid_dir).collect():
+        if r["borough"] is None:
+            continue
+        for k in crime_similarity.RATES:
+            if r[k] is not None:
+                rates.setdefault((r["borough"], k), []).append((r["year"], r[k]))
+    counts = {}
+    for r in crime.borough_year_crime_counts(spark, mid_dir).collect():
+        if r["borough"] is None:
+            continue
+        for k in crime_similarity.OFFENSES:
+            counts.setdefault((r["borough"], k), []).append((r["year"], r[k]))
+    rows = crime_similarity.poverty_crime_similarity(spark, mid_dir).collect()
+    both = {b for b, _ in rates} & {b for b, _ in counts}
+    assert {(r["borough"], r["rate"], r["offense"]) for r in rows} == {
+        (b, k, o) for b in both for k in crime_similarity.RATES for o in crime_similarity.OFFENSES
+    }
+    for r in rows:
+        x = [v for _, v in sorted(rates[(r["borough"], r["rate"])])]
+        y = [v for _, v in sorted(counts[(r["borough"], r["offense"])])]
+        _assert_scored(r, x, y)
+
+
+def test_crime_vs_indicators(spark, mid_dir):
+    from warpscore.plans import crime, crime_similarity, indicators
+
+    ind = {}
+    for r in indicators.indicator_long(spark, mid_dir).collect():
+        ind.setdefault(r["indicator"], []).append((r["year"], r["value"]))
+    years = {y for pts in ind.values() for y, _ in pts}
+    totals = sorted((r["year"], r["complaints"]) for r in crime.crime_yearly_count(spark, mid_dir).collect() if r["year"] in years)
+    rows = crime_similarity.crime_vs_indicators_similarity(spark, mid_dir).collect()
+    assert {r["indicator"] for r in rows} == set(ind)
+    for r in rows:
+        d, s = _pair_score([v for _, v in totals], [v for _, v in sorted(ind[r["indicator"]])])
+        assert r["n_crime"] == len(totals)
+        if d is None:
+            assert r["score"] is None
+        else:
+            assert r["score"] == pytest.approx(s, rel=1e-9, abs=1e-9)

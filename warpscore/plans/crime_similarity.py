@@ -56,8 +56,6 @@ def crime_weather_similarity(spark: SparkSession, data_dir: str, measures=WEATHE
     """Per calendar month, daily complaints against each daily city weather mean."""
     crime = crime_daily_count(spark, data_dir)
     weather = daily_city_means(spark, data_dir, measures)
-    obs_months = _months(observations(spark, data_dir).select(obs_day().alias("day")).filter(F.col("day").isNotNull()))
-    months = _months(crime).join(obs_months, on=["year", "month"], how="inner")
 
     crime_long = crime.select(
         F.year("day").alias("year"), F.month("day").alias("month"), "day", F.col("complaints").cast("double").alias("value")
@@ -65,9 +63,15 @@ def crime_weather_similarity(spark: SparkSession, data_dir: str, measures=WEATHE
     w_long = weather.unpivot(["day"], list(measures), "measure", "value").select(
         F.year("day").alias("year"), F.month("day").alias("month"), "day", "measure", "value"
     ).withColumn("name", _month_name(F.col("measure")))
-    long = crime_long.select("name", "day", "value").unionByName(w_long.select("name", "day", "value"))
-    s = materialise(ser.standardised(long, "name", "day", "value"))
+    long = crime_long.select("name", "year", "month", "day", "value").unionByName(
+        w_long.select("name", "year", "month", "day", "value")
+    )
+    s = materialise(ser.standardised(long, ["name", "year", "month"], "day", "value"))
 
+    # Months with complaints (from the stored series) and with any weather row.
+    obs_months = _months(observations(spark, data_dir).select(obs_day().alias("day")).filter(F.col("day").isNotNull()))
+    crime_months = s.filter(F.col("name").endswith("|" + TARGET)).select("year", "month")
+    months = crime_months.join(obs_months, on=["year", "month"], how="inner")
     left = months.withColumn("left", _month_name(F.lit(TARGET)))
     right = months.withColumn("measure", F.explode(F.array(*[F.lit(m) for m in measures])))
     right = right.withColumn("right", _month_name(F.col("measure")))
@@ -77,24 +81,27 @@ def crime_weather_similarity(spark: SparkSession, data_dir: str, measures=WEATHE
 
 
 def poverty_crime_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Within each borough, poverty and education rates by year against complaints by offence."""
+    """Within each borough, poverty and education rates by year against complaints by offence.
+
+    Series are named ``<borough>|<rate or offence>``; pairs are read back
+    from the checkpointed series, so the counts behind them run once.  A
+    borough is compared when it has series on both sides, i.e. it appears
+    (with a name) in both the rates and the complaint counts.
+    """
     rates = poverty_rates(spark, data_dir).filter(F.col("borough").isNotNull())
     crime = borough_year_crime_counts(spark, data_dir).filter(F.col("borough").isNotNull())
-    rate_long = rates.unpivot(["borough", "year"], list(RATES), "rate", "value").withColumn(
-        "name", F.concat_ws("|", "borough", "rate")
-    )
+    rate_long = rates.unpivot(["borough", "year"], list(RATES), "kind", "value")
     crime_long = crime.select("borough", "year", *[F.col(o).cast("double") for o in OFFENSES]).unpivot(
-        ["borough", "year"], list(OFFENSES), "offense", "value"
-    ).withColumn("name", F.concat_ws("|", "borough", "offense"))
-    long = rate_long.select("name", "year", "value").unionByName(crime_long.select("name", "year", "value"))
-    s = materialise(ser.standardised(long, "name", "year", "value"))
-
-    both = rates.select("borough").distinct().join(crime.select("borough").distinct(), on="borough", how="inner")
-    left = both.withColumn("rate", F.explode(F.array(*[F.lit(r) for r in RATES])))
-    left = left.withColumn("left", F.concat_ws("|", "borough", "rate"))
-    right = both.withColumn("offense", F.explode(F.array(*[F.lit(o) for o in OFFENSES])))
-    right = right.withColumn("right", F.concat_ws("|", "borough", "offense"))
-    pairs = pairs_by_entity(left.select("borough", "rate", "left"), right.select("borough", "offense", "right"), ["borough"])
+        ["borough", "year"], list(OFFENSES), "kind", "value"
+    )
+    long = rate_long.unionByName(crime_long).withColumn("name", F.concat_ws("|", "borough", "kind"))
+    s = materialise(ser.standardised(long, ["name", "borough", "kind"], "year", "value"))
+
+    left = s.filter(F.col("kind").isin(list(RATES))).select("borough", F.col("kind").alias("rate"), F.col("name").alias("left"))
+    right = s.filter(F.col("kind").isin(list(OFFENSES))).select(
+        "borough", F.col("kind").alias("offense"), F.col("name").alias("right")
+    )
+    pairs = pairs_by_entity(left, right, ["borough"])
     scored = score_pairs(spark, pairs, s, baseline="max")
     return scored.select("borough", "rate", "offense", "n_left", "n_right", "distance", "score")
 
