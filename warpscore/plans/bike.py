@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from warpscore.functions.buckets import hour_bucket
 from warpscore.functions.parse import BIKE_TIME_LAYOUTS, finite_number, integer_or_null, long_or_null, parse_wallclock
+from warpscore.sources.series_text import format_series_line, write_series_text
 from warpscore.sources.tables import read_table
 
 # The fifteen fields of a trip line, in file order.
@@ -80,6 +81,14 @@ def bike_trips_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def publish_hourly(spark: SparkSession, data_dir: str, out_dir: str) -> int:
+    """Write mean duration and trips per hour as text series ordered by hour; return the rejected-line count."""
+    hourly = bike_hourly_duration_volume(spark, data_dir)
+    line = format_series_line(F.date_format("hour", "yyyy-MM-dd HH"), [F.col("mean_duration")], F.col("trips"))
+    write_series_text(hourly.select("hour", line.alias("line")), f"{out_dir}/hourly")
+    return bike_rejected_lines(spark, data_dir).count()
+
+
 def write_trips(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     """Write the typed trips and the quarantine of rejected lines."""
     bike_trips_ingest(spark, data_dir).write.mode("overwrite").parquet(f"{out_dir}/trips")

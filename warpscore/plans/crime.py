@@ -17,6 +17,7 @@ from warpscore.functions.parse import parse_date
 from warpscore.operators.merge import merge_by_key, read_target
 from warpscore.operators.profile import null_profile, null_report_lines
 from warpscore.session import shared_dir
+from warpscore.sources.sinks import append_report_lines, write_headerless_csv, write_partitioned, write_single_csv
 from warpscore.sources.tables import read_table
 
 # First day of the reliable record.
@@ -233,3 +234,26 @@ SELECT cmplnt_num,
        ky_cd, boro_nm, cmplnt_fr_dt, rpt_dt
 FROM once
 """
+
+
+def publish_crime_series(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+    """Profile the complaints, then write the calendar series and offence and borough counts.
+
+    - ``null_report``: one line per column, appended to earlier reports;
+    - ``daily``: headerless ``date,value`` CSV; ``monthly``: headerless
+      ``year,month,value``; ``month_of_year``: headerless ``month,value``;
+    - ``by_offense/ky_cd=<code>``: one folder per offence code;
+    - ``borough/<year>/<selection>``: one single-file CSV with a header per
+      year and selection (total and each broken-out offence).
+    """
+    append_report_lines(crime_null_report_lines(spark, data_dir), f"{out_dir}/null_report")
+    write_headerless_csv(crime_daily_count(spark, data_dir), f"{out_dir}/daily", ["day"])
+    write_headerless_csv(crime_monthly_count(spark, data_dir), f"{out_dir}/monthly", ["year", "month"])
+    write_headerless_csv(crime_month_of_year_count(spark, data_dir), f"{out_dir}/month_of_year", ["month"])
+    write_partitioned(crime_monthly_count_by_offense(spark, data_dir), f"{out_dir}/by_offense", ["ky_cd"])
+    counts = borough_year_crime_counts(spark, data_dir).checkpoint()
+    first, last = BOROUGH_YEARS
+    for year in range(first, last + 1):
+        in_year = counts.filter(F.col("year") == year)
+        for selection in ("total",) + tuple(name for name, _ in BOROUGH_OFFENSES):
+            write_single_csv(in_year.select(F.col("borough").alias("BORO_NM"), F.col(selection)), f"{out_dir}/borough/{year}/{selection}", ["BORO_NM"])

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from warpscore.sources.sinks import write_single_csv
 from warpscore.sources.tables import read_table
 
 PANEL_YEARS = (2011, 2012, 2013, 2014, 2015, 2016)
@@ -72,6 +73,17 @@ def poverty_counts_by_borough(spark: SparkSession, data_dir: str, years: Sequenc
     )
 
 
+def publish_counts(spark: SparkSession, data_dir: str, out_dir: str, years: Sequence[int] = PANEL_YEARS) -> None:
+    """Per year: one single-file CSV with a header holding all counts, and
+    headerless ``borough,count`` files for the poor and the low-education counts."""
+    counts = poverty_counts_by_borough(spark, data_dir, years).checkpoint()
+    for year in years:
+        in_year = counts.filter(F.col("year") == year)
+        write_single_csv(in_year.drop("year"), f"{out_dir}/counts/{year}", ["borough"])
+        for measure in ("poor", "low_education"):
+            write_single_csv(in_year.select("borough", measure), f"{out_dir}/{measure}/{year}", ["borough"], header=False)
+
+
 def rate_join(part: DataFrame, total: DataFrame, keys: Sequence[str], part_col: str, total_col: str, out: str) -> DataFrame:
     """``100 * part / total`` matched by key; a key missing on either side gives null."""
     joined = part.select(*keys, part_col).join(total.select(*keys, total_col), on=list(keys), how="full")

@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 
 from warpscore.functions.buckets import day_bucket, hour_bucket
 from warpscore.functions.parse import DAY_KEY, HOUR_KEY, TAXI_TIME_LAYOUTS, finite_number, integer_or_null, parse_wallclock
-from warpscore.functions.rounding import exact_mean, exact_mean_sql, round_half_up
+from warpscore.functions.rounding import exact_mean, exact_mean_sql
 from warpscore.functions.text import field, prefix
 from warpscore.session import shared_dir
 from warpscore.sources import taxi as src
-from warpscore.sources.series_text import read_series_text, write_series_text
+from warpscore.sources.series_text import format_series_line, read_series_text, write_series_text
 from warpscore.sources.tables import read_table
 
 # Month filters of the published hourly series.
@@ -179,13 +179,6 @@ def taxi_daily_fare_median_approx(spark: SparkSession, data_dir: str, accuracy:
     return daily.select("day", "trips", F.col("_q")[0].alias("fare_p50"), F.col("_q")[1].alias("fare_p90"))
 
 
-def format_series_line(key: Column, measures: list[Column], count: Column) -> Column:
-    """``key<TAB>m1, m2, ..., count`` with measures at two decimals, halves up."""
-    parts = [F.format_string("%.2f", round_half_up(m, 2)) for m in measures]
-    parts.append(count.cast("bigint").cast("string"))
-    return F.concat(key, F.lit("\t"), F.concat_ws(", ", *parts))
-
-
 def hourly_series_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly profile as published text lines, one per hour.
 
@@ -205,6 +198,12 @@ def hourly_series_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.select("hour", line.alias("line"))
 
 
+def publish_hourly_profile(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+    """Write the hourly profile as text series ordered by hour, with the reject counts beside it."""
+    write_series_text(hourly_series_text(spark, data_dir), f"{out_dir}/hourly_profile")
+    taxi_line_rejects(spark, data_dir).write.mode("overwrite").parquet(f"{out_dir}/rejects")
+
+
 def series_text_roundtrip(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Write the hourly profile as text series, then read it back as numeric series.
 

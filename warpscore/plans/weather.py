@@ -14,6 +14,8 @@ from warpscore.functions.parse import COMPACT_DATE, COMPACT_DATE_HOUR, parse_wal
 from warpscore.functions.rounding import exact_mean, exact_mean_sql as _exact
 from warpscore.operators import series as ser
 from warpscore.operators.profile import null_profile
+from warpscore.operators.profile import null_report_lines
+from warpscore.sources.sinks import append_report_lines, write_headerless_csv
 from warpscore.sources.tables import read_table
 
 # Missing-reading sentinel per measure.
@@ -94,6 +96,15 @@ def daily_station_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
     return typed.groupBy("station_id", "day").agg(F.avg("t").alias("mean_temperature"))
 
 
+def publish_daily_temperature(
+    spark: SparkSession, data_dir: str, out_dir: str, start: str | None = None, end: str | None = None
+) -> None:
+    """Profile the observations' nulls first, then write the daily series as headerless CSV."""
+    append_report_lines(null_report_lines(weather_null_profile(spark, data_dir)), f"{out_dir}/null_report")
+    daily = weather_daily_mean_temperature(spark, data_dir, start, end)
+    write_headerless_csv(daily, f"{out_dir}/daily_temperature", ["station_id", "day"])
+
+
 def series_scale_unit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's daily mean temperature scaled to unit range (two-branch rule)."""
     daily = daily_station_temperature(spark, data_dir)
