@@ -20,16 +20,21 @@ from __future__ import annotations
 import math
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from warpscore.operators import warping
-from warpscore.session import target_partitions
 
-# Pairs per task when spreading the warping work: long hourly series make a
-# pair a few hundred kilobytes and a few seconds of work.
-PAIRS_PER_TASK = 16
+# Warping cells (n * m summed over a task's pairs) to aim for per task: about
+# a second of kernel time.  Jobs are still cut into several tasks per core so
+# that uneven pairs balance out, but never into tasks of less than about a
+# tenth of a second, where scheduling would cost more than the work.
+CELLS_PER_TASK = 500_000_000
+MIN_CELLS_PER_TASK = 50_000_000
+TASKS_PER_CORE = 4
+# Largest pair table that is ranked by work before placement.
+RANKED_PAIRS = 1_000_000
 
 
 def _distance_udf(method: str, radius: int):
@@ -73,24 +78,57 @@ def zero_distance(sum_abs: Column, min_abs: Column, n: Column, length: Column) -
     return sum_abs + (length - n) * min_abs
 
 
-def attach_series(pairs: DataFrame, series: DataFrame, left: str = "left", right: str = "right") -> DataFrame:
-    """Join each pair to the standardised arrays of its two series.
+def attach_lengths(pairs: DataFrame, series: DataFrame, left: str = "left", right: str = "right") -> DataFrame:
+    """Add ``n_l`` and ``n_r``; a pair whose series has no points gets 0."""
+    lser = series.select(F.col("name").alias(left), F.col("n").alias("n_l"))
+    rser = series.select(F.col("name").alias(right), F.col("n").alias("n_r"))
+    joined = pairs.join(lser, on=left, how="left").join(rser, on=right, how="left")
+    return joined.withColumn("n_l", F.coalesce("n_l", F.lit(0))).withColumn("n_r", F.coalesce("n_r", F.lit(0)))
 
-    A pair whose series has no points keeps its row, with ``n`` 0 and no array.
-    """
-    cols = ["n", "z", "sum_abs", "min_abs"]
+
+def attach_arrays(pairs: DataFrame, series: DataFrame, left: str = "left", right: str = "right") -> DataFrame:
+    """Add each side's standardised array and baseline statistics."""
+    cols = ["z", "sum_abs", "min_abs"]
     lser = series.select(F.col("name").alias(left), *[F.col(c).alias(c + "_l") for c in cols])
     rser = series.select(F.col("name").alias(right), *[F.col(c).alias(c + "_r") for c in cols])
-    joined = pairs.join(lser, on=left, how="left").join(rser, on=right, how="left")
-    return joined.withColumn("n_l", F.coalesce("n_l", F.lit(0))).withColumn("n_r", F.coalesce("n_r", F.lit(0)))
+    return pairs.join(lser, on=left, how="left").join(rser, on=right, how="left")
 
 
-def spread(spark: SparkSession, df: DataFrame, rows: int) -> DataFrame:
-    """Round-robin heavy rows over enough tasks to keep every core busy."""
+def attach_series(pairs: DataFrame, series: DataFrame, left: str = "left", right: str = "right") -> DataFrame:
+    """Join each pair to the lengths, arrays and statistics of its two series."""
+    return attach_arrays(attach_lengths(pairs, series, left, right), series, left, right)
+
+
+def task_count(spark: SparkSession, rows: int, cells: int) -> int:
+    """Tasks for the warping stage: several per core, more when the work is large."""
     if rows <= 0:
-        return df
-    parts = max(1, min(rows, max(target_partitions(spark), math.ceil(rows / PAIRS_PER_TASK))))
-    return df.repartition(parts)
+        return 1
+    cores = spark.sparkContext.defaultParallelism
+    by_work = math.ceil(cells / CELLS_PER_TASK)
+    for_balance = min(TASKS_PER_CORE * cores, math.ceil(cells / MIN_CELLS_PER_TASK))
+    return max(1, min(rows, max(by_work, for_balance)))
+
+
+def balanced(spark: SparkSession, pairs: DataFrame, series: DataFrame, left: str, right: str) -> DataFrame:
+    """Pairs with their arrays, placed so that every task gets a fair share of the work.
+
+    Work per pair is n * m.  Up to ``RANKED_PAIRS`` pairs are ranked by work
+    on the light pair table (names and lengths, no arrays) and dealt to
+    tasks in that order, heaviest first, so the longest pairs start first
+    and no task collects several of them.  Larger pair tables are spread
+    round-robin over proportionally many tasks.
+    """
+    light = attach_lengths(pairs, series, left, right)
+    work = F.col("n_l").cast("double") * F.col("n_r")
+    size = light.agg(F.count(F.lit(1)).alias("rows"), F.sum(work).alias("cells")).first()
+    rows, cells = int(size["rows"]), int(size["cells"] or 0)
+    parts = task_count(spark, rows, cells)
+    if rows > RANKED_PAIRS:
+        return attach_arrays(light, series, left, right).repartition(parts)
+    order = Window.orderBy(work.desc(), F.col(left), F.col(right))
+    slotted = light.withColumn("_slot", ((F.row_number().over(order) - 1) % parts).cast("int"))
+    placed = attach_arrays(slotted, series, left, right).repartitionByRange(parts, "_slot")
+    return placed.drop("_slot")
 
 
 def warp_pairs(
@@ -103,8 +141,7 @@ def warp_pairs(
     right: str = "right",
 ) -> DataFrame:
     """Pairs with both series attached and a ``distance`` column."""
-    joined = attach_series(pairs, series, left, right)
-    joined = spread(spark, joined, pairs.count())
+    joined = balanced(spark, pairs, series, left, right)
     dist = _distance_udf(method, radius)(F.col("z_l"), F.col("z_r"))
     out = joined.withColumn("_d", dist)
     return out.withColumn("distance", F.when(~F.isnan("_d"), F.col("_d"))).drop("_d")

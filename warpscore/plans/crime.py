@@ -33,11 +33,18 @@ def complaints(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "complaints")
 
 
-def valid_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per complaint number with a readable start ``day`` since 2006."""
+def valid_complaints(spark: SparkSession, data_dir: str, where=None) -> DataFrame:
+    """One row per complaint number with a readable start ``day`` since 2006.
+
+    ``where`` (over ``day``, ``ky_cd``, ``boro_nm``) is applied before copies
+    are removed: copies are identical, so the result is the same, the
+    shuffle is smaller and a condition on stored columns reaches the scan.
+    """
     df = complaints(spark, data_dir).select("cmplnt_num", "cmplnt_fr_dt", "ky_cd", "boro_nm")
     typed = df.select("cmplnt_num", parse_date("cmplnt_fr_dt").alias("day"), "ky_cd", "boro_nm")
     typed = typed.filter(F.col("day").isNotNull() & (F.col("day") >= F.lit(VALID_SINCE).cast("date")))
+    if where is not None:
+        typed = typed.filter(where)
     return typed.dropDuplicates(["cmplnt_num"])
 
 
@@ -66,7 +73,7 @@ def _within_year(year: int):
 
 def crime_month_of_year_count(spark: SparkSession, data_dir: str, year: int = 2016) -> DataFrame:
     """Complaints per month number within one year."""
-    v = valid_complaints(spark, data_dir).filter(_within_year(year))
+    v = valid_complaints(spark, data_dir, _within_year(year))
     return v.groupBy(F.month("day").alias("month")).agg(F.count(F.lit(1)).alias("complaints"))
 
 
@@ -74,7 +81,7 @@ def crime_monthly_count_by_offense(
     spark: SparkSession, data_dir: str, codes: Sequence[int] = OFFENSE_CODES
 ) -> DataFrame:
     """Monthly series per selected offence code, in one pass."""
-    v = valid_complaints(spark, data_dir).filter(F.col("ky_cd").isin(list(codes)))
+    v = valid_complaints(spark, data_dir, F.col("ky_cd").isin(list(codes)))
     return v.groupBy("ky_cd", F.year("day").alias("year"), F.month("day").alias("month")).agg(
         F.count(F.lit(1)).alias("complaints")
     )
@@ -85,11 +92,10 @@ def borough_year_crime_counts(
 ) -> DataFrame:
     """Complaints per borough and year, overall and per broken-out offence."""
     first, last = years
-    v = valid_complaints(spark, data_dir)
-    v = v.filter(
-        (F.col("day") >= F.make_date(F.lit(first), F.lit(1), F.lit(1)))
-        & (F.col("day") < F.make_date(F.lit(last + 1), F.lit(1), F.lit(1)))
+    in_years = (F.col("day") >= F.make_date(F.lit(first), F.lit(1), F.lit(1))) & (
+        F.col("day") < F.make_date(F.lit(last + 1), F.lit(1), F.lit(1))
     )
+    v = valid_complaints(spark, data_dir, in_years)
     counts = [F.count(F.lit(1)).alias("total")] + [F.count_if(F.col("ky_cd") == code).alias(name) for name, code in offenses]
     return v.groupBy(F.col("boro_nm").alias("borough"), F.year("day").alias("year")).agg(*counts)
 

@@ -60,6 +60,11 @@ def weather_daily_mean_temperature(
     ``start`` and ``end`` bound an inclusive day range (ISO dates).
     """
     obs = observations(spark, data_dir).select("station_id", "obs_date", "temperature")
+    # A valid yyyyMMdd text sorts like its date, so the range also prunes the scan.
+    if start is not None:
+        obs = obs.filter(F.col("obs_date") >= F.lit(start.replace("-", "")))
+    if end is not None:
+        obs = obs.filter(F.col("obs_date") <= F.lit(end.replace("-", "")))
     typed = obs.select("station_id", obs_day().alias("day"), valid("temperature").alias("t"))
     typed = typed.filter(F.col("day").isNotNull() & F.col("t").isNotNull())
     if start is not None:

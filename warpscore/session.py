@@ -22,9 +22,3 @@ def shared_dir(spark: SparkSession) -> str:
     raise ValueError(
         "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
     )
-
-
-def target_partitions(spark: SparkSession) -> int:
-    """Parallelism to aim for when a job has to spread a small table of heavy rows."""
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(configured, spark.sparkContext.defaultParallelism)
