@@ -29,6 +29,10 @@ CASES = [
     (categories.series_zscore, categories.SERIES_ZSCORE_SQL),
     (categories.series_pack, categories.SERIES_PACK_SQL),
     (categories.dtw_zero_baseline, categories.ZERO_BASELINE_SQL),
+    (categories.dtw_distance, categories.DISTANCE_SQL),
+    (categories.dtw_score, categories.SCORE_SQL),
+    (categories.dtw_score_sum_baseline, categories.SCORE_SUM_BASELINE_SQL),
+    (categories.category_nearest_neighbour, categories.NEAREST_NEIGHBOUR_SQL),
     (collisions.collisions_hourly_casualties, collisions.HOURLY_CASUALTIES_SQL),
     (weather.weather_hourly_temperature, weather.HOURLY_TEMPERATURE_SQL),
     (weather.weather_daily_mean_temperature, weather.DAILY_MEAN_TEMPERATURE_SQL),
