@@ -253,3 +253,19 @@ def test_fare_quantiles_are_within_rank_tolerance(spark, mid_dir):
             ranks = [i + 1 for i, v in enumerate(day_fares) if v == got]
             assert ranks, "the reported value is one of the day's fares"
             assert min(abs(k - target) for k in ranks) <= 0.01 * n
+
+
+def test_reject_reasons_account_for_every_line(spark, mid_dir):
+    from warpscore.sources.taxi import REJECT_REASONS
+
+    rows = {r["reason"]: r["lines"] for r in taxi.taxi_line_rejects(spark, mid_dir).collect()}
+    assert set(rows) <= set(REJECT_REASONS) | {"clean"}
+    assert sum(rows.values()) == read_table(spark, mid_dir, "taxi_lines").count()
+    assert rows["clean"] == sum(r["trips"] for r in taxi.taxi_hourly_profile(spark, mid_dir).collect())
+
+
+def test_month_filter_takes_several_months(spark, mid_dir):
+    one = taxi.taxi_hourly_trip_count(spark, mid_dir, "2016-02").count()
+    other = taxi.taxi_hourly_trip_count(spark, mid_dir, "2016-03").count()
+    both = taxi.taxi_hourly_trip_count(spark, mid_dir, ["2016-02", "2016-03"]).count()
+    assert both == one + other

@@ -22,9 +22,3 @@ def hour_bucket(ts: Column | str) -> Column:
 def day_bucket(ts: Column | str) -> Column:
     """The calendar day holding ``ts``."""
     return as_column(ts).cast("date")
-
-
-def year_month(ts: Column | str) -> tuple[Column, Column]:
-    """Year and month number of a date or timestamp."""
-    t = as_column(ts)
-    return F.year(t).alias("year"), F.month(t).alias("month")

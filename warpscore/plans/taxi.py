@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from warpscore.functions.buckets import day_bucket, hour_bucket
 from warpscore.functions.parse import DAY_KEY, HOUR_KEY, TAXI_TIME_LAYOUTS, finite_number, integer_or_null, parse_wallclock
 from warpscore.functions.rounding import exact_mean, exact_mean_sql
-from warpscore.functions.text import field, prefix
+from warpscore.functions.text import contains_any, field, prefix
 from warpscore.session import shared_dir
 from warpscore.sources import taxi as src
 from warpscore.sources.series_text import format_series_line, read_series_text, write_series_text
@@ -33,12 +33,13 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "taxi_lines").select("file_name", "line_no", "line")
 
 
-def dropoff_hour_records(spark: SparkSession, data_dir: str, month: str) -> DataFrame:
+def dropoff_hour_records(spark: SparkSession, data_dir: str, month: str | list[str]) -> DataFrame:
     """Records with ``hour`` from the first 13 characters of the dropoff time, kept
-    when that key holds ``month`` and is a real hour."""
+    when that key holds ``month`` (or any of several months) and is a real hour."""
     recs = src.records(_lines(spark, data_dir))
     key = F.substring(field("fields", 2), 1, 13)
-    recs = recs.withColumn("_key", key).filter(F.col("_key").contains(month))
+    months = [month] if isinstance(month, str) else list(month)
+    recs = recs.withColumn("_key", key).filter(contains_any("_key", months))
     return recs.withColumn("hour", parse_wallclock("_key", [HOUR_KEY])).filter(F.col("hour").isNotNull())
 
 

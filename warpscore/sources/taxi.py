@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from warpscore.functions.parse import TAXI_TIME_LAYOUTS, finite_number, integer_or_null, parse_wallclock
+from warpscore.functions.parse import TAXI_TIME_LAYOUTS, finite_number, parse_wallclock
 from warpscore.functions.text import field, field_by_period, strip_nul
 
 # Header lines of the trip files contain this column name.
