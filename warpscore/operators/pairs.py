@@ -43,7 +43,7 @@ def cross_pairs(left_names: DataFrame, right_names: DataFrame, left: str = "left
     ranked = _ranked(right_names, right)
     total = ranked.count()
     if total == 0:
-        return left_names.select(F.col(left).alias(left)).limit(0).withColumn(right, F.lit(None).cast("string"))
+        return left_names.select(F.col(left)).filter(F.lit(False)).withColumn(right, F.lit(None).cast("string"))
     lefts = left_names.select(F.col(left)).distinct().filter(F.col(left).isNotNull())
     lefts = lefts.select(F.col(left), F.explode(F.sequence(F.lit(1), F.lit(total))).alias("_r"))
     rights = ranked.select(F.col("_name").alias(right), F.col("_rank").alias("_r"))
