@@ -21,6 +21,7 @@ CASES = [
     (taxi.taxi_line_rejects, taxi.LINE_REJECTS_SQL),
     (taxi.taxi_trips_ingest, taxi.TRIPS_INGEST_SQL),
     (taxi.field_prefix_distribution, taxi.PREFIX_DISTRIBUTION_SQL),
+    (taxi.taxi_zone_hourly_trips, taxi.ZONE_HOURLY_TRIPS_SQL),
     (taxi.hourly_series_text, taxi.SERIES_TEXT_SQL),
     (requests.request_categories, requests.REQUEST_CATEGORIES_SQL),
     (requests.requests_hourly_status, requests.HOURLY_STATUS_SQL),

@@ -269,3 +269,19 @@ def test_month_filter_takes_several_months(spark, mid_dir):
     other = taxi.taxi_hourly_trip_count(spark, mid_dir, "2016-03").count()
     both = taxi.taxi_hourly_trip_count(spark, mid_dir, ["2016-02", "2016-03"]).count()
     assert both == one + other
+
+
+def test_station_hourly_starts_match_python_csv(spark, mid_dir):
+    counts = {}
+    for (line,) in read_table(spark, mid_dir, "bike_lines").select("line").collect():
+        if not line or "rip" in line:
+            continue
+        fields = next(csv.reader([line]))
+        start = _bike_time(fields[1] if len(fields) > 1 else None)
+        if start is None or _finite(fields[0] if fields else None) is None:
+            continue
+        station = int(fields[3]) if re.fullmatch(r"[+-]?\d+", fields[3] or "") else None
+        key = (station, start.replace(minute=0, second=0, microsecond=0))
+        counts[key] = counts.get(key, 0) + 1
+    got = {(r["start_station_id"], r["hour"]): r["trips"] for r in bike.bike_station_hourly_starts(spark, mid_dir).collect()}
+    assert got == counts

@@ -50,6 +50,16 @@ def bike_hourly_duration_volume(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
+def bike_station_hourly_starts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted trips per start station and start hour.
+
+    One station is far busier than the rest; partial counts per task keep it
+    from landing whole on one reducer.
+    """
+    trips = bike_trips_ingest(spark, data_dir).select("start_station_id", "start_at")
+    return trips.groupBy("start_station_id", hour_bucket("start_at").alias("hour")).agg(F.count(F.lit(1)).alias("trips"))
+
+
 def bike_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines dropped for an unreadable start time or duration."""
     df = parsed_lines(spark, data_dir)

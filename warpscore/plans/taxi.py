@@ -102,6 +102,17 @@ def taxi_hourly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def taxi_zone_hourly_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean trips per pickup zone and pickup hour.
+
+    A few zones carry a large share of all trips; the count is a hash
+    aggregate with map-side partial counts, so a busy zone is reduced in
+    every task before the shuffle rather than gathered into one.
+    """
+    trips = taxi_trips_ingest(spark, data_dir).select("pickup_zone", "pickup_at")
+    return trips.groupBy("pickup_zone", hour_bucket("pickup_at").alias("hour")).agg(F.count(F.lit(1)).alias("trips"))
+
+
 def taxi_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines per reason (duplicate, blank, header, bad_time, bad_number, too_far, clean).
 
@@ -370,3 +381,11 @@ SELECT hour, strftime(hour, '%Y-%m-%d %H') || chr(9) ||
        printf('%.2f', t) || ', ' || CAST(trips AS VARCHAR) AS line
 FROM profile
 """
+
+ZONE_HOURLY_TRIPS_SQL = f"""
+WITH {_TYPED_CTE}
+SELECT CASE WHEN regexp_full_match({_by_layout(6, 6, 8)}, '[+-]?\\d+') THEN TRY_CAST({_by_layout(6, 6, 8)} AS INTEGER) END AS pickup_zone,
+       date_trunc('hour', p) AS hour, count(*) AS trips
+FROM classified WHERE reason = 'clean'
+GROUP BY 1, 2
+"""
