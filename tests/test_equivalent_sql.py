@@ -1,4 +1,4 @@
-"""Each query against reference SQL stating the same result, run by DuckDB.
+"""Each query against equivalent SQL stating the same result, run by DuckDB.
 
 Runs over the sf0.01 tables and over the odd tables (nulls, repeated rows
 and repeated keys).
@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from tests.oracle import assert_same_rows
+from tests.sql_check import assert_same_rows
 from warpscore.plans import categories, collisions, crime, indicators, poverty, requests, taxi, weather
 
 CASES = [
@@ -60,12 +60,12 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
-def test_matches_reference_sql(spark, data_root, folder, query, sql):
+def test_matches_equivalent_sql(spark, data_root, folder, query, sql):
     data_dir = str(data_root / folder)
     assert_same_rows(query(spark, data_dir), data_dir, sql)
 
 
-def test_upsert_matches_reference_sql(spark, data_root, scratch_dir):
+def test_upsert_matches_equivalent_sql(spark, data_root, scratch_dir):
     data_dir = str(data_root / "odd")
     merged = crime.complaints_upsert(spark, data_dir, target_dir=f"{scratch_dir}/target")
     assert_same_rows(merged, data_dir, crime.UPSERT_VIEW_SQL)

@@ -96,7 +96,7 @@ def category_nearest_neighbour(spark: SparkSession, data_dir: str) -> DataFrame:
     return nearest_by_score(dtw_score(spark, data_dir))
 
 
-# --- Reference SQL (DuckDB) ---
+# --- Equivalent SQL (DuckDB) ---
 
 SERIES_ZSCORE_SQL = f"""
 WITH counts AS ({DAILY_CATEGORY_COUNTS_SQL}),

@@ -48,7 +48,7 @@ def collisions_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return typed.agg(F.count_if(~_accepted()).alias("rejected"), F.count(F.lit(1)).alias("collisions"))
 
 
-# --- Reference SQL (DuckDB) ---
+# --- Equivalent SQL (DuckDB) ---
 
 HOURLY_CASUALTIES_SQL = r"""
 WITH once AS (SELECT DISTINCT ON (collision_id) * FROM collisions),

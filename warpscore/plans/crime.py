@@ -158,7 +158,7 @@ def complaints_upsert(spark: SparkSession, data_dir: str, target_dir: str | None
     return complaints_target_view(read_target(spark, target_dir))
 
 
-# --- Reference SQL (DuckDB) ---
+# --- Equivalent SQL (DuckDB) ---
 
 VALID_COMPLAINTS_SQL = r"""
 SELECT DISTINCT ON (cmplnt_num) cmplnt_num, ky_cd, boro_nm,

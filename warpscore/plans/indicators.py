@@ -18,7 +18,7 @@ def indicator_long(spark: SparkSession, data_dir: str) -> DataFrame:
     return long.unpivot([YEAR], measures, "indicator", "value")
 
 
-# --- Reference SQL (DuckDB) ---
+# --- Equivalent SQL (DuckDB) ---
 
 INDICATOR_LONG_SQL = """
 UNPIVOT demographics ON COLUMNS(* EXCLUDE (year)) INTO NAME indicator VALUE value

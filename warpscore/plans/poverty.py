@@ -123,7 +123,7 @@ def complete_borough_panel(spark: SparkSession, data_dir: str, years: Sequence[i
     return panel.dropna(subset=["borough"] + [f"rate_{y}" for y in years])
 
 
-# --- Reference SQL (DuckDB) ---
+# --- Equivalent SQL (DuckDB) ---
 
 YEAR_ROWS_SQL = """
 SELECT u.person_key, CAST(regexp_extract(u.source_file, '(\\d{4})', 1) AS INTEGER) AS year, u.boro,

@@ -77,7 +77,7 @@ def daily_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return typed.groupBy("category", day_bucket("created_at").alias("day")).agg(F.count(F.lit(1)).alias("requests"))
 
 
-# --- Reference SQL (DuckDB) ---
+# --- Equivalent SQL (DuckDB) ---
 
 _CREATED = r"""CASE
     WHEN regexp_full_match(created_date, '\d{2}/\d{2}/\d{4} \d{2}:\d{2}:\d{2} (AM|PM)')

@@ -228,7 +228,7 @@ def series_text_roundtrip(spark: SparkSession, data_dir: str, path: str | None =
     return read_series_text(spark, path)
 
 
-# --- Reference SQL (DuckDB), stating the same results over the raw table ---
+# --- Equivalent SQL (DuckDB), stating the same results over the raw table ---
 
 _NUMBER = r"[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?"
 _LINES_CTE = r"""

@@ -123,7 +123,7 @@ def daily_city_means(spark: SparkSession, data_dir: str, measures=tuple(SENTINEL
     return typed.groupBy("day").agg(*[F.avg(m).alias(m) for m in measures])
 
 
-# --- Reference SQL (DuckDB) ---
+# --- Equivalent SQL (DuckDB) ---
 
 _DAY = r"CASE WHEN regexp_full_match(obs_date, '\d{8}') THEN CAST(try_strptime(obs_date, '%Y%m%d') AS DATE) END"
 
