@@ -285,3 +285,19 @@ def test_station_hourly_starts_match_python_csv(spark, mid_dir):
         counts[key] = counts.get(key, 0) + 1
     got = {(r["start_station_id"], r["hour"]): r["trips"] for r in bike.bike_station_hourly_starts(spark, mid_dir).collect()}
     assert got == counts
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, small_dir):
+    from warpscore.plans import collisions, requests, weather
+
+    jobs = [taxi.taxi_hourly_profile, requests.requests_hourly_status, bike.bike_hourly_duration_volume,
+            collisions.collisions_hourly_casualties, weather.weather_hourly_temperature]
+    original = spark.conf.get("spark.sql.session.timeZone")
+    results = []
+    try:
+        for zone in ("UTC", "America/New_York", "Asia/Kolkata"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            results.append([sorted(tuple(r) for r in job(spark, small_dir).collect()) for job in jobs])
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", original)
+    assert results[0] == results[1] == results[2]
