@@ -45,6 +45,7 @@ CASES = [
     (crime.crime_month_of_year_count, crime.MONTH_OF_YEAR_COUNT_SQL),
     (crime.crime_monthly_count_by_offense, crime.MONTHLY_COUNT_BY_OFFENSE_SQL),
     (crime.borough_year_crime_counts, crime.BOROUGH_YEAR_COUNTS_SQL),
+    (crime.borough_crime_panel, crime.BOROUGH_PANEL_SQL),
     (crime.crime_top_days, crime.TOP_DAYS_SQL),
     (crime.crime_top_months, crime.TOP_MONTHS_SQL),
     (crime.crime_null_profile, crime.NULL_PROFILE_SQL),

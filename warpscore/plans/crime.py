@@ -100,6 +100,15 @@ def borough_year_crime_counts(
     return v.groupBy(F.col("boro_nm").alias("borough"), F.year("day").alias("year")).agg(*counts)
 
 
+def borough_crime_panel(spark: SparkSession, data_dir: str, years: tuple[int, int] = BOROUGH_YEARS) -> DataFrame:
+    """Total complaints per borough (rows) and year (columns ``total_<year>``), null where absent."""
+    first, last = years
+    counts = borough_year_crime_counts(spark, data_dir, years)
+    periods = list(range(first, last + 1))
+    wide = counts.groupBy("borough").pivot("year", periods).agg(F.first("total"))
+    return wide.select("borough", *[F.col(str(y)).cast("bigint").alias(f"total_{y}") for y in periods])
+
+
 def top_by_count(df: DataFrame, count: str, order: Sequence[str], k: int) -> DataFrame:
     """The ``k`` rows with the highest ``count``, ties to the earlier ``order``; ``rank`` from 1."""
     ordering = [F.col(count).desc()] + [F.col(c).asc() for c in order]
@@ -263,3 +272,9 @@ def publish_crime_series(spark: SparkSession, data_dir: str, out_dir: str) -> No
         in_year = counts.filter(F.col("year") == year)
         for selection in ("total",) + tuple(name for name, _ in BOROUGH_OFFENSES):
             write_single_csv(in_year.select(F.col("borough").alias("BORO_NM"), F.col(selection)), f"{out_dir}/borough/{year}/{selection}", ["BORO_NM"])
+
+BOROUGH_PANEL_SQL = f"""
+WITH c AS ({BOROUGH_YEAR_COUNTS_SQL})
+SELECT borough, {", ".join(f"max(total) FILTER (WHERE year = {y}) AS total_{y}" for y in range(2011, 2017))}
+FROM c GROUP BY borough
+"""
