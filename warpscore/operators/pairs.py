@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+
 def _ranked(names: DataFrame, name: str) -> DataFrame:
     """Rank distinct names; the catalogue holds one small row per series."""
     distinct = names.select(F.col(name).alias("_name")).distinct().filter(F.col("_name").isNotNull())
