@@ -47,7 +47,9 @@ def _finite(text):
     return v if math.isfinite(v) else None
 
 
-def test_bike_hourly_matches_python_csv(spark, mid_dir):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_bike_hourly_matches_python_csv(spark, data_root, folder):
+    mid_dir = str(data_root / folder)
     lines = read_table(spark, mid_dir, "bike_lines").select("line").collect()
     buckets = {}
     for (line,) in lines:
@@ -68,7 +70,9 @@ def test_bike_hourly_matches_python_csv(spark, mid_dir):
         assert got[hour][0] == pytest.approx(total / n)
 
 
-def test_bike_ingest_fields_match_python_csv(spark, mid_dir):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_bike_ingest_fields_match_python_csv(spark, data_root, folder):
+    mid_dir = str(data_root / folder)
     rows = {(r["file_name"], r["line_no"]): r for r in bike.bike_trips_ingest(spark, mid_dir).collect()}
     lines = read_table(spark, mid_dir, "bike_lines").collect()
     checked = 0
