@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from tests.sql_check import assert_same_rows
-from warpscore.plans import categories, collisions, crime, indicators, poverty, requests, taxi, weather
+from warpscore.plans import categories, collisions, crime, crime_similarity, indicators, poverty, requests, taxi, weather
 
 CASES = [
     (taxi.taxi_hourly_trip_count, taxi.HOURLY_TRIP_COUNT_SQL),
@@ -56,6 +56,10 @@ CASES = [
     (poverty.borough_year_panel, poverty.PANEL_SQL),
     (poverty.complete_borough_panel, poverty.COMPLETE_PANEL_SQL),
     (indicators.indicator_long, indicators.INDICATOR_LONG_SQL),
+    (crime_similarity.crime_vs_indicators_similarity, crime_similarity.VS_INDICATORS_SQL),
+    (crime_similarity.crime_weather_similarity, crime_similarity.WEATHER_SIMILARITY_SQL),
+    (crime_similarity.poverty_crime_similarity, crime_similarity.POVERTY_SIMILARITY_SQL),
+    (crime_similarity.crime_weather_overlay, crime_similarity.OVERLAY_SQL),
 ]
 
 
@@ -70,3 +74,9 @@ def test_upsert_matches_equivalent_sql(spark, data_root, scratch_dir):
     data_dir = str(data_root / "odd")
     merged = crime.complaints_upsert(spark, data_dir, target_dir=f"{scratch_dir}/target")
     assert_same_rows(merged, data_dir, crime.UPSERT_VIEW_SQL)
+
+
+def test_text_roundtrip_matches_equivalent_sql(spark, data_root, scratch_dir):
+    data_dir = str(data_root / "sf0.01")
+    back = taxi.series_text_roundtrip(spark, data_dir, path=f"{scratch_dir}/series")
+    assert_same_rows(back, data_dir, taxi.SERIES_TEXT_ROUNDTRIP_SQL)

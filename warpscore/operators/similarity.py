@@ -185,3 +185,58 @@ def score_pairs(
         "distance",
         score_column(baseline).alias("score"),
     )
+
+
+# --- Equivalent SQL (DuckDB) builders ---
+
+
+def standardised_sql(points: str = "points") -> str:
+    """CTEs ``stats`` and ``series(name, n, z)`` over ``points(name, o, v)``.
+
+    ``z`` is the series in ``o`` order, z-scored with the population
+    deviation, and null for a constant or one-point series.
+    """
+    return f"""
+stats AS (SELECT name, avg(v) AS mu, stddev_pop(v) AS sd, count(*) AS n FROM {points} GROUP BY name),
+series AS (
+    SELECT p.name, s.n, CASE WHEN s.sd > 0 THEN list((p.v - s.mu) / s.sd ORDER BY p.o) END AS z
+    FROM {points} p JOIN stats s USING (name)
+    GROUP BY p.name, s.n, s.sd
+)"""
+
+
+def warping_sql(pairs: str = "pairs") -> str:
+    """CTEs ``dp`` and ``warped(k, distance)``: exact warping distance for every
+    row of ``pairs(k, x, y)`` whose two arrays are present.
+
+    A recursive query over anti-diagonals: each step turns diagonal d - 1
+    (``last``) and d - 2 (``before``) into diagonal d; lists are indexed by
+    row + 1 and hold infinity outside the diagonal.
+    """
+    return f"""
+dp AS (
+    SELECT k, x, y, len(x) AS n, len(y) AS m, 0 AS d,
+           list_transform(range(len(x) + 2), lambda i: CASE WHEN i = 0 THEN 0.0 ELSE 'infinity'::DOUBLE END) AS before,
+           list_transform(range(len(x) + 2), lambda i: 'infinity'::DOUBLE) AS last
+    FROM {pairs} WHERE x IS NOT NULL AND y IS NOT NULL
+    UNION ALL
+    SELECT k, x, y, n, m, d + 1, last,
+           list_transform(range(n + 2), lambda i: CASE
+               WHEN i - 1 BETWEEN greatest(0, d - m + 1) AND least(n - 1, d)
+               THEN abs(x[i] - y[d - i + 2]) + least(last[i], last[i + 1], before[i])
+               ELSE 'infinity'::DOUBLE END)
+    FROM dp WHERE d < n + m - 1
+),
+warped AS (SELECT k, last[n + 1] AS distance FROM dp WHERE d = n + m - 1)"""
+
+
+def score_sql(baseline: str = "max") -> str:
+    """Score expression over columns ``distance``, ``x``, ``y``, ``n_left``, ``n_right``."""
+    length = "greatest(n_left, n_right)" if baseline == "max" else "(n_left + n_right)"
+
+    def zero(arr: str, n: str) -> str:
+        return (f"(list_sum(list_transform({arr}, lambda v: abs(v))) + ({length} - {n}) * "
+                f"list_min(list_transform({arr}, lambda v: abs(v))))")
+
+    raw = f"(1 - distance / ({zero('x', 'n_left')} + {zero('y', 'n_right')}))"
+    return f"CASE WHEN distance IS NULL THEN NULL ELSE greatest(0.0, least(1.0, {raw})) END"

@@ -13,7 +13,15 @@ from pyspark.sql import functions as F
 
 from warpscore.operators import series as ser
 from warpscore.operators.pairs import unordered_pairs
-from warpscore.operators.similarity import materialise, score_pairs, warp_pairs, zero_distance
+from warpscore.operators.similarity import (
+    materialise,
+    score_pairs,
+    score_sql,
+    standardised_sql,
+    warp_pairs,
+    warping_sql,
+    zero_distance,
+)
 from warpscore.plans.requests import DAILY_CATEGORY_COUNTS_SQL, daily_category_counts
 
 
@@ -119,62 +127,33 @@ SELECT category, CAST(count(*) AS INTEGER) AS n,
 FROM z GROUP BY category
 """
 
-# Exact warping distance as a recursive query over anti-diagonals.  Each
-# step turns diagonal d - 1 (``last``) and d - 2 (``before``) into diagonal d;
-# lists are indexed by row + 1 and hold infinity outside the diagonal.
-_STANDARDISED_CTE = f"""
+_CATEGORY_SCORED_CTE = f"""
 counts AS ({DAILY_CATEGORY_COUNTS_SQL}),
-stats AS (SELECT category, avg(requests) AS mu, stddev_pop(requests) AS sd, count(*) AS n FROM counts GROUP BY category),
-series AS (
-    SELECT s.category, s.n,
-           CASE WHEN s.sd > 0 THEN list((c.requests - s.mu) / s.sd ORDER BY c.day) END AS z
-    FROM counts c JOIN stats s USING (category)
-    GROUP BY s.category, s.n, s.sd
-),
+points AS (SELECT category AS name, day AS o, CAST(requests AS DOUBLE) AS v FROM counts),
+{standardised_sql("points")},
 pairs AS (
-    SELECT a.category AS "left", b.category AS "right", a.n AS n, b.n AS m, a.z AS x, b.z AS y
-    FROM series a JOIN series b ON a.category < b.category
-),
-dp AS (
-    SELECT "left", "right", n, m, x, y, 0 AS d,
-           list_transform(range(n + 2), lambda k: CASE WHEN k = 0 THEN 0.0 ELSE 'infinity'::DOUBLE END) AS before,
-           list_transform(range(n + 2), lambda k: 'infinity'::DOUBLE) AS last
-    FROM pairs WHERE x IS NOT NULL AND y IS NOT NULL
-    UNION ALL
-    SELECT "left", "right", n, m, x, y, d + 1, last,
-           list_transform(range(n + 2), lambda k: CASE
-               WHEN k - 1 BETWEEN greatest(0, d - m + 1) AND least(n - 1, d)
-               THEN abs(x[k] - y[d - k + 2]) + least(last[k], last[k + 1], before[k])
-               ELSE 'infinity'::DOUBLE END)
-    FROM dp WHERE d < n + m - 1
+    SELECT a.name || '|' || b.name AS k, a.name AS "left", b.name AS "right",
+           a.n AS n_left, b.n AS n_right, a.z AS x, b.z AS y
+    FROM series a JOIN series b ON a.name < b.name
 ),
-warped AS (SELECT "left", "right", last[n + 1] AS distance FROM dp WHERE d = n + m - 1),
-scored AS (
-    SELECT p."left", p."right", CAST(p.n AS INTEGER) AS n_left, CAST(p.m AS INTEGER) AS n_right, w.distance,
-           list_sum(list_transform(p.x, lambda v: abs(v))) AS sx, list_min(list_transform(p.x, lambda v: abs(v))) AS mx,
-           list_sum(list_transform(p.y, lambda v: abs(v))) AS sy, list_min(list_transform(p.y, lambda v: abs(v))) AS my
-    FROM pairs p LEFT JOIN warped w USING ("left", "right")
-)"""
-
-
-def _score_sql(length: str) -> str:
-    bx = f"(sx + ({length} - n_left) * mx)"
-    by = f"(sy + ({length} - n_right) * my)"
-    raw = f"(1 - distance / ({bx} + {by}))"
-    return f"CASE WHEN distance IS NULL THEN NULL ELSE greatest(0.0, least(1.0, {raw})) END"
-
+{warping_sql("pairs")},
+scored AS (SELECT p.*, w.distance FROM pairs p LEFT JOIN warped w USING (k))"""
 
-DISTANCE_SQL = f"""WITH RECURSIVE {_STANDARDISED_CTE}
-SELECT "left", "right", n_left, n_right, distance FROM scored"""
+DISTANCE_SQL = f"""WITH RECURSIVE {_CATEGORY_SCORED_CTE}
+SELECT "left", "right", CAST(n_left AS INTEGER) AS n_left, CAST(n_right AS INTEGER) AS n_right, distance FROM scored"""
 
-SCORE_SQL = f"""WITH RECURSIVE {_STANDARDISED_CTE}
-SELECT "left", "right", n_left, n_right, distance, {_score_sql('greatest(n_left, n_right)')} AS score FROM scored"""
+SCORE_SQL = f"""WITH RECURSIVE {_CATEGORY_SCORED_CTE}
+SELECT "left", "right", CAST(n_left AS INTEGER) AS n_left, CAST(n_right AS INTEGER) AS n_right, distance,
+       {score_sql("max")} AS score
+FROM scored"""
 
-SCORE_SUM_BASELINE_SQL = f"""WITH RECURSIVE {_STANDARDISED_CTE}
-SELECT "left", "right", n_left, n_right, distance, {_score_sql('(n_left + n_right)')} AS score FROM scored"""
+SCORE_SUM_BASELINE_SQL = f"""WITH RECURSIVE {_CATEGORY_SCORED_CTE}
+SELECT "left", "right", CAST(n_left AS INTEGER) AS n_left, CAST(n_right AS INTEGER) AS n_right, distance,
+       {score_sql("sum")} AS score
+FROM scored"""
 
-NEAREST_NEIGHBOUR_SQL = f"""WITH RECURSIVE {_STANDARDISED_CTE},
-scores AS (SELECT "left", "right", {_score_sql('greatest(n_left, n_right)')} AS score FROM scored),
+NEAREST_NEIGHBOUR_SQL = f"""WITH RECURSIVE {_CATEGORY_SCORED_CTE},
+scores AS (SELECT "left", "right", {score_sql("max")} AS score FROM scored),
 both_ways AS (
     SELECT "left" AS category, "right" AS nearest, score FROM scores WHERE score IS NOT NULL
     UNION ALL

@@ -13,9 +13,17 @@ from pyspark.sql import functions as F
 
 from warpscore.operators import series as ser
 from warpscore.operators.pairs import pairs_by_entity
-from warpscore.operators.similarity import materialise, score_pairs
-from warpscore.plans.crime import BOROUGH_OFFENSES, borough_year_crime_counts, crime_daily_count, crime_yearly_count
-from warpscore.plans.poverty import poverty_rates
+from warpscore.operators.similarity import materialise, score_pairs, score_sql, standardised_sql, warping_sql
+from warpscore.plans.crime import (
+    BOROUGH_OFFENSES,
+    BOROUGH_YEAR_COUNTS_SQL,
+    DAILY_COUNT_SQL,
+    VALID_COMPLAINTS_SQL,
+    borough_year_crime_counts,
+    crime_daily_count,
+    crime_yearly_count,
+)
+from warpscore.plans.poverty import RATES_SQL, poverty_rates
 from warpscore.plans.weather import daily_city_means, observations, obs_day
 from warpscore.sources.tables import read_table
 
@@ -117,3 +125,115 @@ def crime_weather_overlay(spark: SparkSession, data_dir: str) -> DataFrame:
     return zc.join(zt, on="day", how="full").select(
         "day", "complaints", "mean_temperature", "z_complaints", "z_temperature"
     )
+
+
+# --- Equivalent SQL (DuckDB) ---
+
+_DAY_OBS = r"""
+obs AS (
+    SELECT CAST(try_strptime(obs_date, '%Y%m%d') AS DATE) AS day, temperature, snow_depth, precipitation, wind_speed
+    FROM weather_obs WHERE regexp_full_match(obs_date, '\d{8}')
+),
+obs_days AS (SELECT * FROM obs WHERE day IS NOT NULL),
+weather_daily AS (
+    SELECT day,
+           avg(CASE WHEN temperature <> 999.9 THEN temperature END) AS temperature,
+           avg(CASE WHEN snow_depth <> 999.9 THEN snow_depth END) AS snow_depth,
+           avg(CASE WHEN precipitation <> 999.9 THEN precipitation END) AS precipitation,
+           avg(CASE WHEN wind_speed <> 999.0 THEN wind_speed END) AS wind_speed
+    FROM obs_days GROUP BY day
+)"""
+
+
+def _scored_select(key_cols: str) -> str:
+    return f"""SELECT {key_cols}, CAST(n_left AS INTEGER) AS n_left, CAST(n_right AS INTEGER) AS n_right, distance,
+       {score_sql("max")} AS score
+FROM scored"""
+
+
+VS_INDICATORS_SQL = f"""WITH RECURSIVE
+v AS ({VALID_COMPLAINTS_SQL}),
+ind AS (UNPIVOT demographics ON COLUMNS(* EXCLUDE (year)) INTO NAME name VALUE v),
+points AS (
+    SELECT '{TARGET}' AS name, year(day) AS o, CAST(count(*) AS DOUBLE) AS v
+    FROM v WHERE year(day) IN (SELECT year FROM demographics) GROUP BY year(day)
+    UNION ALL
+    SELECT name, year AS o, v FROM ind WHERE v IS NOT NULL AND isfinite(v)
+),
+{standardised_sql("points")},
+pairs AS (
+    SELECT i.name AS k, i.name AS indicator, coalesce(a.n, 0) AS n_left, coalesce(b.n, 0) AS n_right, a.z AS x, b.z AS y
+    FROM (SELECT DISTINCT name FROM ind) i
+    LEFT JOIN series a ON a.name = '{TARGET}'
+    LEFT JOIN series b ON b.name = i.name
+),
+{warping_sql("pairs")},
+scored AS (SELECT p.*, w.distance FROM pairs p LEFT JOIN warped w USING (k))
+SELECT indicator, CAST(n_left AS INTEGER) AS n_crime, CAST(n_right AS INTEGER) AS n_indicator, distance,
+       {score_sql("max")} AS score
+FROM scored"""
+
+WEATHER_SIMILARITY_SQL = f"""WITH RECURSIVE
+crime AS ({DAILY_COUNT_SQL}),
+{_DAY_OBS},
+months AS (
+    SELECT DISTINCT year(day) AS yr, month(day) AS mo FROM crime
+    INTERSECT
+    SELECT DISTINCT year(day), month(day) FROM obs_days
+),
+points AS (
+    SELECT year(day) || '|' || month(day) || '|{TARGET}' AS name, day AS o, CAST(complaints AS DOUBLE) AS v FROM crime
+    {"".join(f"UNION ALL SELECT year(day) || '|' || month(day) || '|{m}', day, {m} FROM weather_daily WHERE {m} IS NOT NULL " for m in WEATHER_MEASURES)}
+),
+{standardised_sql("points")},
+kinds AS (SELECT unnest([{", ".join(f"'{m}'" for m in WEATHER_MEASURES)}]) AS measure),
+pairs AS (
+    SELECT mo.yr || '|' || mo.mo || '|' || k.measure AS k, mo.yr AS year, mo.mo AS month, k.measure,
+           coalesce(a.n, 0) AS n_left, coalesce(b.n, 0) AS n_right, a.z AS x, b.z AS y
+    FROM months mo CROSS JOIN kinds k
+    LEFT JOIN series a ON a.name = mo.yr || '|' || mo.mo || '|{TARGET}'
+    LEFT JOIN series b ON b.name = mo.yr || '|' || mo.mo || '|' || k.measure
+),
+{warping_sql("pairs")},
+scored AS (SELECT p.*, w.distance FROM pairs p LEFT JOIN warped w USING (k))
+{_scored_select("CAST(year AS INTEGER) AS year, CAST(month AS INTEGER) AS month, measure")}"""
+
+POVERTY_SIMILARITY_SQL = f"""WITH RECURSIVE
+rates AS (SELECT * FROM ({RATES_SQL}) WHERE borough IS NOT NULL),
+crime AS (SELECT * FROM ({BOROUGH_YEAR_COUNTS_SQL}) WHERE borough IS NOT NULL),
+long AS (
+    {" UNION ALL ".join(f"SELECT borough, '{r}' AS kind, year AS o, {r} AS v FROM rates WHERE {r} IS NOT NULL" for r in RATES)}
+    UNION ALL
+    {" UNION ALL ".join(f"SELECT borough, '{o}' AS kind, year AS o, CAST({o} AS DOUBLE) AS v FROM crime" for o in OFFENSES)}
+),
+points AS (SELECT borough || '|' || kind AS name, o, v FROM long),
+meta AS (SELECT DISTINCT borough, kind, borough || '|' || kind AS name FROM long),
+{standardised_sql("points")},
+pairs AS (
+    SELECT l.name || '~' || r.name AS k, l.borough, l.kind AS rate, r.kind AS offense,
+           a.n AS n_left, b.n AS n_right, a.z AS x, b.z AS y
+    FROM meta l JOIN meta r ON l.borough = r.borough
+    JOIN series a ON a.name = l.name JOIN series b ON b.name = r.name
+    WHERE l.kind IN ({", ".join(f"'{r}'" for r in RATES)}) AND r.kind IN ({", ".join(f"'{o}'" for o in OFFENSES)})
+),
+{warping_sql("pairs")},
+scored AS (SELECT p.*, w.distance FROM pairs p LEFT JOIN warped w USING (k))
+{_scored_select("borough, rate, offense")}"""
+
+OVERLAY_SQL = f"""WITH
+crime AS ({DAILY_COUNT_SQL}),
+{_DAY_OBS},
+temps AS (SELECT day, temperature AS mean_temperature FROM weather_daily WHERE temperature IS NOT NULL),
+cz AS (
+    SELECT day, complaints,
+           CASE WHEN stddev_pop(complaints) OVER () > 0
+                THEN (complaints - avg(complaints) OVER ()) / stddev_pop(complaints) OVER () END AS z_complaints
+    FROM crime
+),
+tz AS (
+    SELECT day, mean_temperature,
+           CASE WHEN stddev_pop(mean_temperature) OVER () > 0
+                THEN (mean_temperature - avg(mean_temperature) OVER ()) / stddev_pop(mean_temperature) OVER () END AS z_temperature
+    FROM temps
+)
+SELECT day, complaints, mean_temperature, z_complaints, z_temperature FROM cz FULL OUTER JOIN tz USING (day)"""

@@ -389,3 +389,17 @@ SELECT CASE WHEN regexp_full_match({_by_layout(6, 6, 8)}, '[+-]?\\d+') THEN TRY_
 FROM classified WHERE reason = 'clean'
 GROUP BY 1, 2
 """
+
+SERIES_TEXT_ROUNDTRIP_SQL = f"""
+WITH printed AS ({SERIES_TEXT_SQL}),
+parts AS (SELECT hour, string_split(split_part(line, chr(9), 2), ', ') AS vals FROM printed),
+long AS (SELECT hour, unnest(range(len(vals))) AS measure, unnest(vals) AS raw FROM parts)
+SELECT hour, CAST(measure AS INTEGER) AS measure, CAST(raw AS DOUBLE) AS value FROM long
+"""
+
+PICKUP_HOURLY_COUNTS_SQL = f"""
+WITH {_TYPED_CTE}
+SELECT date_trunc('hour', p) AS hour, count(*) AS trips
+FROM classified WHERE reason NOT IN ('blank', 'header') AND p IS NOT NULL
+GROUP BY 1
+"""
