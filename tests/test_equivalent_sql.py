@@ -9,7 +9,19 @@ from __future__ import annotations
 import pytest
 
 from tests.sql_check import assert_same_rows
-from warpscore.plans import categories, collisions, crime, crime_similarity, indicators, poverty, requests, taxi, weather
+from warpscore.plans import (
+    bike,
+    categories,
+    collisions,
+    crime,
+    crime_similarity,
+    documents,
+    indicators,
+    poverty,
+    requests,
+    taxi,
+    weather,
+)
 
 CASES = [
     (taxi.taxi_hourly_trip_count, taxi.HOURLY_TRIP_COUNT_SQL),
@@ -60,6 +72,15 @@ CASES = [
     (crime_similarity.crime_weather_similarity, crime_similarity.WEATHER_SIMILARITY_SQL),
     (crime_similarity.poverty_crime_similarity, crime_similarity.POVERTY_SIMILARITY_SQL),
     (crime_similarity.crime_weather_overlay, crime_similarity.OVERLAY_SQL),
+    (bike.bike_hourly_duration_volume, bike.HOURLY_DURATION_VOLUME_SQL),
+    (bike.bike_trips_ingest, bike.TRIPS_INGEST_SQL),
+    (bike.bike_rejected_lines, bike.REJECTED_LINES_SQL),
+    (bike.bike_station_hourly_starts, bike.STATION_HOURLY_STARTS_SQL),
+    (collisions.collisions_rejects, collisions.REJECTS_SQL),
+    (weather.daily_city_means, weather.DAILY_CITY_MEANS_SQL),
+    (documents.json_quarantine, documents.QUARANTINE_SQL),
+    (documents.json_envelope_rows, documents.ENVELOPE_ROWS_SQL),
+    (taxi.taxi_quarantine, taxi.QUARANTINE_SQL),
 ]
 
 

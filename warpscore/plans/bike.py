@@ -103,3 +103,63 @@ def write_trips(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     """Write the typed trips and the quarantine of rejected lines."""
     bike_trips_ingest(spark, data_dir).write.mode("overwrite").parquet(f"{out_dir}/trips")
     bike_rejected_lines(spark, data_dir).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+
+
+# --- Equivalent SQL (DuckDB) ---
+
+# A CSV field: a quoted run (doubled quotes inside) or anything up to a comma.
+_FIELD = r'("(?:[^"]|"")*"|[^,]*)(?:,|$)'
+_NUMBER = r"[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?"
+
+
+def _time_sql(text: str) -> str:
+    return rf"""CASE
+        WHEN regexp_full_match({text}, '\d{{1,2}}/\d{{1,2}}/\d{{4}} \d{{2}}:\d{{2}}:\d{{2}}') THEN try_strptime({text}, '%m/%d/%Y %H:%M:%S')
+        WHEN regexp_full_match({text}, '\d{{4}}-\d{{2}}-\d{{2}} \d{{2}}:\d{{2}}:\d{{2}}(\.\d{{1,6}})?') THEN TRY_CAST({text} AS TIMESTAMP)
+    END"""
+
+
+def _int_sql(text: str, kind: str = "INTEGER") -> str:
+    return rf"CASE WHEN regexp_full_match({text}, '[+-]?\d+') THEN TRY_CAST({text} AS {kind}) END"
+
+
+_PARSED_CTE = rf"""
+kept AS (SELECT file_name, line_no, line FROM bike_lines WHERE length(line) > 0 AND NOT contains(line, 'rip')),
+split AS (
+    SELECT file_name, line_no, line,
+           list_transform(regexp_extract_all(line, '{_FIELD}', 1),
+                          lambda f: CASE WHEN regexp_full_match(f, '".*"') THEN replace(f[2:-2], '""', '"') ELSE f END) AS f
+    FROM kept
+),
+typed AS (
+    SELECT *, {_time_sql("f[2]")} AS start_at,
+           CASE WHEN regexp_full_match(f[1], '{_NUMBER}') AND isfinite(TRY_CAST(f[1] AS DOUBLE)) THEN TRY_CAST(f[1] AS DOUBLE) END AS duration_s
+    FROM split
+)"""
+
+HOURLY_DURATION_VOLUME_SQL = f"""
+WITH {_PARSED_CTE}
+SELECT date_trunc('hour', start_at) AS hour, avg(duration_s) AS mean_duration, count(*) AS trips
+FROM typed WHERE start_at IS NOT NULL AND duration_s IS NOT NULL GROUP BY 1
+"""
+
+TRIPS_INGEST_SQL = f"""
+WITH {_PARSED_CTE}
+SELECT file_name, line_no, duration_s, start_at, {_time_sql("f[3]")} AS stop_at,
+       {_int_sql("f[4]")} AS start_station_id, nullif(f[5], '') AS start_station_name,
+       {_int_sql("f[8]")} AS end_station_id, nullif(f[9], '') AS end_station_name,
+       {_int_sql("f[12]", "BIGINT")} AS bike_id, nullif(f[13], '') AS user_type,
+       {_int_sql("f[14]")} AS birth_year, {_int_sql("f[15]")} AS gender
+FROM typed WHERE start_at IS NOT NULL AND duration_s IS NOT NULL
+"""
+
+REJECTED_LINES_SQL = f"""
+WITH {_PARSED_CTE}
+SELECT file_name, line_no, line FROM typed WHERE start_at IS NULL OR duration_s IS NULL
+"""
+
+STATION_HOURLY_STARTS_SQL = f"""
+WITH {_PARSED_CTE}
+SELECT {_int_sql("f[4]")} AS start_station_id, date_trunc('hour', start_at) AS hour, count(*) AS trips
+FROM typed WHERE start_at IS NOT NULL AND duration_s IS NOT NULL GROUP BY 1, 2
+"""

@@ -64,3 +64,16 @@ SELECT date_trunc('hour', ts) AS hour, CAST(sum(injured) AS BIGINT) AS injured,
 FROM typed WHERE ts IS NOT NULL AND injured IS NOT NULL AND killed IS NOT NULL
 GROUP BY 1
 """
+
+REJECTS_SQL = r"""
+WITH once AS (SELECT DISTINCT ON (collision_id) * FROM collisions),
+typed AS (
+    SELECT CASE WHEN regexp_full_match(crash_date || ' ' || crash_time, '\d{2}/\d{2}/\d{4} \d{1,2}:\d{2}')
+                THEN try_strptime(crash_date || ' ' || crash_time, '%m/%d/%Y %H:%M') END AS ts,
+           persons_injured + pedestrians_injured + cyclists_injured + motorists_injured AS injured,
+           persons_killed + pedestrians_killed + cyclists_killed + motorists_killed AS killed
+    FROM once
+)
+SELECT count(*) FILTER (WHERE ts IS NULL OR injured IS NULL OR killed IS NULL) AS rejected, count(*) AS collisions
+FROM typed
+"""

@@ -403,3 +403,11 @@ SELECT date_trunc('hour', p) AS hour, count(*) AS trips
 FROM classified WHERE reason NOT IN ('blank', 'header') AND p IS NOT NULL
 GROUP BY 1
 """
+
+QUARANTINE_SQL = f"""
+WITH raw AS (SELECT DISTINCT ON (file_name, line_no) file_name, line_no, line FROM taxi_lines),
+{_TYPED_CTE}
+SELECT c.file_name, c.line_no, r.line, c.reason
+FROM classified c JOIN raw r USING (file_name, line_no)
+WHERE c.reason <> 'clean'
+"""

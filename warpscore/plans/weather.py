@@ -182,3 +182,16 @@ NULL_PROFILE_SQL = "\nUNION ALL\n".join(
     f"count({c}) AS non_null_count FROM weather_obs"
     for i, c in enumerate(WEATHER_COLUMNS)
 )
+
+DAILY_CITY_MEANS_SQL = f"""
+WITH typed AS (
+    SELECT {_DAY} AS day,
+           CASE WHEN temperature <> 999.9 THEN temperature END AS t,
+           CASE WHEN wind_speed <> 999.0 THEN wind_speed END AS w,
+           CASE WHEN precipitation <> 999.9 THEN precipitation END AS p,
+           CASE WHEN snow_depth <> 999.9 THEN snow_depth END AS s
+    FROM weather_obs
+)
+SELECT day, avg(t) AS temperature, avg(w) AS wind_speed, avg(p) AS precipitation, avg(s) AS snow_depth
+FROM typed WHERE day IS NOT NULL GROUP BY day
+"""
