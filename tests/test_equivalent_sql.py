@@ -19,6 +19,7 @@ from warpscore.plans import (
     indicators,
     poverty,
     requests,
+    screening,
     taxi,
     weather,
 )
@@ -101,3 +102,17 @@ def test_text_roundtrip_matches_equivalent_sql(spark, data_root, scratch_dir):
     data_dir = str(data_root / "sf0.01")
     back = taxi.series_text_roundtrip(spark, data_dir, path=f"{scratch_dir}/series")
     assert_same_rows(back, data_dir, taxi.SERIES_TEXT_ROUNDTRIP_SQL)
+
+
+# The hourly screens' SQL warps series of thousands of points inside DuckDB;
+# it is checked on the smallest tables only.
+HOURLY_SCREENS = [
+    (screening.dtw_measure_matrix, screening.MEASURE_MATRIX_SQL),
+    (screening.all_series_screening, screening.ALL_SERIES_SCREENING_SQL),
+    (screening.dtw_screen_datasets, screening.SCREEN_DATASETS_SQL),
+]
+
+
+@pytest.mark.parametrize("query,sql", HOURLY_SCREENS, ids=[q.__name__ for q, _ in HOURLY_SCREENS])
+def test_hourly_screens_match_equivalent_sql(spark, small_dir, query, sql):
+    assert_same_rows(query(spark, small_dir), small_dir, sql)

@@ -205,21 +205,25 @@ series AS (
 )"""
 
 
-def warping_sql(pairs: str = "pairs") -> str:
+def warping_sql(pairs: str = "pairs", keyed: bool = False) -> str:
     """CTEs ``dp`` and ``warped(k, distance)``: exact warping distance for every
     row of ``pairs(k, x, y)`` whose two arrays are present.
 
     A recursive query over anti-diagonals: each step turns diagonal d - 1
     (``last``) and d - 2 (``before``) into diagonal d; lists are indexed by
-    row + 1 and hold infinity outside the diagonal.
+    row + 1 and hold infinity outside the diagonal.  ``keyed`` keeps only the
+    latest diagonal per pair (``USING KEY``), for long series; put the
+    shorter series in ``x`` there, since lists are as long as ``x``.
     """
+    head = "dp USING KEY (k) AS (" if keyed else "dp AS ("
+    union = "UNION" if keyed else "UNION ALL"
     return f"""
-dp AS (
+{head}
     SELECT k, x, y, len(x) AS n, len(y) AS m, 0 AS d,
            list_transform(range(len(x) + 2), lambda i: CASE WHEN i = 0 THEN 0.0 ELSE 'infinity'::DOUBLE END) AS before,
            list_transform(range(len(x) + 2), lambda i: 'infinity'::DOUBLE) AS last
     FROM {pairs} WHERE x IS NOT NULL AND y IS NOT NULL
-    UNION ALL
+    {union}
     SELECT k, x, y, n, m, d + 1, last,
            list_transform(range(n + 2), lambda i: CASE
                WHEN i - 1 BETWEEN greatest(0, d - m + 1) AND least(n - 1, d)
@@ -231,12 +235,12 @@ warped AS (SELECT k, last[n + 1] AS distance FROM dp WHERE d = n + m - 1)"""
 
 
 def score_sql(baseline: str = "max") -> str:
-    """Score expression over columns ``distance``, ``x``, ``y``, ``n_left``, ``n_right``."""
-    length = "greatest(n_left, n_right)" if baseline == "max" else "(n_left + n_right)"
+    """Score expression over columns ``distance``, ``x`` and ``y`` (either order)."""
+    length = "greatest(len(x), len(y))" if baseline == "max" else "(len(x) + len(y))"
 
-    def zero(arr: str, n: str) -> str:
-        return (f"(list_sum(list_transform({arr}, lambda v: abs(v))) + ({length} - {n}) * "
+    def zero(arr: str) -> str:
+        return (f"(list_sum(list_transform({arr}, lambda v: abs(v))) + ({length} - len({arr})) * "
                 f"list_min(list_transform({arr}, lambda v: abs(v))))")
 
-    raw = f"(1 - distance / ({zero('x', 'n_left')} + {zero('y', 'n_right')}))"
+    raw = f"(1 - distance / ({zero('x')} + {zero('y')}))"
     return f"CASE WHEN distance IS NULL THEN NULL ELSE greatest(0.0, least(1.0, {raw})) END"

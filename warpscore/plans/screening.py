@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 
 from warpscore.operators import series as ser
 from warpscore.operators.pairs import cross_pairs, unordered_pairs
-from warpscore.operators.similarity import materialise, score_pairs
-from warpscore.plans.bike import bike_hourly_duration_volume
-from warpscore.plans.collisions import collisions_hourly_casualties
-from warpscore.plans.requests import requests_hourly_status
-from warpscore.plans.taxi import taxi_hourly_profile
+from warpscore.operators.similarity import materialise, score_pairs, score_sql, standardised_sql, warping_sql
+from warpscore.plans.bike import HOURLY_DURATION_VOLUME_SQL, bike_hourly_duration_volume
+from warpscore.plans.collisions import HOURLY_CASUALTIES_SQL, collisions_hourly_casualties
+from warpscore.plans.requests import HOURLY_STATUS_SQL, requests_hourly_status
+from warpscore.plans.taxi import HOURLY_PROFILE_SQL, taxi_hourly_profile
 from warpscore.plans.weather import weather_hourly_temperature
 
 # Dataset name and its hourly measures, in the order they are published.
@@ -119,3 +119,46 @@ def weather_series_screening_approx(
     candidates = approx.filter(F.col("approx_score") > F.lit(threshold - margin)).select("left", "right")
     exact = score_pairs(spark, candidates, s, baseline="sum").select("left", "right", F.col("score").alias("exact_score"))
     return approx.join(exact, on=["left", "right"], how="left")
+
+
+# --- Equivalent SQL (DuckDB) ---
+
+_HOURLY_POINTS = f"""
+taxi AS ({HOURLY_PROFILE_SQL}),
+bike AS ({HOURLY_DURATION_VOLUME_SQL}),
+collisions AS ({HOURLY_CASUALTIES_SQL}),
+requests AS ({HOURLY_STATUS_SQL}),
+raw_points AS (
+    {" UNION ALL ".join(f"SELECT '{d}.{m}' AS name, hour AS o, CAST({m} AS DOUBLE) AS v FROM {d}" for d, ms in HOURLY_DATASETS for m in ms)}
+),
+points AS (SELECT * FROM raw_points WHERE v IS NOT NULL AND isfinite(v))"""
+
+
+def _hourly_pairs_sql(condition: str, extra: str = "") -> str:
+    return f"""WITH RECURSIVE {_HOURLY_POINTS},
+{standardised_sql("points")},
+pairs AS (
+    SELECT a.name || '~' || b.name AS k, a.name AS "left", b.name AS "right", a.n AS n_left, b.n AS n_right,
+           CASE WHEN a.n <= b.n THEN a.z ELSE b.z END AS x, CASE WHEN a.n <= b.n THEN b.z ELSE a.z END AS y {extra}
+    FROM series a JOIN series b ON {condition}
+),
+{warping_sql("pairs", keyed=True)},
+scored AS (SELECT p.*, w.distance, {score_sql("sum")} AS score FROM pairs p LEFT JOIN warped w USING (k))"""
+
+
+MEASURE_MATRIX_SQL = _hourly_pairs_sql("a.name LIKE 'taxi.%' AND b.name LIKE 'bike.%'") + """
+SELECT substr("left", 6) AS left_measure, substr("right", 6) AS right_measure, CAST(n_left AS INTEGER) AS n_left,
+       CAST(n_right AS INTEGER) AS n_right, distance, score
+FROM scored"""
+
+ALL_SERIES_SCREENING_SQL = _hourly_pairs_sql("a.name < b.name") + """
+SELECT "left", "right", CAST(n_left AS INTEGER) AS n_left, CAST(n_right AS INTEGER) AS n_right, distance, score
+FROM scored"""
+
+SCREEN_DATASETS_SQL = _hourly_pairs_sql(
+    "a.name < b.name AND split_part(a.name, '.', 1) <> split_part(b.name, '.', 1)"
+) + f"""
+SELECT split_part("left", '.', 1) AS left_dataset, split_part("right", '.', 1) AS right_dataset,
+       CAST(count(score) AS INTEGER) AS pairs_scored, max(score) AS max_score,
+       coalesce(bool_or(score > {SIMILAR_ABOVE}), false) AS similar
+FROM scored GROUP BY 1, 2"""
