@@ -9,10 +9,11 @@ Exactly once, across stops and restarts:
 
 - progress (source offsets and operator state) lives in the query's
   checkpoint folder, on shared storage;
-- each micro-batch writes its changed hours into the partition
-  ``batch_id=<id>`` of the output table with a dynamic overwrite, so a batch
-  replayed after a failure replaces its own earlier attempt;
-- the current value of an hour is the one from its latest batch.
+- each micro-batch carries the new totals of the hours it changed, and they
+  are merged by hour into the output table (committed snapshots, see
+  ``operators.merge``), so a batch replayed after a failure merges the same
+  totals again and changes nothing;
+- the output table holds one row per hour, bounded by the covered time span.
 
 Late lines (days after their hour) still update that hour, since no
 watermark expires the counts.
@@ -22,39 +23,43 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from warpscore.functions.buckets import hour_bucket
 from warpscore.functions.parse import REQUEST_TIME_LAYOUTS, parse_wallclock
 from warpscore.functions.text import contains_flag
+from warpscore.operators.merge import merge_by_key, read_target
 from warpscore.sources import taxi as taxi_src
 
 TAXI_LINE_SCHEMA = "file_name string, line_no bigint, line string, received_at timestamp_ntz"
 
 
-def upsert_batches(output_dir: str) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` writer that records each batch's changed rows under its id."""
+def upsert_batches(output_dir: str, key: list[str]) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` writer that merges each batch's changed rows into the output by key."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(output_dir))
+        # The merge reads the batch twice (keys to replace, rows to add); keep
+        # the small batch of changed hours rather than re-running the stateful step.
+        batch.persist()
+        try:
+            merge_by_key(batch.sparkSession, output_dir, batch, key)
+        finally:
+            batch.unpersist()
 
     return write
 
 
-def current_rows(spark: SparkSession, output_dir: str, key: list[str]) -> DataFrame:
-    """The latest value per key across all recorded batches."""
-    changes = spark.read.parquet(output_dir)
-    latest = Window.partitionBy(*key).orderBy(F.col("batch_id").desc())
-    return changes.withColumn("_n", F.row_number().over(latest)).filter(F.col("_n") == 1).drop("_n", "batch_id")
+def current_rows(spark: SparkSession, output_dir: str, schema: str) -> DataFrame:
+    """The output table as last committed (empty before the first batch)."""
+    target = read_target(spark, output_dir)
+    return target if target is not None else spark.createDataFrame([], schema)
 
 
 def _start(counts: DataFrame, checkpoint_dir: str, output_dir: str, available_now: bool, processing_time: str | None):
     writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir)
-    writer = writer.foreachBatch(upsert_batches(output_dir))
+    writer = writer.foreachBatch(upsert_batches(output_dir, ["hour"]))
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time:
@@ -90,7 +95,8 @@ def start_taxi_hourly_counts(
 
 def taxi_hourly_counts_table(spark: SparkSession, state_dir: str) -> DataFrame:
     """Current hourly pickup counts kept by the stream."""
-    return current_rows(spark, f"{state_dir}/hourly", ["hour"]).select("hour", F.col("trips").cast("bigint"))
+    rows = current_rows(spark, f"{state_dir}/hourly", "hour timestamp_ntz, trips bigint")
+    return rows.select("hour", F.col("trips").cast("bigint"))
 
 
 def request_status_counts(requests: DataFrame, token: str = "Close") -> DataFrame:
@@ -121,5 +127,5 @@ def start_request_status_counts(
 
 def request_status_table(spark: SparkSession, state_dir: str) -> DataFrame:
     """Current hourly closed and other counts kept by the stream."""
-    rows = current_rows(spark, f"{state_dir}/hourly", ["hour"])
+    rows = current_rows(spark, f"{state_dir}/hourly", "hour timestamp_ntz, closed bigint, other bigint")
     return rows.select("hour", F.col("closed").cast("bigint"), F.col("other").cast("bigint"))
