@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import functions as F
 
 from warpscore.functions.buckets import hour_bucket
@@ -75,3 +77,19 @@ def test_merge_is_idempotent_and_order_free(spark, data_root, scratch_dir):
     assert left.count() == table.select("cmplnt_num").distinct().count()
     assert left.exceptAll(right).count() == 0 and right.exceptAll(left).count() == 0
     assert committed_versions(spark, b) == [1, 2, 3, 4]
+
+
+def test_taxi_stream_stopped_mid_run_resumes(spark, small_dir, scratch_dir):
+    lines = read_table(spark, small_dir, "taxi_lines")
+    landing, state = f"{scratch_dir}/landing", f"{scratch_dir}/state"
+    for i in range(4):
+        lines.filter(F.pmod(F.col("line_no"), F.lit(4)) == i).write.parquet(f"{landing}/{i:04d}")
+    # Stop a continuously triggered query once its first micro-batch is done.
+    query = hourly.start_taxi_hourly_counts(spark, f"{landing}/*", state, available_now=False, processing_time="1 second")
+    deadline = time.time() + 120
+    while time.time() < deadline and not query.recentProgress:
+        time.sleep(0.5)
+    query.stop()
+    assert query.recentProgress, "the query made no progress before it was stopped"
+    hourly.start_taxi_hourly_counts(spark, f"{landing}/*", state).awaitTermination()
+    assert _rows(hourly.taxi_hourly_counts_table(spark, state)) == _rows(_batch_taxi_counts(lines))
