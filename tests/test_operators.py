@@ -81,3 +81,11 @@ def test_null_profile_counts_present_values(spark):
     df = spark.createDataFrame([("", 999.9), (None, 1.0), ("x", None)], "s string, v double")
     got = [tuple(r) for r in null_profile(df).collect()]
     assert got == [(1, "s", 1, 2), (2, "v", 1, 2)]
+
+
+def test_constant_series_of_fractions_has_no_z(spark):
+    # Made-up series: 0.1 repeated is constant although its float sum is not 0.3.
+    df = spark.createDataFrame([("c", t, 0.1) for t in range(3)] + [("v", t, float(t)) for t in range(3)], "name string, t int, v double")
+    got = {r["name"]: r for r in ser.standardised(df, "name", "t", "v").collect()}
+    assert got["c"]["z"] is None and got["c"]["n"] == 3
+    assert got["v"]["z"] == pytest.approx([-1.224744871391589, 0.0, 1.224744871391589])

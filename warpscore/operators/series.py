@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -76,38 +76,27 @@ def pack(df: DataFrame, keys: str | Sequence[str], order: str, value: str = "val
     )
 
 
-def _array_mean(values: Column) -> Column:
-    return F.aggregate(values, F.lit(0.0), lambda acc, v: acc + v) / F.size(values)
-
-
 def standardised(df: DataFrame, keys: str | Sequence[str], order: str, value: str = "value") -> DataFrame:
     """Pack each series and z-score it in the same pass, ready for warping.
 
     Output per series: ``n``, ``z`` (array, null for constant or one-point
     series), ``sum_abs`` and ``min_abs`` of ``z`` (for the zero baselines).
-    One shuffle: points are grouped once and the statistics are taken over
-    the packed array with higher-order functions.
+    One shuffle: points are grouped once; mean and population deviation are
+    aggregated in the same pass (a constant series has deviation exactly 0)
+    and applied to the packed array with a higher-order function.
     """
     keys = _keys(keys)
     pts = clean_points(df.select(*keys, F.col(order), F.col(value).cast("double").alias("_v")), "_v")
     packed = pts.groupBy(*keys).agg(
-        F.sort_array(F.collect_list(F.struct(F.col(order).alias("o"), F.col("_v").alias("v")))).alias("_pts")
-    )
-    vals = F.transform("_pts", lambda p: p["v"])
-    step = packed.select(*keys, vals.alias("_vals"))
-    step = step.withColumn("_mean", _array_mean(F.col("_vals")))
-    step = step.withColumn(
-        "_sd",
-        F.sqrt(
-            F.aggregate("_vals", F.lit(0.0), lambda acc, v: acc + (v - F.col("_mean")) * (v - F.col("_mean")))
-            / F.size("_vals")
-        ),
+        F.sort_array(F.collect_list(F.struct(F.col(order).alias("o"), F.col("_v").alias("v")))).alias("_pts"),
+        F.avg("_v").alias("_mean"),
+        F.stddev_pop("_v").alias("_sd"),
     )
-    z = F.when(F.col("_sd") > 0, F.transform("_vals", lambda v: (v - F.col("_mean")) / F.col("_sd")))
-    step = step.withColumn("z", z)
+    z = F.when(F.col("_sd") > 0, F.transform("_pts", lambda p: (p["v"] - F.col("_mean")) / F.col("_sd")))
+    step = packed.select(*keys, F.size("_pts").cast("int").alias("n"), z.alias("z"))
     return step.select(
         *keys,
-        F.size("_vals").cast("int").alias("n"),
+        "n",
         "z",
         F.aggregate("z", F.lit(0.0), lambda acc, v: acc + F.abs(v)).alias("sum_abs"),
         F.array_min(F.transform("z", lambda v: F.abs(v))).alias("min_abs"),
