@@ -209,3 +209,19 @@ def test_crime_vs_indicators(spark, mid_dir):
             assert r["score"] is None
         else:
             assert r["score"] == pytest.approx(s, rel=1e-9, abs=1e-9)
+
+
+def test_score_catalogue_on_made_up_series(spark):
+    from warpscore.operators.similarity import score_catalogue
+
+    # Made-up series: b is a rescaled a, c is a reversed, d is constant.
+    points = [("a", t, float(v)) for t, v in enumerate([1, 2, 3, 4])]
+    points += [("b", t, 10.0 * v + 5) for t, v in enumerate([1, 2, 3, 4])]
+    points += [("c", t, float(v)) for t, v in enumerate([4, 3, 2, 1])]
+    points += [("d", t, 2.0) for t in range(4)]
+    long = spark.createDataFrame(points, "series string, t int, v double")
+    got = {(r["left"], r["right"]): r["score"] for r in score_catalogue(spark, long, "series", "t", "v").collect()}
+    assert set(got) == {("a", "b"), ("a", "c"), ("a", "d"), ("b", "c"), ("b", "d"), ("c", "d")}
+    assert got[("a", "b")] == pytest.approx(1.0)
+    assert got[("a", "c")] == pytest.approx(0.0)
+    assert got[("a", "d")] is None

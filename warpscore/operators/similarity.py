@@ -25,6 +25,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from warpscore.operators import warping
+from warpscore.operators.pairs import unordered_pairs
+from warpscore.operators.series import standardised
 
 # Warping cells (n * m summed over a task's pairs) to aim for per task: about
 # a second of kernel time.  Jobs are still cut into several tasks per core so
@@ -187,6 +189,28 @@ def score_pairs(
     )
 
 
+def score_catalogue(
+    spark: SparkSession,
+    long: DataFrame,
+    name: str = "name",
+    order: str = "bucket",
+    value: str = "value",
+    baseline: str = "max",
+    method: str = "exact",
+    radius: int = 1,
+) -> DataFrame:
+    """Score every unordered pair of series in a long table ``(name, order, value)``.
+
+    Each series is standardised alone in ``order`` order (null and
+    non-finite points dropped), checkpointed, paired with every other
+    series (``left < right``) and scored.  Returns ``left``, ``right``,
+    ``n_left``, ``n_right``, ``distance`` and ``score``.
+    """
+    renamed = long.select(F.col(name).alias("name"), F.col(order).alias("_order"), F.col(value).alias("_value"))
+    series = materialise(standardised(renamed, "name", "_order", "_value"))
+    return score_pairs(spark, unordered_pairs(series, "name"), series, baseline=baseline, method=method, radius=radius)
+
+
 # --- Equivalent SQL (DuckDB) builders ---
 
 

@@ -15,7 +15,14 @@ from pyspark.sql import functions as F
 
 from warpscore.operators import series as ser
 from warpscore.operators.pairs import cross_pairs, unordered_pairs
-from warpscore.operators.similarity import materialise, score_pairs, score_sql, standardised_sql, warping_sql
+from warpscore.operators.similarity import (
+    materialise,
+    score_catalogue,
+    score_pairs,
+    score_sql,
+    standardised_sql,
+    warping_sql,
+)
 from warpscore.plans.bike import HOURLY_DURATION_VOLUME_SQL, bike_hourly_duration_volume
 from warpscore.plans.collisions import HOURLY_CASUALTIES_SQL, collisions_hourly_casualties
 from warpscore.plans.requests import HOURLY_STATUS_SQL, requests_hourly_status
@@ -78,8 +85,7 @@ def dtw_measure_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def all_series_screening(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every unordered pair among the eleven hourly series."""
-    s = standardised_hourly(spark, data_dir)
-    return score_pairs(spark, unordered_pairs(s, "name"), s, baseline="sum")
+    return score_catalogue(spark, hourly_city_series(spark, data_dir), "name", "hour", "value", baseline="sum")
 
 
 def dtw_screen_datasets(spark: SparkSession, data_dir: str, threshold: float = SIMILAR_ABOVE) -> DataFrame:
