@@ -1,0 +1 @@
+"""Incremental hourly counters over landing files, exactly once across restarts."""
