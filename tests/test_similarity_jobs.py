@@ -225,3 +225,18 @@ def test_score_catalogue_on_made_up_series(spark):
     assert got[("a", "b")] == pytest.approx(1.0)
     assert got[("a", "c")] == pytest.approx(0.0)
     assert got[("a", "d")] is None
+
+
+def test_confirmed_scores_equal_the_exact_screen(spark, mid_dir):
+    exact = {(r["left"], r["right"]): r["score"] for r in screening.all_series_screening(spark, mid_dir).collect()}
+    rows = screening.weather_series_screening_approx(spark, mid_dir).collect()
+    checked = 0
+    for r in rows:
+        if r["approx_score"] is not None and r["approx_score"] > 0.5:
+            assert r["exact_score"] is not None
+        key = (r["left"], r["right"])
+        if r["exact_score"] is not None and key in exact:
+            assert r["exact_score"] == pytest.approx(exact[key], rel=1e-9, abs=1e-9)
+            assert r["approx_score"] <= r["exact_score"] + 1e-9
+            checked += 1
+    assert checked > 0
