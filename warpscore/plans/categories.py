@@ -12,16 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from warpscore.operators import series as ser
-from warpscore.operators.pairs import unordered_pairs
-from warpscore.operators.similarity import (
-    materialise,
-    score_pairs,
-    score_sql,
-    standardised_sql,
-    warp_pairs,
-    warping_sql,
-    zero_distance,
-)
+from warpscore.operators.similarity import score_catalogue, score_sql, standardised_sql, warping_sql, zero_distance
 from warpscore.plans.requests import DAILY_CATEGORY_COUNTS_SQL, daily_category_counts
 
 
@@ -55,39 +46,30 @@ def dtw_zero_baseline(spark: SparkSession, data_dir: str, length: int | None = N
     return s.select(F.col("name").alias("category"), F.col("n"), F.when(F.col("z").isNotNull(), zero).alias("zero_distance"))
 
 
-def _category_pairs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    s = materialise(category_series(spark, data_dir))
-    return unordered_pairs(s, "name"), s
+def _category_scores(spark: SparkSession, data_dir: str, baseline: str = "max", method: str = "exact", radius: int = 1) -> DataFrame:
+    counts = daily_category_counts(spark, data_dir)
+    return score_catalogue(spark, counts, "category", "day", "requests", baseline=baseline, method=method, radius=radius)
 
 
 def dtw_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact warping distance for every unordered pair of categories."""
-    pairs, s = _category_pairs(spark, data_dir)
-    warped = warp_pairs(spark, pairs, s, "exact")
-    return warped.select(
-        "left", "right", F.col("n_l").cast("int").alias("n_left"), F.col("n_r").cast("int").alias("n_right"), "distance"
-    )
+    return _category_scores(spark, data_dir).select("left", "right", "n_left", "n_right", "distance")
 
 
 def dtw_distance_approx(spark: SparkSession, data_dir: str, radius: int = 1) -> DataFrame:
     """Approximate (multi-resolution) warping distance for the same pairs."""
-    pairs, s = _category_pairs(spark, data_dir)
-    warped = warp_pairs(spark, pairs, s, "approx", radius)
-    return warped.select(
-        "left", "right", F.col("n_l").cast("int").alias("n_left"), F.col("n_r").cast("int").alias("n_right"), "distance"
-    )
+    scores = _category_scores(spark, data_dir, method="approx", radius=radius)
+    return scores.select("left", "right", "n_left", "n_right", "distance")
 
 
 def dtw_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Similarity in [0, 1] per category pair, zero baselines of the longer length."""
-    pairs, s = _category_pairs(spark, data_dir)
-    return score_pairs(spark, pairs, s, baseline="max")
+    return _category_scores(spark, data_dir, baseline="max")
 
 
 def dtw_score_sum_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The screening variant: zero baselines of length n + m."""
-    pairs, s = _category_pairs(spark, data_dir)
-    return score_pairs(spark, pairs, s, baseline="sum")
+    return _category_scores(spark, data_dir, baseline="sum")
 
 
 def nearest_by_score(scores: DataFrame, left: str = "left", right: str = "right", name: str = "category") -> DataFrame:
