@@ -82,6 +82,8 @@ CASES = [
     (documents.json_quarantine, documents.QUARANTINE_SQL),
     (documents.json_envelope_rows, documents.ENVELOPE_ROWS_SQL),
     (taxi.taxi_quarantine, taxi.QUARANTINE_SQL),
+    # Exact here: every day has fewer trips than the quantile sketch's accuracy.
+    (taxi.taxi_daily_fare_median_approx, taxi.DAILY_FARE_QUANTILES_SQL),
 ]
 
 

@@ -411,3 +411,18 @@ SELECT c.file_name, c.line_no, r.line, c.reason
 FROM classified c JOIN raw r USING (file_name, line_no)
 WHERE c.reason <> 'clean'
 """
+
+# On days with fewer trips than the sketch's accuracy the approximate
+# quantiles are exact: the fare at rank ceil(q * trips).
+DAILY_FARE_QUANTILES_SQL = f"""
+WITH {_TYPED_CTE},
+clean AS (SELECT CAST(p AS DATE) AS day, fare FROM classified WHERE reason = 'clean'),
+ranked AS (
+    SELECT day, fare, row_number() OVER (PARTITION BY day ORDER BY fare) AS rk, count(*) OVER (PARTITION BY day) AS n
+    FROM clean
+)
+SELECT day, max(n) AS trips,
+       max(CASE WHEN rk = ceil(0.5 * n) THEN fare END) AS fare_p50,
+       max(CASE WHEN rk = ceil(0.9 * n) THEN fare END) AS fare_p90
+FROM ranked GROUP BY day
+"""
