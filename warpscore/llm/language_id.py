@@ -9,7 +9,6 @@ language, then labels spans.  Texts are decoded side by side in NumPy.
 from __future__ import annotations
 
 import re
-import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -38,15 +37,23 @@ _SCRIPT_NAMES = sorted({name for _, name in SCRIPTS})
 _SCRIPT_OF = np.array([_SCRIPT_NAMES.index(name) for _, name in SCRIPTS])
 
 
-def script_of(word: str) -> int:
-    """The script of a word's first letter, by place in the sorted script names."""
-    return int(_SCRIPT_OF[np.searchsorted(_SCRIPT_STARTS, ord(word[0]), "right") - 1])
+def _grams(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashed bigrams and trigrams of some words, each word between ``<`` and ``>``.
 
-
-def _grams(word: str) -> list[int]:
-    edged = f"<{word}>"
-    parts = [edged[i : i + n] for n in (2, 3) for i in range(len(edged) - n + 1)]
-    return [zlib.crc32(p.encode("utf-8", "surrogatepass")) % BUCKETS for p in parts]
+    Returns a row of two buckets for each character (``BUCKETS`` where the gram
+    would leave the word), where each word begins, and the script of its first
+    letter, by place in the sorted script names.
+    """
+    codes = np.frombuffer("".join([f"<{w}>" for w in words]).encode("utf-32-le", "surrogatepass"), "<u4")
+    sizes = np.fromiter(map(len, words), np.int64, len(words)) + 2
+    starts = np.cumsum(sizes) - sizes
+    left = np.repeat(starts + sizes, sizes) - np.arange(len(codes))
+    ahead = np.concatenate([codes, [0, 0]]).astype(np.uint32)
+    two = ahead[:-2] * np.uint32(0x9E3779B1) + ahead[1:-1] * np.uint32(0x85EBCA77)
+    three = (two ^ (two >> np.uint32(15))) * np.uint32(0x2C1B3C6D) + ahead[2:] * np.uint32(0xC2B2AE3D)
+    buckets = np.stack([np.where(left > n, gram >> np.uint32(16), BUCKETS) for n, gram in ((1, two), (2, three))], axis=1)
+    scripts = _SCRIPT_OF[np.searchsorted(_SCRIPT_STARTS, codes[starts + 1], "right") - 1]
+    return buckets, starts, scripts
 
 
 @dataclass
@@ -58,23 +65,29 @@ class LanguageModel:
     uses: np.ndarray
     switch: float = 12.0
     _known: dict[str, int] = field(default_factory=dict, repr=False)
-    _scores: list[np.ndarray] = field(default_factory=list, repr=False)
+    _scores: np.ndarray = field(default_factory=lambda: np.zeros((0, 0), np.float32), repr=False)
 
-    def score(self, word: str) -> np.ndarray:
-        """The word's score for each language; 0 for all if no language uses its script."""
-        uses = self.uses[:, script_of(word)]
-        scores = self.weights[_grams(word)].sum(axis=0)
-        return np.where(uses, scores - scores[uses].max(), -2 * self.switch) if uses.any() else np.zeros(len(uses))
+    def score(self, words: list[str]) -> np.ndarray:
+        """Each word's score by language, 0 for the best; all 0 if no language uses the word's script."""
+        buckets, starts, scripts = _grams(words)
+        scores = np.add.reduceat(self.weights[buckets].sum(axis=1), starts, axis=0)
+        uses = self.uses[:, scripts].T
+        best = np.where(uses, scores, -np.inf).max(axis=1, keepdims=True)
+        return np.where(uses, scores - best, np.where(uses.any(axis=1, keepdims=True), -2 * self.switch, 0.0))
 
     def rows(self, words: list[str]) -> np.ndarray:
         """Scores of the words, as rows; words seen before are looked up."""
-        if len(self._known) > _WORDS_KEPT:
-            self._known, self._scores = {}, []
         known = self._known
-        for word in set(words).difference(known):
-            known[word] = len(self._scores)
-            self._scores.append(self.score(word).astype(np.float32))
-        return np.array(self._scores)[np.fromiter(map(known.__getitem__, words), np.int64, len(words))]
+        missing = set(words).difference(known)
+        if len(known) + len(missing) > len(self._scores):
+            known.clear()
+            missing = set(words)
+            self._scores = np.empty((max(_WORDS_KEPT, len(missing)), len(self.languages)), np.float32)
+        if missing:
+            new = list(missing)
+            self._scores[len(known) : len(known) + len(new)] = self.score(new)
+            known.update(zip(new, range(len(known), len(known) + len(new))))
+        return self._scores[np.fromiter(map(known.__getitem__, words), np.int64, len(words))]
 
 
 def _count_grams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -82,9 +95,10 @@ def _count_grams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for text, lang in zip(batch["text"], batch["lang"]):
             own, used = grams.setdefault(lang, np.zeros(BUCKETS, np.int64)), scripts.setdefault(lang, Counter())
-            for word, n in Counter(_LETTERS.findall(text.lower())).items():
-                np.add.at(own, _grams(word), n)
-                used[BUCKETS + script_of(word)] += n
+            if words := _LETTERS.findall(text.lower()):
+                buckets, _, found = _grams(words)
+                own += np.bincount(buckets.ravel(), minlength=BUCKETS + 1)[:BUCKETS]
+                used.update((BUCKETS + found).tolist())
     for lang, own in grams.items():
         at = np.flatnonzero(own)
         yield pd.DataFrame({"lang": lang, "bucket": at, "n": own[at]})
@@ -108,7 +122,9 @@ def train_language_model(labelled: DataFrame, documents: int = 4000) -> Language
     table[counts["bucket"], counts["lang"].map(languages.index)] = counts["n"]
     grams, scripts = table[:BUCKETS] + 0.5, table[BUCKETS:].T
     uses = scripts > 0.01 * scripts.sum(axis=1, keepdims=True)
-    return LanguageModel(languages, np.log(grams / grams.sum(axis=0)).astype(np.float32), uses)
+    weights = np.zeros((BUCKETS + 1, len(languages)), np.float32)
+    weights[:BUCKETS] = np.log(grams / grams.sum(axis=0))
+    return LanguageModel(languages, weights, uses)
 
 
 def best_path(scores: np.ndarray, starts: np.ndarray, lengths: np.ndarray, switch: float) -> np.ndarray:
@@ -117,9 +133,11 @@ def best_path(scores: np.ndarray, starts: np.ndarray, lengths: np.ndarray, switc
     Rows of ``scores`` are words, text after text; ``starts`` and ``lengths``
     say where each text lies.  All texts take a step together, the longest first.
     """
+    if not len(scores):
+        return np.zeros(0, np.int16)
     order = np.argsort(-lengths, kind="stable")
     starts, lengths = starts[order], lengths[order]
-    active = np.searchsorted(-lengths, -np.arange(lengths[0] if len(lengths) else 0), "left")
+    active = np.searchsorted(-lengths, -np.arange(lengths[0]), "left")
     came = np.empty(scores.shape, np.int16)
     own = np.arange(scores.shape[1], dtype=np.int16)
     value = np.zeros((len(starts), scores.shape[1]), np.float32)
