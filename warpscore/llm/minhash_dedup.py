@@ -136,7 +136,8 @@ def near_duplicates(documents: DataFrame, text: str = "text", width: int = 5, pe
     equal = stored(prints.where("n_shingles > 0").groupBy("h1", "h2").agg(F.min("node").alias("class"), F.min("doc_id").alias("first_doc")), "classes")
     classes = prints.join(equal.select(F.col("class").alias("node")), "node", "left_semi").dropDuplicates(["node"]).select("node", "signature")
     families = stored(_families(stored(classes, "signatures"), enough_matches(COORDINATES, percent / 100)), "families")
-    members = keyed.join(families, "node").mapInArrow(_full_sets(width), "family long, node long, shingles binary, n long")
+    # The families grow with the corpus, so this join always shuffles and never broadcasts them.
+    members = keyed.join(families.hint("merge"), "node").mapInArrow(_full_sets(width), "family long, node long, shingles binary, n long")
     blocks = pair_blocks(stored(members, "sets"), "family", "node", "n", 600, 300_000)
     links = blocks.groupBy("family", "left", "right").applyInPandas(_exact_links(percent), "a long, b long")
     reached = equal.join(components(links).withColumnRenamed("node", "class"), "class", "left")
