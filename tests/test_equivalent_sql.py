@@ -39,6 +39,7 @@ CASES = [
     (requests.request_categories, requests.REQUEST_CATEGORIES_SQL),
     (requests.requests_hourly_status, requests.HOURLY_STATUS_SQL),
     (requests.requests_hourly_categories, requests.HOURLY_CATEGORIES_SQL),
+    (requests.requests_hourly_borough_categories, requests.HOURLY_BOROUGH_CATEGORIES_SQL),
     (requests.daily_category_counts, requests.DAILY_CATEGORY_COUNTS_SQL),
     (categories.series_zscore, categories.SERIES_ZSCORE_SQL),
     (categories.series_pack, categories.SERIES_PACK_SQL),

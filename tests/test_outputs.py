@@ -7,7 +7,7 @@ from pathlib import Path
 
 import pytest
 
-from warpscore.plans import bike, crime, poverty, taxi, weather
+from warpscore.plans import bike, crime, poverty, taxi, weather, screening
 
 
 def _csv_lines(folder: str) -> list[str]:
@@ -81,3 +81,42 @@ def test_taxi_and_bike_series_text(spark, small_dir, scratch_dir):
     assert bike_keys == sorted(bike_keys)
     bike.write_trips(spark, small_dir, f"{scratch_dir}/bike")
     assert spark.read.parquet(f"{scratch_dir}/bike/trips").count() == bike.bike_trips_ingest(spark, small_dir).count()
+
+
+def _copy_tables(spark, source, target, tables):
+    """A data folder of the given tables, cut by a condition each."""
+    for table, condition in tables.items():
+        spark.read.parquet(f"{source}/{table}.parquet").where(condition).write.parquet(f"{target}/{table}.parquet")
+
+
+def test_taxi_files_loaded_month_by_month_keep_late_rows(spark, small_dir, scratch_dir):
+    files = spark.read.parquet(f"{small_dir}/taxi_lines.parquet").select("file_name").distinct().orderBy("file_name").limit(6)
+    names = [r.file_name for r in files.collect()]
+    quoted = [f"file_name in ({', '.join(repr(n) for n in part)})" for part in (names[:3], names[3:], names)]
+    for i, condition in enumerate(quoted):
+        _copy_tables(spark, small_dir, f"{scratch_dir}/in{i}", {"taxi_lines": condition})
+    for i in (0, 1, 0):
+        taxi.write_trips(spark, f"{scratch_dir}/in{i}", f"{scratch_dir}/turns")
+    taxi.write_trips(spark, f"{scratch_dir}/in2", f"{scratch_dir}/once")
+    for table in ("trips", "quarantine"):
+        turns, once = (spark.read.parquet(f"{scratch_dir}/{way}/{table}") for way in ("turns", "once"))
+        assert turns.count() == once.count() > 0 and turns.exceptAll(once).isEmpty()
+
+
+def test_screens_keep_pairs_of_a_dataset_without_rows(spark, small_dir, scratch_dir):
+    tables = {t: "true" for t in ("taxi_lines", "bike_lines", "service_requests")} | {"collisions": "false"}
+    _copy_tables(spark, small_dir, f"{scratch_dir}/in", tables)
+    pairs = screening.dtw_screen_datasets(spark, f"{scratch_dir}/in").collect()
+    missing = [p for p in pairs if "collisions" in (p.left_dataset, p.right_dataset)]
+    assert len(pairs) == 6 and len(missing) == 3
+    assert all((p.pairs_scored, p.max_score, p.similar) == (0, None, False) for p in missing)
+
+
+def test_series_keys_do_not_follow_the_session_time_zone(spark, small_dir):
+    expected = {r.hour: r.line for r in taxi.hourly_series_text(spark, small_dir).collect()}
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert {r.hour: r.line for r in taxi.hourly_series_text(spark, small_dir).collect()} == expected
+        assert all(line.startswith(hour.strftime("%Y-%m-%d %H")) for hour, line in expected.items())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")

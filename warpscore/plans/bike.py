@@ -94,7 +94,7 @@ def bike_trips_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_hourly(spark: SparkSession, data_dir: str, out_dir: str) -> int:
     """Write mean duration and trips per hour as text series ordered by hour; return the rejected-line count."""
     hourly = bike_hourly_duration_volume(spark, data_dir)
-    line = format_series_line(F.date_format("hour", "yyyy-MM-dd HH"), [F.col("mean_duration")], F.col("trips"))
+    line = format_series_line(F.substring(F.col("hour").cast("string"), 1, 13), [F.col("mean_duration")], F.col("trips"))
     write_series_text(hourly.select("hour", line.alias("line")), f"{out_dir}/hourly")
     return bike_rejected_lines(spark, data_dir).count()
 

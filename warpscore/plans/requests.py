@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from warpscore.functions.buckets import day_bucket, hour_bucket
 from warpscore.functions.parse import REQUEST_TIME_LAYOUTS, parse_wallclock
-from warpscore.functions.text import classify_keywords, contains_flag
+from warpscore.functions.text import classify_keywords, contains_ci, contains_flag
+from warpscore.sources.series_text import format_series_line, write_series_text
 from warpscore.sources.tables import read_table
 
 # Complaint keyword rules, first match wins.  Keywords are matched as
@@ -24,6 +25,7 @@ CATEGORY_RULES = (
     ("lead", ("lead",)),
     ("school", ("school",)),
 )
+BOROUGHS = ("BRONX", "BROOKLYN", "MANHATTAN", "QUEENS", "STATEN ISLAND")
 CATEGORIES = tuple(label for label, _ in CATEGORY_RULES)
 
 # A request is closed when its status holds this token, case-sensitively.
@@ -70,6 +72,29 @@ def requests_hourly_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     return typed.groupBy(hour_bucket("created_at").alias("hour")).agg(*counts)
 
 
+def borough_name() -> Column:
+    """The first borough whose name occurs in the request's borough text, or null."""
+    return F.coalesce(*[F.when(contains_ci("borough", name), F.lit(name)) for name in BOROUGHS])
+
+
+def requests_hourly_borough_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests per creation hour and borough in each keyword category; unnamed boroughs are null."""
+    requests = read_table(spark, data_dir, "service_requests").select("created_date", "complaint_type", "borough")
+    typed = categorise(with_request_time(requests))
+    counts = [F.count_if(F.col("category") == label).alias(label) for label in CATEGORIES]
+    return typed.groupBy(hour_bucket("created_at").alias("hour"), borough_name().alias("borough")).agg(*counts)
+
+
+def publish_borough_categories(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+    """Write one text series per borough, ordered by hour."""
+    hourly = requests_hourly_borough_categories(spark, data_dir).persist()
+    for name in BOROUGHS:
+        key = F.substring(F.col("hour").cast("string"), 1, 13)
+        line = format_series_line(key, [F.col(c) for c in CATEGORIES[:-1]], F.col(CATEGORIES[-1]))
+        write_series_text(hourly.where(F.col("borough") == name).select("hour", line.alias("line")), f"{out_dir}/{name.replace(' ', '_')}")
+    hourly.unpersist()
+
+
 def daily_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests per category and creation day; the series the similarity jobs compare."""
     requests = read_table(spark, data_dir, "service_requests").select("created_date", "complaint_type")
@@ -105,6 +130,15 @@ SELECT date_trunc('hour', created_at) AS hour,
 FROM typed WHERE created_at IS NOT NULL GROUP BY 1
 """
 
+_BOROUGH = "CASE " + " ".join(f"WHEN contains(upper(borough), '{b}') THEN '{b}'" for b in BOROUGHS) + " END"
+
+HOURLY_BOROUGH_CATEGORIES_SQL = f"""
+WITH typed AS (SELECT {_CREATED} AS created_at, {_BOROUGH} AS borough, {_category_sql()} AS category FROM service_requests)
+SELECT date_trunc('hour', created_at) AS hour, borough,
+       {", ".join(f"CAST(count(*) FILTER (WHERE category = '{c}') AS BIGINT) AS {c}" for c in CATEGORIES)}
+FROM typed WHERE created_at IS NOT NULL GROUP BY 1, 2
+"""
+
 HOURLY_CATEGORIES_SQL = f"""
 WITH typed AS (SELECT {_CREATED} AS created_at, {_category_sql()} AS category FROM service_requests)
 SELECT date_trunc('hour', created_at) AS hour,

@@ -17,7 +17,6 @@ from warpscore.operators import series as ser
 from warpscore.operators.pairs import cross_pairs, unordered_pairs
 from warpscore.operators.similarity import (
     materialise,
-    score_catalogue,
     score_pairs,
     score_sql,
     standardised_sql,
@@ -64,6 +63,12 @@ def hourly_city_series(spark: SparkSession, data_dir: str, datasets=HOURLY_DATAS
     return out
 
 
+def hourly_names(spark: SparkSession, *datasets: str) -> DataFrame:
+    """Names of the hourly series of some datasets (all by default), whether or not they hold any hour."""
+    names = [f"{d}.{m}" for d, measures in HOURLY_DATASETS if not datasets or d in datasets for m in measures]
+    return spark.range(1).select(F.explode(F.array(*map(F.lit, names))).alias("name"))
+
+
 def standardised_hourly(spark: SparkSession, data_dir: str, datasets=HOURLY_DATASETS) -> DataFrame:
     """The hourly series, standardised and checkpointed."""
     return materialise(ser.standardised(hourly_city_series(spark, data_dir, datasets), "name", "hour", "value"))
@@ -73,8 +78,8 @@ def dtw_measure_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every taxi hourly measure against every bike hourly measure."""
     chosen = tuple(d for d in HOURLY_DATASETS if d[0] in ("taxi", "bike"))
     s = standardised_hourly(spark, data_dir, chosen)
-    taxi = s.filter(F.col("name").startswith("taxi.")).select(F.col("name").alias("left"))
-    bike = s.filter(F.col("name").startswith("bike.")).select(F.col("name").alias("right"))
+    taxi = hourly_names(spark, "taxi").withColumnRenamed("name", "left")
+    bike = hourly_names(spark, "bike").withColumnRenamed("name", "right")
     scored = score_pairs(spark, cross_pairs(taxi, bike), s, baseline="sum")
     return scored.select(
         F.substring_index("left", ".", -1).alias("left_measure"),
@@ -85,13 +90,13 @@ def dtw_measure_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def all_series_screening(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every unordered pair among the eleven hourly series."""
-    return score_catalogue(spark, hourly_city_series(spark, data_dir), "name", "hour", "value", baseline="sum")
+    return score_pairs(spark, unordered_pairs(hourly_names(spark)), standardised_hourly(spark, data_dir), baseline="sum")
 
 
 def dtw_screen_datasets(spark: SparkSession, data_dir: str, threshold: float = SIMILAR_ABOVE) -> DataFrame:
     """Every pair of datasets, flagged when any of their measure pairs scores above ``threshold``."""
     s = standardised_hourly(spark, data_dir)
-    pairs = unordered_pairs(s, "name")
+    pairs = unordered_pairs(hourly_names(spark))
     pairs = pairs.withColumn("left_dataset", F.substring_index("left", ".", 1)).withColumn(
         "right_dataset", F.substring_index("right", ".", 1)
     ).filter(F.col("left_dataset") != F.col("right_dataset"))

@@ -159,15 +159,21 @@ def taxi_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_trips(spark: SparkSession, data_dir: str, out_dir: str) -> None:
-    """Write typed trips partitioned by pickup month, and the quarantine beside them.
+    """Write typed trips by pickup month and source file, and the quarantine by source file.
 
-    Partitions are overwritten dynamically, so running again over the same
-    files replaces its own partitions and adds no rows.
+    Late trips lie in the file of the next month, so both columns name a
+    partition: loading files again replaces what those files brought and
+    leaves the rows of all others.  Many tasks may write one month.
     """
-    trips = taxi_trips_ingest(spark, data_dir).withColumn("pickup_month", F.date_format("pickup_at", "yyyy-MM"))
-    (trips.repartition("pickup_month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("pickup_month").parquet(f"{out_dir}/trips"))
-    taxi_quarantine(spark, data_dir).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    trips = taxi_trips_ingest(spark, data_dir)
+    month = F.substring(F.col("pickup_at").cast("string"), 1, 7)
+    _replace_partitions(trips.withColumn("pickup_month", month), ["pickup_month", "file_name"], f"{out_dir}/trips")
+    _replace_partitions(taxi_quarantine(spark, data_dir), ["file_name"], f"{out_dir}/quarantine")
+
+
+def _replace_partitions(df: DataFrame, by: list[str], path: str) -> None:
+    writer = df.hint("rebalance", *by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(*by).parquet(path)
 
 
 def field_prefix_distribution(spark: SparkSession, data_dir: str, position: int = 1, width: int = 5) -> DataFrame:
@@ -205,7 +211,7 @@ def hourly_series_text(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("trips"),
     )
     line = format_series_line(
-        F.date_format("hour", "yyyy-MM-dd HH"), [F.col("d"), F.col("fa"), F.col("t")], F.col("trips")
+        F.substring(F.col("hour").cast("string"), 1, 13), [F.col("d"), F.col("fa"), F.col("t")], F.col("trips")
     )
     return profile.select("hour", line.alias("line"))
 
