@@ -200,14 +200,12 @@ def taxi_daily_fare_median_approx(spark: SparkSession, data_dir: str, accuracy:
 def hourly_series_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly profile as published text lines, one per hour.
 
-    The printed means are exact decimal means rounded half up, so a mean
-    that is a true tie (6.915) prints the same however the sum was ordered.
+    Means are rounded to nine places before two, so a mean that is a true tie
+    (6.915) prints the same however the sum was ordered, whatever its size.
     """
     trips = clean_trips(spark, data_dir)
     profile = trips.groupBy(hour_bucket("pickup_at").alias("hour")).agg(
-        exact_mean("distance", 2).alias("d"),
-        exact_mean("fare", 2).alias("fa"),
-        exact_mean("tip", 2).alias("t"),
+        *[F.round(F.round(F.avg(c), 9), 2).alias(short) for c, short in (("distance", "d"), ("fare", "fa"), ("tip", "t"))],
         F.count(F.lit(1)).alias("trips"),
     )
     line = format_series_line(
