@@ -59,7 +59,8 @@ def test_near_vectors_match_brute_force(spark):
     centres = rng.standard_normal((300, 32))
     crowd = centres[0] + 0.1 * rng.standard_normal((2500, 32))
     others = centres[rng.integers(1, 300, 700)] + 0.15 * rng.standard_normal((700, 32))
-    points = np.concatenate([crowd, others, others[:5]])
+    copies = np.repeat(rng.standard_normal((1, 32)), 40, axis=0)
+    points = np.concatenate([crowd, others, np.repeat(others[:5], 60, axis=0), copies])
     odd = [None, [0.0] * 32, [float("nan")] * 32, [], [1.0, None] + [0.0] * 30]
     rows = spark.createDataFrame([(i, v) for i, v in enumerate([*points.tolist(), *odd])], "vec_id long, embedding array<double>")
     unit = points / np.linalg.norm(points, axis=1, keepdims=True)

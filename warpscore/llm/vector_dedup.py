@@ -4,9 +4,11 @@ The upper splits of each tree are fitted on a bounded sample and route every
 vector to a cell; vectors near a split go both ways.  Cells continue to split
 at their own medians, again with overlap, down to leaves, in which all vectors
 are compared.  Each leaf reports only links that join something new, so a
-crowd of copies makes as many links as it has members.  The links of all trees
-are united, and the links of each vector are then counted exactly within its
-group, block by block.
+crowd of near copies makes as many links as it has members.  The links of all
+trees are united, and the links of each vector are then counted exactly within
+its group, block by block.
+
+Equal vectors are one class, with their number, before any tree is built.
 """
 
 from __future__ import annotations
@@ -95,18 +97,16 @@ def _cell_links(least: float):
 
 
 def _count_links(least: float):
-    """How many vectors of the other block (or the same one) each vector is linked with."""
+    """How many vectors of the other block (or the same one) each class is linked with, itself included."""
 
     def of(block: pd.DataFrame) -> pd.DataFrame:
         vectors, side = np.stack([np.frombuffer(v, np.float64) for v in block["unit"]]), block["block"].to_numpy()
         left, right = side == block["left"].iloc[0], side == block["right"].iloc[0]
         near = vectors[left] @ vectors[right].T >= least
-        counts = np.zeros(len(block), np.int64)
-        counts[left] = near.sum(axis=1)
-        if block["left"].iloc[0] == block["right"].iloc[0]:
-            counts -= 1
-        else:
-            counts[right] = near.sum(axis=0)
+        copies, counts = block["copies"].to_numpy(), np.zeros(len(block), np.int64)
+        counts[left] = near @ copies[right]
+        if block["left"].iloc[0] != block["right"].iloc[0]:
+            counts[right] = copies[left] @ near
         return pd.DataFrame({"node": block["node"], "n": counts})
 
     return of
@@ -126,7 +126,7 @@ def _units(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         return (values / np.linalg.norm(values)).tobytes()
 
     for batch in batches:
-        yield batch[["vec_id", "node"]].assign(unit=[unit(v) for v in batch["embedding"]])
+        yield batch[["vec_id"]].assign(unit=[unit(v) for v in batch["embedding"]])
 
 
 def near_vectors(vectors: DataFrame, least: float = 0.95, sample_rows: int = 50_000, cell_rows: int = 20_000) -> DataFrame:
@@ -138,12 +138,13 @@ def near_vectors(vectors: DataFrame, least: float = 0.95, sample_rows: int = 50_
     Repeated rows count as vectors of their own.  The trees' upper splits are
     fitted on about ``sample_rows`` vectors; all vectors are searched.
     """
-    spark = vectors.sparkSession
-    numbered = vectors.select("vec_id", F.monotonically_increasing_id().alias("node"), "embedding")
-    units = stored(numbered.mapInPandas(_units, "vec_id long, node long, unit binary"), "unit-vectors")
-    lengths = {r["size"]: r["count"] for r in units.groupBy(F.length("unit").alias("size")).count().collect() if r["size"]}
+    units = vectors.select("vec_id", "embedding").mapInPandas(_units, "vec_id long, unit binary")
+    units = stored(units.withColumns({"h1": F.xxhash64(F.lit(1), "unit"), "h2": F.xxhash64(F.lit(2), "unit")}), "unit-vectors")
+    classes = units.where("unit is not null").groupBy("h1", "h2", "unit").agg(F.count(F.lit(1)).alias("copies"), F.min("vec_id").alias("first_id"))
+    classes = stored(classes.withColumn("node", F.monotonically_increasing_id()), "vector-classes")
+    lengths = {r["size"]: r["count"] for r in classes.groupBy(F.length("unit").alias("size")).count().collect()}
     size = max(lengths, key=lambda s: (lengths[s], s), default=0)
-    usable, total = units.where(F.length("unit") == size), lengths.get(size, 0)
+    usable, total = classes.where(F.length("unit") == size), lengths.get(size, 0)
     share = min(1.0, sample_rows / max(total, 1))
     sampled = usable.where(F.pmod(F.xxhash64("node"), F.lit(1_000_000)) < int(share * 1_000_000) + 1).select("unit").toPandas()["unit"]
     sample = np.frombuffer(b"".join(sampled), np.float64).reshape(len(sampled), -1) if total else np.zeros((0, 1))
@@ -165,10 +166,14 @@ def near_vectors(vectors: DataFrame, least: float = 0.95, sample_rows: int = 50_
     groups = stored(components(links), "vector-groups")
     members = usable.join(groups, "node").withColumn("one", F.lit(1))
     blocks = pair_blocks(members, "component", "node", "one", 2048, 2048)
-    counts = blocks.groupBy("component", "left", "right").applyInPandas(_count_links(least), "node long, n long").groupBy("node").agg(F.sum("n").alias("n_links"))
-    first = members.groupBy("component").agg(F.min("vec_id").alias("component_id"))
-    grouped = groups.join(first, "component").join(counts, "node").select("node", "n_links", "component_id")
-    return units.join(grouped, "node", "left").select(
+    counts = blocks.groupBy("component", "left", "right").applyInPandas(_count_links(least), "node long, n long").groupBy("node").agg(F.sum("n").alias("linked"))
+    first = members.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    grouped = groups.join(first, "component").join(counts, "node").select("node", "linked", "component_id")
+    # A class without other classes near it still links its own copies.
+    found = usable.drop("unit").join(grouped, "node", "left").select(
+        "h1", "h2", (F.coalesce("linked", "copies") - 1).alias("n_links"), F.coalesce("component_id", "first_id").alias("component_id")
+    )
+    return units.drop("unit").join(found, ["h1", "h2"], "left").select(
         "vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id")
     )
 
