@@ -29,8 +29,8 @@ from warpscore.llm.storage import file_system, new_folder
 from warpscore.llm.word_tokens import read_tokenizer, tokens_of
 from warpscore.sources.tables import read_table
 
-BLOCK = 4096
-_LANES = 1024
+BLOCK = 1024
+_LANES = 4096
 _FRAME_IDS = BLOCK * _LANES
 _HEADER = struct.Struct("<4sQQQI")
 _MAGIC = b"TKF1"
