@@ -156,6 +156,22 @@ def test_json_envelope_odd_documents(spark):
     assert sorted(r["doc_id"] for r in envelope_quarantine(df).collect()) == [3, 4]
 
 
+def test_json_envelope_is_strict(spark):
+    # Made-up documents for the test: bodies close to JSON, and strings that look like arrays or objects.
+    bodies = [
+        "{'data': [[1]]}", '{"data": [[NaN]]}', '{"data": [[1]]} trailing', '{"data": [[1]]} {"data": [[2]]}', '{"data": [[1]]}, {}',
+        '{"data": [[1]]}]', "[]", "5", "", None, '{"data": {"a": 1}}', '{"data": null}',
+        '{"data": []}', ' {"data": ["[1,2]", "{\\"a\\": 1}", 7, null, [" [3]", true], {"a": {"b": "c"}}]} \n',
+    ]
+    df = spark.createDataFrame(list(enumerate(bodies)), "doc_id long, body string")
+    from warpscore.sources.json_envelope import envelope_quarantine, envelope_rows
+
+    assert sorted(r["doc_id"] for r in envelope_quarantine(df).collect()) == list(range(12))
+    assert sorted(map(tuple, envelope_rows(df).collect())) == [
+        (13, 4, "_1", " [3]"), (13, 4, "_2", "true"), (13, 5, "a", '{"b":"c"}'),
+    ]
+
+
 def test_wallclock_layouts_on_odd_text(spark):
     # Made-up timestamps: valid ones in each layout and impossible or junk ones.
     cases = [

@@ -4,46 +4,51 @@ Each document is parsed with the JVM's JSON reader.  Every element of
 ``data`` becomes rows of ``(position, field, value)``: an array element
 gives fields ``_1``, ``_2``, ... in item order, an object element one row
 per member.  Values are text: strings decoded, numbers and booleans as
-JSON literals, JSON null as SQL null.  Documents that do not parse, or that
-lack a ``data`` array, go to a quarantine instead.
+JSON literals, JSON null as SQL null.  Documents that are not strict JSON, that
+have text after their end, or that lack a ``data`` array, go to a quarantine
+instead.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_ENVELOPE = "struct<data: array<string>>"
+_STRICT = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def parse_envelopes(docs: DataFrame, body: str = "body") -> DataFrame:
-    """Add ``data``: the document's data elements as raw JSON text, or null."""
-    return docs.withColumn("data", F.from_json(F.col(body), _ENVELOPE, {"mode": "PERMISSIVE"})["data"])
+def _data(body: Column, element: str) -> Column:
+    """The document's ``data`` array, or null.
+
+    The body is read as the first item of an array that an empty object ends,
+    so a body that is not exactly one document gives another number of items.
+    """
+    wrapped = F.concat(F.lit("["), body, F.lit("\n,{}]"))
+    items = F.from_json(wrapped, f"array<struct<data: array<{element}>>>", _STRICT)
+    return F.when(F.size(items) == 2, items[0]["data"])
+
+
+def _members(element: Column, kind: Column) -> Column:
+    """``(field, value)`` of each item or member of an element; null for other elements."""
+    items = F.transform(
+        F.from_json(element, "array<string>"),
+        lambda value, i: F.struct(F.concat(F.lit("_"), (i + 1).cast("string")).alias("field"), value.alias("value")),
+    )
+    members = F.transform(
+        F.map_entries(F.from_json(element, "map<string,string>")), lambda e: F.struct(e["key"].alias("field"), e["value"].alias("value"))
+    )
+    return F.when(kind.startswith("ARRAY"), items).when(kind.startswith("OBJECT"), members)
 
 
 def envelope_rows(docs: DataFrame, key: str = "doc_id", body: str = "body") -> DataFrame:
     """Long rows ``(key, position, field, value)`` for every document that parses."""
-    parsed = parse_envelopes(docs.select(key, body), body).filter(F.col("data").isNotNull())
+    # Strings lose their quotes when read as text, so the types are read beside it.
+    kinds = F.transform(_data(F.col(body), "variant"), F.schema_of_variant)
+    parsed = docs.select(key, F.arrays_zip(_data(F.col(body), "string").alias("text"), kinds.alias("kind")).alias("data"))
     elements = parsed.select(key, F.posexplode("data").alias("position", "element"))
-    trimmed = F.ltrim(F.col("element"))
-    as_array = F.from_json(F.col("element"), "array<string>")
-    as_object = F.from_json(F.col("element"), "map<string,string>")
-    items = elements.select(
-        key,
-        F.col("position").cast("int").alias("position"),
-        F.when(trimmed.startswith("["), as_array).alias("items"),
-        F.when(trimmed.startswith("{"), as_object).alias("members"),
-    )
-    from_arrays = items.filter(F.col("items").isNotNull()).select(
-        key, "position", F.posexplode("items").alias("i", "value")
-    ).select(key, "position", F.concat(F.lit("_"), (F.col("i") + 1).cast("string")).alias("field"), "value")
-    from_objects = items.filter(F.col("members").isNotNull()).select(
-        key, "position", F.explode("members").alias("field", "value")
-    )
-    return from_arrays.unionByName(from_objects)
+    return elements.select(key, "position", F.inline(_members(F.col("element.text"), F.col("element.kind"))))
 
 
 def envelope_quarantine(docs: DataFrame, key: str = "doc_id", body: str = "body") -> DataFrame:
     """Documents that are not valid JSON or have no ``data`` array."""
-    parsed = parse_envelopes(docs, body)
-    return parsed.filter(F.col("data").isNull()).drop("data")
+    return docs.filter(_data(F.col(body), "string").isNull())
