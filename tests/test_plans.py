@@ -17,6 +17,16 @@ def test_one_python_node_in_a_warping_job(spark, small_dir):
         assert "Python" not in plan and "Cartesian" not in plan and "NestedLoop" not in plan
 
 
+def test_taxi_jobs_find_copies_without_sorting(spark, small_dir):
+    jobs = [
+        taxi.taxi_hourly_profile, taxi.taxi_trips_ingest, taxi.taxi_zone_hourly_trips, taxi.field_prefix_distribution,
+        taxi.taxi_line_rejects, crime.borough_year_crime_counts, crime.borough_crime_panel,
+    ]
+    for job in jobs:
+        assert "SortAggregate" not in _plan(job(spark, small_dir)), job.__name__
+    assert _plan(taxi.taxi_line_rejects(spark, small_dir)).count("FileScan") == 1
+
+
 def test_scans_read_only_what_they_use(spark, small_dir):
     plan = crime.crime_monthly_count_by_offense(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<cmplnt_num:bigint,cmplnt_fr_dt:string,ky_cd:int>" in plan

@@ -33,8 +33,8 @@ def complaints(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "complaints")
 
 
-def valid_complaints(spark: SparkSession, data_dir: str, where=None) -> DataFrame:
-    """One row per complaint number with a readable start ``day`` since 2006.
+def valid_complaints(spark: SparkSession, data_dir: str, where=None, columns=("day",)) -> DataFrame:
+    """``columns`` of every complaint number with a readable start ``day`` since 2006.
 
     ``where`` (over ``day``, ``ky_cd``, ``boro_nm``) is applied before copies
     are removed: copies are identical, so the result is the same, the
@@ -45,7 +45,7 @@ def valid_complaints(spark: SparkSession, data_dir: str, where=None) -> DataFram
     typed = typed.filter(F.col("day").isNotNull() & (F.col("day") >= F.lit(VALID_SINCE).cast("date")))
     if where is not None:
         typed = typed.filter(where)
-    return typed.dropDuplicates(["cmplnt_num"])
+    return typed.select("cmplnt_num", *columns).distinct()
 
 
 def crime_daily_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +81,7 @@ def crime_monthly_count_by_offense(
     spark: SparkSession, data_dir: str, codes: Sequence[int] = OFFENSE_CODES
 ) -> DataFrame:
     """Monthly series per selected offence code, in one pass."""
-    v = valid_complaints(spark, data_dir, F.col("ky_cd").isin(list(codes)))
+    v = valid_complaints(spark, data_dir, F.col("ky_cd").isin(list(codes)), ("day", "ky_cd"))
     return v.groupBy("ky_cd", F.year("day").alias("year"), F.month("day").alias("month")).agg(
         F.count(F.lit(1)).alias("complaints")
     )
@@ -95,7 +95,7 @@ def borough_year_crime_counts(
     in_years = (F.col("day") >= F.make_date(F.lit(first), F.lit(1), F.lit(1))) & (
         F.col("day") < F.make_date(F.lit(last + 1), F.lit(1), F.lit(1))
     )
-    v = valid_complaints(spark, data_dir, in_years)
+    v = valid_complaints(spark, data_dir, in_years, ("day", "ky_cd", "boro_nm"))
     counts = [F.count(F.lit(1)).alias("total")] + [F.count_if(F.col("ky_cd") == code).alias(name) for name, code in offenses]
     return v.groupBy(F.col("boro_nm").alias("borough"), F.year("day").alias("year")).agg(*counts)
 

@@ -88,7 +88,7 @@ def clean_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted records with pickup time, distance, fare and tip; one row per record."""
     typed = src.with_trip_fields(_lines(spark, data_dir))
     typed = typed.select("file_name", "line_no", "reason", "pickup_at", "distance", "fare", "tip")
-    return src.clean_only(src.once_per_record(typed))
+    return src.clean_records(typed)
 
 
 def taxi_hourly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,12 +121,12 @@ def taxi_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     typed = src.with_trip_fields(_lines(spark, data_dir))
     keyed = typed.select("file_name", "line_no", F.coalesce("reason", F.lit("clean")).alias("reason"))
-    per_record = keyed.groupBy("file_name", "line_no").agg(
-        F.count(F.lit(1)).alias("copies"), F.any_value("reason").alias("reason")
-    )
-    firsts = per_record.groupBy("reason").agg(F.count(F.lit(1)).alias("lines"))
-    dupes = per_record.agg(F.sum(F.col("copies") - 1).alias("lines")).select(F.lit("duplicate").alias("reason"), "lines")
-    return firsts.unionByName(dupes).filter(F.col("lines") > 0).select("reason", F.col("lines").cast("bigint"))
+    per_record = keyed.groupBy("file_name", "line_no", "reason").agg(F.count(F.lit(1)).alias("copies"))
+    by_reason = per_record.groupBy("reason").agg(F.count(F.lit(1)).alias("firsts"), F.sum(F.col("copies") - 1).alias("extra"))
+    first = F.struct("reason", F.col("firsts").alias("lines"))
+    extra = F.struct(F.lit("duplicate").alias("reason"), F.col("extra").alias("lines"))
+    totals = by_reason.select(F.inline(F.array(first, extra))).groupBy("reason").agg(F.sum("lines").alias("lines"))
+    return totals.filter(F.col("lines") > 0)
 
 
 def _trip_row(fields: str = "fields") -> list[Column]:
@@ -149,13 +149,13 @@ def taxi_trips_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed trips, one row per clean record, across all three layouts."""
     typed = src.with_trip_fields(_lines(spark, data_dir))
     trips = typed.select("file_name", "line_no", "reason", *_trip_row())
-    return src.clean_only(src.once_per_record(trips))
+    return src.clean_records(trips)
 
 
 def taxi_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines that are not clean trips, with their reason (one row per record)."""
     typed = src.with_trip_fields(_lines(spark, data_dir)).select("file_name", "line_no", "line", "reason")
-    return src.once_per_record(typed).filter(F.col("reason").isNotNull())
+    return src.once_per_record(src.settled(typed).filter(F.col("reason").isNotNull()))
 
 
 def write_trips(spark: SparkSession, data_dir: str, out_dir: str) -> None:
@@ -181,7 +181,7 @@ def field_prefix_distribution(spark: SparkSession, data_dir: str, position: int
     df = src.split_line(_lines(spark, data_dir)).filter(~src.is_blank())
     value = F.when(F.size("fields") > position, prefix(field("fields", position), width))
     recs = df.select("file_name", "line_no", value.alias("prefix"))
-    return src.once_per_record(recs).groupBy("prefix").agg(F.count(F.lit(1)).alias("records"))
+    return recs.distinct().groupBy("prefix").agg(F.count(F.lit(1)).alias("records"))
 
 
 def taxi_daily_fare_median_approx(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:

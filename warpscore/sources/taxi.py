@@ -106,11 +106,15 @@ def once_per_record(df: DataFrame) -> DataFrame:
     return df.dropDuplicates(list(RECORD_KEY))
 
 
-def clean_only(df: DataFrame) -> DataFrame:
-    """Keep clean records and drop the reason column.
+def settled(df: DataFrame) -> DataFrame:
+    """The same rows with every column computed once, before any later filter.
 
-    Applied after copies are removed: the test reads the computed reason,
-    whereas a filter placed before the shuffle would be pushed into the scan
-    with every parsing expression inlined and evaluated twice.
+    A filter on a parsed column would otherwise move into the scan and repeat
+    all the parsing there; rows of a generator keep it behind.
     """
-    return df.filter(F.col("reason").isNull()).drop("reason")
+    return df.select(F.inline(F.array(F.struct(*df.columns))))
+
+
+def clean_records(df: DataFrame) -> DataFrame:
+    """One row per clean record; rejected rows and the reason go before copies are sought."""
+    return once_per_record(settled(df).filter(F.col("reason").isNull()).drop("reason"))
