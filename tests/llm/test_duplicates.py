@@ -54,6 +54,19 @@ def test_near_duplicate_texts_match_brute_force(spark):
     assert minhash_dedup.near_duplicates(rows.limit(0)).count() == 0
 
 
+def test_near_duplicates_made_of_common_passages_are_found(spark):
+    rng = random.Random(9)
+    fresh = lambda n: [f"{rng.getrandbits(40):x}" for _ in range(n)]
+    passages = [fresh(60) for _ in range(6)]
+    texts = [passages[i % 6] + fresh(240) for i in range(3000)]
+    for first in (0, 1, 2):
+        shared = [w for p in passages[first : first + 4] for w in p]
+        texts += [shared[first * 9 :] + fresh(12), shared[first * 9 :] + fresh(12)]
+    rows = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    extra = minhash_dedup.near_duplicates(rows).where("doc_id <> component_id").collect()
+    assert sorted((r.doc_id, r.component_id) for r in extra) == [(3001, 3000), (3003, 3002), (3005, 3004)]
+
+
 def test_near_vectors_match_brute_force(spark):
     rng = np.random.default_rng(7)
     centres = rng.standard_normal((300, 32))

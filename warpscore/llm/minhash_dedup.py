@@ -6,8 +6,10 @@
    agree in ``t`` of ``K`` coordinates share one of their ``K - t + 1`` rarest
    postings, so the others, which hold the crowded lists, are skipped.
 3. Each list links its classes to one lead (another for each coordinate), which
-   grows with the list and not with its square.  Links whose signatures
-   collide often enough join classes to families.
+   grows with the list and not with its square.  Lists of more than two split
+   again by the values of the coordinates that follow, each part with its own
+   lead, so a passage that many texts share does not part two near-duplicates.
+   Links whose signatures collide often enough join classes to families.
 4. Within a family every two shingle sets are compared exactly, in blocks, and
    only links that join something new are kept.
 """
@@ -19,7 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from warpscore.llm.graph import Union, components, enough_matches, pair_blocks
@@ -28,6 +30,8 @@ from warpscore.llm.storage import stored
 from warpscore.sources.tables import read_table
 
 COORDINATES = 32
+#: How many coordinates in a row split the crowded lists.
+RUNS = (3, 6)
 _SALTS = mixed(np.arange(101, 101 + COORDINATES, dtype=np.uint64))
 
 
@@ -101,18 +105,36 @@ def _exact_links(percent: int):
     return of
 
 
-def _families(classes: DataFrame, matches: int) -> DataFrame:
-    """Classes that may be near-duplicates of others, by family: ``(node, family)``."""
-    postings = classes.select("node", F.posexplode("signature").alias("coordinate", "value"))
+def _with_leads(postings: DataFrame, key: list[str]) -> DataFrame:
+    """Postings of lists that several classes share, with the list's length ``n`` and its ``lead``."""
     turn = F.xxhash64("coordinate")
-    lists = postings.groupBy("coordinate", "value").agg(
+    lists = postings.groupBy(*key).agg(
         F.count(F.lit(1)).alias("n"), F.min(F.col("node").bitwiseXOR(turn)).bitwiseXOR(turn).alias("lead")
     )
-    shared = postings.join(lists.where("n > 1"), ["coordinate", "value"]).select("node", "n", "coordinate", "lead")
+    return postings.join(lists.where("n > 1"), key).select("node", "n", "coordinate", "lead")
+
+
+def _crowded_leads(shared: DataFrame, classes: DataFrame) -> DataFrame:
+    """``(node, lead)`` within the parts of crowded lists that agree in a run of coordinates."""
+
+    def run(size: int) -> Column:
+        values = F.xxhash64(*[F.col("signature")[(F.col("coordinate") + k) % COORDINATES] for k in range(size)])
+        return F.struct("coordinate", F.lit(size).alias("size"), values.alias("value"))
+
+    crowded = shared.where("n > 2").select("node", "coordinate").join(classes, "node")
+    parts = crowded.select("node", F.inline(F.array(*[run(size) for size in RUNS])))
+    return _with_leads(parts, ["coordinate", "size", "value"]).select("node", "lead")
+
+
+def _families(classes: DataFrame, matches: int) -> DataFrame:
+    """Classes that may be near-duplicates of others, by family: ``(node, family)``."""
+    postings = classes.select("node", F.posexplode("signature").alias("coordinate", "value"))
+    shared = stored(_with_leads(postings, ["coordinate", "value"]), "shared-postings")
     ranked = shared.groupBy("node").agg(F.sort_array(F.collect_list(F.struct("n", "coordinate", "lead"))).alias("lists"))
     # Postings that nobody shares are the rarest, so they use up the prefix first.
     prefix = F.slice("lists", F.lit(1), F.greatest(F.lit(0), F.size("lists") - (matches - 1)))
-    pairs = ranked.select("node", F.explode(F.array_distinct(F.transform(prefix, lambda p: p["lead"]))).alias("lead")).where("node <> lead")
+    pairs = ranked.select("node", F.explode(F.array_distinct(F.transform(prefix, lambda p: p["lead"]))).alias("lead"))
+    pairs = pairs.union(_crowded_leads(shared, classes)).where("node <> lead").distinct()
     left = classes.select("node", F.col("signature").alias("own"))
     right = classes.select(F.col("node").alias("lead"), F.col("signature").alias("led"))
     collisions = F.aggregate(F.zip_with("own", "led", lambda a, b: (a == b).cast("int")), F.lit(0), lambda a, b: a + b)
