@@ -220,13 +220,27 @@ def test_score_catalogue_on_made_up_series(spark):
     points += [("c", t, float(v)) for t, v in enumerate([4, 3, 2, 1])]
     points += [("d", t, 2.0) for t in range(4)]
     long = spark.createDataFrame(points, "series string, t int, v double")
-    got = {(r["left"], r["right"]): r["score"] for r in score_catalogue(spark, long, "series", "t", "v").collect()}
+    got = {(r["left"], r["right"]): r["score"] for r in score_catalogue(long, "series", "t", "v").collect()}
     assert set(got) == {("a", "b"), ("a", "c"), ("a", "d"), ("b", "c"), ("b", "d"), ("c", "d")}
     assert got[("a", "b")] == pytest.approx(1.0)
     assert got[("a", "c")] == pytest.approx(0.0)
     assert got[("a", "d")] is None
 
 
+def test_large_catalogue_gives_every_pair_once(spark):
+    from pyspark.sql import functions as F
+
+    from warpscore.operators.similarity import score_catalogue
+
+    # Made-up series of three points each.
+    long = spark.range(6000).select(
+        (F.col("id") % 2000).alias("series"), F.col("id").alias("t"), F.pmod(F.xxhash64("id"), F.lit(100)).cast("double").alias("v")
+    )
+    scored = score_catalogue(long, "series", "t", "v").select("left", "right", "score")
+    found = scored.agg(F.count("*"), F.countDistinct("left", "right"), F.count("score"), F.bool_and(F.col("left") < F.col("right"))).first()
+    assert found[0] == found[1] == 2000 * 1999 // 2 and found[2] > 0.99 * found[0] and found[3]
+
+
 def test_confirmed_scores_equal_the_exact_screen(spark, mid_dir):
     exact = {(r["left"], r["right"]): r["score"] for r in screening.all_series_screening(spark, mid_dir).collect()}
     rows = screening.weather_series_screening_approx(spark, mid_dir).collect()

@@ -1,54 +1,39 @@
 """Pairing series for comparison, with equi-joins only.
 
 Every unordered pair of a catalogue is required output, so the pair table
-has S(S-1)/2 rows.  It is produced without a Cartesian plan: names are ranked
-(one small row per series), each left name expands to the ranks above it,
-and an equi-join on the rank fetches the right name.  Heavy per-series
-payloads (packed arrays) are joined onto the pair table by name afterwards.
+has S(S-1)/2 rows.  Names are dealt to blocks by hash; each name is copied
+once per partner block, and names meet in a join on the pair of blocks.  The
+work is spread alike at every catalogue size, and nothing is ranked or
+counted first.  Only names travel here; the series themselves come later.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+BLOCKS = 64
 
-def _ranked(names: DataFrame, name: str) -> DataFrame:
-    """Rank distinct names; the catalogue holds one small row per series."""
-    distinct = names.select(F.col(name).alias("_name")).distinct().filter(F.col("_name").isNotNull())
-    whole = Window.orderBy("_name").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return distinct.select(
-        "_name",
-        F.row_number().over(Window.orderBy("_name")).alias("_rank"),
-        F.count(F.lit(1)).over(whole).alias("_total"),
-    )
 
-
-def unordered_pairs(names: DataFrame, name: str = "name") -> DataFrame:
-    """Every pair ``(left, right)`` of distinct names with ``left < right``."""
-    ranked = _ranked(names, name)
-    lefts = ranked.filter(F.col("_rank") < F.col("_total")).select(
-        F.col("_name").alias("left"),
-        F.explode(F.sequence(F.col("_rank") + 1, F.col("_total"))).alias("_r"),
-    )
-    rights = ranked.select(F.col("_name").alias("right"), F.col("_rank").alias("_r"))
-    return lefts.join(rights, on="_r", how="inner").select("left", "right")
+def block_of(name: str | Column, blocks: int) -> Column:
+    """The block, 0 to ``blocks`` - 1, that a name is dealt to."""
+    return F.pmod(F.xxhash64(name), F.lit(blocks)).cast("int")
 
 
 def cross_pairs(left_names: DataFrame, right_names: DataFrame, left: str = "left", right: str = "right") -> DataFrame:
-    """Every pair of a name from one catalogue with a name from another.
+    """Every pair of a name from one catalogue with a name from another; null names are left out."""
+    every = F.explode(F.sequence(F.lit(0), F.lit(BLOCKS - 1)))
+    lefts = left_names.select(left).distinct().filter(F.col(left).isNotNull())
+    rights = right_names.select(right).distinct().filter(F.col(right).isNotNull())
+    lefts = lefts.select(left, block_of(left, BLOCKS).alias("_l"), every.alias("_r"))
+    rights = rights.select(right, every.alias("_l"), block_of(right, BLOCKS).alias("_r"))
+    return lefts.join(rights, on=["_l", "_r"], how="inner").select(left, right)
 
-    The right catalogue's size is read once (a single number) so that each
-    left name expands to exactly that many ranks.
-    """
-    ranked = _ranked(right_names, right)
-    total = ranked.count()
-    if total == 0:
-        return left_names.select(F.col(left)).filter(F.lit(False)).withColumn(right, F.lit(None).cast("string"))
-    lefts = left_names.select(F.col(left)).distinct().filter(F.col(left).isNotNull())
-    lefts = lefts.select(F.col(left), F.explode(F.sequence(F.lit(1), F.lit(total))).alias("_r"))
-    rights = ranked.select(F.col("_name").alias(right), F.col("_rank").alias("_r"))
-    return lefts.join(rights, on="_r", how="inner").select(left, right)
+
+def unordered_pairs(names: DataFrame, name: str = "name") -> DataFrame:
+    """Every pair ``(left, right)`` of distinct names with ``left < right``."""
+    lefts, rights = (names.select(F.col(name).alias(side)) for side in ("left", "right"))
+    return cross_pairs(lefts, rights).filter(F.col("left") < F.col("right"))
 
 
 def pairs_by_entity(left_names: DataFrame, right_names: DataFrame, entity: list[str]) -> DataFrame:

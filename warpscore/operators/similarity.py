@@ -1,10 +1,11 @@
 """Warping distance and normalised similarity over a table of series pairs.
 
 Inputs are *standardised* series (see ``series.standardised``): one row per
-series name with ``n``, ``z`` (array), ``sum_abs`` and ``min_abs``.  Pairs
-are joined to their two arrays, spread evenly over tasks, and handed to one
-Arrow-batched pandas UDF that runs the NumPy kernel per pair.  Everything
-else (baselines, score, clamping) is native column arithmetic.
+series name with ``n``, ``z`` (array), ``sum_abs`` and ``min_abs``.  Series
+are dealt to blocks; each series travels once to every block it has a partner
+in, and all pairs of two blocks are compared in one place by the NumPy
+kernel.  Everything else (baselines, score, clamping) is native column
+arithmetic.
 
 Score, for z-scored x (length n) and y (length m), D their warping distance
 and B(., L) the distance to L zeros:
@@ -18,50 +19,36 @@ It is a similarity in [0, 1], not a signed correlation.
 from __future__ import annotations
 
 import math
+from functools import partial
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
 
 from warpscore.operators import warping
-from warpscore.operators.pairs import unordered_pairs
+from warpscore.operators.pairs import block_of, unordered_pairs
 from warpscore.operators.series import standardised
 
-# Warping cells (n * m summed over a task's pairs) to aim for per task: about
-# a second of kernel time.  Jobs are still cut into several tasks per core so
-# that uneven pairs balance out, but never into tasks of less than about a
-# tenth of a second, where scheduling would cost more than the work.
-CELLS_PER_TASK = 500_000_000
-MIN_CELLS_PER_TASK = 50_000_000
-TASKS_PER_CORE = 4
-# Largest pair table that is ranked by work before placement.
-RANKED_PAIRS = 1_000_000
-
-
-def _distance_udf(method: str, radius: int):
-    if method == "exact":
-        def kernel(a, b):
-            return warping.dtw_exact(a, b)
-    elif method == "approx":
-        def kernel(a, b):
-            return warping.dtw_approx(a, b, radius)
-    else:
+# A block holds about this many series, so two blocks make some tens of pairs.
+SERIES_PER_BLOCK = 8
+# Few series are spread over many blocks, so that each long pair is a piece of work of its own.
+LEAST_BLOCKS = 64
+
+
+def _distances(method: str, radius: int):
+    """Warping distance of each pair (left, right) of two blocks, given the blocks' arrays by name."""
+    kernels = {"exact": warping.dtw_exact, "approx": partial(warping.dtw_approx, radius=radius)}
+    if method not in kernels:
         raise ValueError(f"unknown warping method {method!r}")
+    kernel = kernels[method]
 
-    @pandas_udf("double")
-    def distance(x: pd.Series, y: pd.Series) -> pd.Series:
-        out = []
-        for a, b in zip(x, y):
-            if a is None or b is None or len(a) == 0 or len(b) == 0:
-                out.append(None)
-            else:
-                out.append(kernel(a, b))
-        return pd.Series(out, dtype="float64")
+    def of(pairs: pd.DataFrame, arrays: pd.DataFrame) -> pd.DataFrame:
+        z = dict(zip(arrays["name"], arrays["z"]))
+        found = pairs[pairs["left"].isin(z) & pairs["right"].isin(z)]
+        distance = [kernel(z[a], z[b]) for a, b in zip(found["left"], found["right"])]
+        return found[["left", "right"]].assign(distance=pd.Series(distance, index=found.index, dtype="float64"))
 
-    # The kernel is expensive: keep the optimiser from evaluating it twice
-    # when a later filter reads its result.
-    return distance.asNondeterministic()
+    return of
 
 
 def materialise(series: DataFrame) -> DataFrame:
@@ -80,73 +67,31 @@ def zero_distance(sum_abs: Column, min_abs: Column, n: Column, length: Column) -
     return sum_abs + (length - n) * min_abs
 
 
-def attach_lengths(pairs: DataFrame, series: DataFrame, left: str = "left", right: str = "right") -> DataFrame:
-    """Add ``n_l`` and ``n_r``; a pair whose series has no points gets 0."""
-    lser = series.select(F.col("name").alias(left), F.col("n").alias("n_l"))
-    rser = series.select(F.col("name").alias(right), F.col("n").alias("n_r"))
-    joined = pairs.join(lser, on=left, how="left").join(rser, on=right, how="left")
-    return joined.withColumn("n_l", F.coalesce("n_l", F.lit(0))).withColumn("n_r", F.coalesce("n_r", F.lit(0)))
-
-
-def attach_arrays(pairs: DataFrame, series: DataFrame, left: str = "left", right: str = "right") -> DataFrame:
-    """Add each side's standardised array and baseline statistics."""
-    cols = ["z", "sum_abs", "min_abs"]
-    lser = series.select(F.col("name").alias(left), *[F.col(c).alias(c + "_l") for c in cols])
-    rser = series.select(F.col("name").alias(right), *[F.col(c).alias(c + "_r") for c in cols])
-    return pairs.join(lser, on=left, how="left").join(rser, on=right, how="left")
-
-
-def attach_series(pairs: DataFrame, series: DataFrame, left: str = "left", right: str = "right") -> DataFrame:
-    """Join each pair to the lengths, arrays and statistics of its two series."""
-    return attach_arrays(attach_lengths(pairs, series, left, right), series, left, right)
-
-
-def task_count(spark: SparkSession, rows: int, cells: int) -> int:
-    """Tasks for the warping stage: several per core, more when the work is large."""
-    if rows <= 0:
-        return 1
-    cores = spark.sparkContext.defaultParallelism
-    by_work = math.ceil(cells / CELLS_PER_TASK)
-    for_balance = min(TASKS_PER_CORE * cores, math.ceil(cells / MIN_CELLS_PER_TASK))
-    return max(1, min(rows, max(by_work, for_balance)))
-
-
-def balanced(spark: SparkSession, pairs: DataFrame, series: DataFrame, left: str, right: str) -> DataFrame:
-    """Pairs with their arrays, placed so that every task gets a fair share of the work.
-
-    Work per pair is n * m.  Up to ``RANKED_PAIRS`` pairs are ranked by work
-    on the light pair table (names and lengths, no arrays) and dealt to
-    tasks in that order, heaviest first, so the longest pairs start first
-    and no task collects several of them.  Larger pair tables are spread
-    round-robin over proportionally many tasks.
-    """
-    light = attach_lengths(pairs, series, left, right)
-    work = F.col("n_l").cast("double") * F.col("n_r")
-    size = light.agg(F.count(F.lit(1)).alias("rows"), F.sum(work).alias("cells")).first()
-    rows, cells = int(size["rows"]), int(size["cells"] or 0)
-    parts = task_count(spark, rows, cells)
-    if rows > RANKED_PAIRS:
-        return attach_arrays(light, series, left, right).repartition(parts)
-    order = Window.orderBy(work.desc(), F.col(left), F.col(right))
-    slotted = light.withColumn("_slot", ((F.row_number().over(order) - 1) % parts).cast("int"))
-    placed = attach_arrays(slotted, series, left, right).repartitionByRange(parts, "_slot")
-    return placed.drop("_slot")
-
-
 def warp_pairs(
-    spark: SparkSession,
-    pairs: DataFrame,
-    series: DataFrame,
-    method: str = "exact",
-    radius: int = 1,
-    left: str = "left",
-    right: str = "right",
+    pairs: DataFrame, series: DataFrame, method: str = "exact", radius: int = 1, left: str = "left", right: str = "right"
 ) -> DataFrame:
-    """Pairs with both series attached and a ``distance`` column."""
-    joined = balanced(spark, pairs, series, left, right)
-    dist = _distance_udf(method, radius)(F.col("z_l"), F.col("z_r"))
-    out = joined.withColumn("_d", dist)
-    return out.withColumn("distance", F.when(~F.isnan("_d"), F.col("_d"))).drop("_d")
+    """``(left, right, distance)`` for the pairs whose two series both have a standardised array."""
+    blocks = max(LEAST_BLOCKS, math.ceil(series.count() / SERIES_PER_BLOCK))
+    own = block_of(left, blocks), block_of(right, blocks)
+    dealt = pairs.select(
+        F.col(left).alias("left"), F.col(right).alias("right"), F.least(*own).alias("low"), F.greatest(*own).alias("high")
+    ).distinct()
+    wanted = dealt.select(F.explode(F.array("left", "right")).alias("name"), F.col("low").alias("one"), F.col("high").alias("other")).distinct()
+    arrays = wanted.join(series.filter(F.size("z") > 0).select("name", "z"), on="name")
+    # A fixed count keeps small tables of heavy pairs from being merged into few tasks.
+    tasks = blocks * (blocks + 1) // 32
+    pairs_by_blocks = dealt.repartition(tasks, "low", "high").groupBy("low", "high")
+    arrays_by_blocks = arrays.repartition(tasks, "one", "other").groupBy("one", "other")
+    kind = dealt.schema["left"].dataType.simpleString()
+    return pairs_by_blocks.cogroup(arrays_by_blocks).applyInPandas(_distances(method, radius), f"left {kind}, right {kind}, distance double")
+
+
+def attach_statistics(pairs: DataFrame, series: DataFrame, left: str = "left", right: str = "right") -> DataFrame:
+    """Add each side's length and baseline statistics; a series without points has length 0."""
+    for side, end in ((left, "_l"), (right, "_r")):
+        own = series.select(F.col("name").alias(side), *[F.col(c).alias(c + end) for c in ("n", "sum_abs", "min_abs")])
+        pairs = pairs.join(own, on=side, how="left").withColumn("n" + end, F.coalesce("n" + end, F.lit(0)))
+    return pairs
 
 
 def score_column(baseline: str = "max") -> Column:
@@ -166,7 +111,6 @@ def score_column(baseline: str = "max") -> Column:
 
 
 def score_pairs(
-    spark: SparkSession,
     pairs: DataFrame,
     series: DataFrame,
     baseline: str = "max",
@@ -176,7 +120,10 @@ def score_pairs(
     right: str = "right",
 ) -> DataFrame:
     """One row per pair: names, ``n_left``, ``n_right``, ``distance``, ``score``."""
-    warped = warp_pairs(spark, pairs, series, method, radius, left, right)
+    distances = warp_pairs(pairs, series, method, radius, left, right).select(
+        F.col("left").alias(left), F.col("right").alias(right), F.when(~F.isnan("distance"), F.col("distance")).alias("distance")
+    )
+    warped = attach_statistics(pairs, series, left, right).join(distances, on=[left, right], how="left")
     extra = [c for c in pairs.columns if c not in (left, right)]
     return warped.select(
         *extra,
@@ -190,7 +137,6 @@ def score_pairs(
 
 
 def score_catalogue(
-    spark: SparkSession,
     long: DataFrame,
     name: str = "name",
     order: str = "bucket",
@@ -208,7 +154,7 @@ def score_catalogue(
     """
     renamed = long.select(F.col(name).alias("name"), F.col(order).alias("_order"), F.col(value).alias("_value"))
     series = materialise(standardised(renamed, "name", "_order", "_value"))
-    return score_pairs(spark, unordered_pairs(series, "name"), series, baseline=baseline, method=method, radius=radius)
+    return score_pairs(unordered_pairs(series, "name"), series, baseline=baseline, method=method, radius=radius)
 
 
 # --- Equivalent SQL (DuckDB) builders ---

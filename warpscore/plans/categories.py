@@ -48,7 +48,7 @@ def dtw_zero_baseline(spark: SparkSession, data_dir: str, length: int | None = N
 
 def _category_scores(spark: SparkSession, data_dir: str, baseline: str = "max", method: str = "exact", radius: int = 1) -> DataFrame:
     counts = daily_category_counts(spark, data_dir)
-    return score_catalogue(spark, counts, "category", "day", "requests", baseline=baseline, method=method, radius=radius)
+    return score_catalogue(counts, "category", "day", "requests", baseline=baseline, method=method, radius=radius)
 
 
 def dtw_distance(spark: SparkSession, data_dir: str) -> DataFrame:

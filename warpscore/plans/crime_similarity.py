@@ -45,7 +45,7 @@ def crime_vs_indicators_similarity(spark: SparkSession, data_dir: str) -> DataFr
     )
     s = materialise(ser.standardised(crime_long.unionByName(ind_long.select("name", "year", "value")), "name", "year", "value"))
     names = ind_long.select(F.lit(TARGET).alias("left"), F.col("name").alias("right")).distinct()
-    scored = score_pairs(spark, names, s, baseline="max")
+    scored = score_pairs(names, s, baseline="max")
     return scored.select(
         F.col("right").alias("indicator"), F.col("n_left").alias("n_crime"), F.col("n_right").alias("n_indicator"),
         "distance", "score",
@@ -84,7 +84,7 @@ def crime_weather_similarity(spark: SparkSession, data_dir: str, measures=WEATHE
     right = months.withColumn("measure", F.explode(F.array(*[F.lit(m) for m in measures])))
     right = right.withColumn("right", _month_name(F.col("measure")))
     pairs = pairs_by_entity(left.select("year", "month", "left"), right.select("year", "month", "measure", "right"), ["year", "month"])
-    scored = score_pairs(spark, pairs, s, baseline="max")
+    scored = score_pairs(pairs, s, baseline="max")
     return scored.select("year", "month", "measure", "n_left", "n_right", "distance", "score")
 
 
@@ -110,7 +110,7 @@ def poverty_crime_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
         "borough", F.col("kind").alias("offense"), F.col("name").alias("right")
     )
     pairs = pairs_by_entity(left, right, ["borough"])
-    scored = score_pairs(spark, pairs, s, baseline="max")
+    scored = score_pairs(pairs, s, baseline="max")
     return scored.select("borough", "rate", "offense", "n_left", "n_right", "distance", "score")
 
 

@@ -80,7 +80,7 @@ def dtw_measure_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     s = standardised_hourly(spark, data_dir, chosen)
     taxi = hourly_names(spark, "taxi").withColumnRenamed("name", "left")
     bike = hourly_names(spark, "bike").withColumnRenamed("name", "right")
-    scored = score_pairs(spark, cross_pairs(taxi, bike), s, baseline="sum")
+    scored = score_pairs(cross_pairs(taxi, bike), s, baseline="sum")
     return scored.select(
         F.substring_index("left", ".", -1).alias("left_measure"),
         F.substring_index("right", ".", -1).alias("right_measure"),
@@ -90,7 +90,7 @@ def dtw_measure_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def all_series_screening(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every unordered pair among the eleven hourly series."""
-    return score_pairs(spark, unordered_pairs(hourly_names(spark)), standardised_hourly(spark, data_dir), baseline="sum")
+    return score_pairs(unordered_pairs(hourly_names(spark)), standardised_hourly(spark, data_dir), baseline="sum")
 
 
 def dtw_screen_datasets(spark: SparkSession, data_dir: str, threshold: float = SIMILAR_ABOVE) -> DataFrame:
@@ -100,7 +100,7 @@ def dtw_screen_datasets(spark: SparkSession, data_dir: str, threshold: float = S
     pairs = pairs.withColumn("left_dataset", F.substring_index("left", ".", 1)).withColumn(
         "right_dataset", F.substring_index("right", ".", 1)
     ).filter(F.col("left_dataset") != F.col("right_dataset"))
-    scored = score_pairs(spark, pairs, s, baseline="sum")
+    scored = score_pairs(pairs, s, baseline="sum")
     return scored.groupBy("left_dataset", "right_dataset").agg(
         F.count("score").cast("int").alias("pairs_scored"),
         F.max("score").alias("max_score"),
@@ -125,10 +125,10 @@ def weather_series_screening_approx(
     long = hourly_city_series(spark, data_dir).unionByName(temps)
     s = materialise(ser.standardised(long, "name", "hour", "value"))
     pairs = unordered_pairs(s, "name")
-    approx = score_pairs(spark, pairs, s, baseline="sum", method="approx", radius=radius)
+    approx = score_pairs(pairs, s, baseline="sum", method="approx", radius=radius)
     approx = approx.select("left", "right", F.col("score").alias("approx_score")).checkpoint()
     candidates = approx.filter(F.col("approx_score") > F.lit(threshold - margin)).select("left", "right")
-    exact = score_pairs(spark, candidates, s, baseline="sum").select("left", "right", F.col("score").alias("exact_score"))
+    exact = score_pairs(candidates, s, baseline="sum").select("left", "right", F.col("score").alias("exact_score"))
     return approx.join(exact, on=["left", "right"], how="left")
 
 
