@@ -12,11 +12,13 @@ from tests.sql_check import assert_same_rows
 from warpscore.plans import (
     bike,
     categories,
+    city_catalogue,
     collisions,
     crime,
     crime_similarity,
     documents,
     indicators,
+    offense_weather,
     poverty,
     requests,
     screening,
@@ -74,6 +76,9 @@ CASES = [
     (crime_similarity.crime_weather_similarity, crime_similarity.WEATHER_SIMILARITY_SQL),
     (crime_similarity.poverty_crime_similarity, crime_similarity.POVERTY_SIMILARITY_SQL),
     (crime_similarity.crime_weather_overlay, crime_similarity.OVERLAY_SQL),
+    (offense_weather.offense_weather_monthly_similarity, offense_weather.MONTHLY_SIMILARITY_SQL),
+    (offense_weather.crime_by_temperature_band, offense_weather.TEMPERATURE_BAND_SQL),
+    (city_catalogue.city_hourly_series, city_catalogue.CITY_HOURLY_SERIES_SQL),
     (bike.bike_hourly_duration_volume, bike.HOURLY_DURATION_VOLUME_SQL),
     (bike.bike_trips_ingest, bike.TRIPS_INGEST_SQL),
     (bike.bike_rejected_lines, bike.REJECTED_LINES_SQL),

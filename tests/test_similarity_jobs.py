@@ -254,3 +254,37 @@ def test_confirmed_scores_equal_the_exact_screen(spark, mid_dir):
             assert r["approx_score"] <= r["exact_score"] + 1e-9
             checked += 1
     assert checked > 0
+
+
+def test_catalogue_screen_keeps_every_pair(spark, small_dir):
+    from warpscore.plans.city_catalogue import city_catalogue_screening
+
+    rows = city_catalogue_screening(spark, small_dir).collect()
+    keys = {(r["left_dataset"], r["left_measure"], r["right_dataset"], r["right_measure"]) for r in rows}
+    assert len(rows) == len(keys) == 1918 and all(r["left_dataset"] < r["right_dataset"] for r in rows)
+    best = {}
+    for r in rows:
+        pair = r["left_dataset"], r["right_dataset"]
+        best[pair] = max(best.get(pair, 0.0), r["score"] or 0.0)
+    assert all(r["similar"] == (best[r["left_dataset"], r["right_dataset"]] > 0.55) for r in rows)
+
+
+def test_offences_and_weather_on_made_up_days(spark, scratch_dir):
+    from warpscore.plans.offense_weather import crime_by_temperature_band, offense_weather_daily_similarity
+
+    # Made-up complaints: one murder a day more each day, and one burglary on the last.
+    complaints = [(10 * d + i, f"1/{d}/2012", 101, "BRONX") for d in range(1, 5) for i in range(d)] + [(99, "1/4/2012", 107, None)]
+    spark.createDataFrame(complaints, "cmplnt_num long, cmplnt_fr_dt string, ky_cd int, boro_nm string").write.parquet(f"{scratch_dir}/complaints.parquet")
+    # Made-up readings: warmer each day; the second reading of the first day is missing.
+    obs = [("s", f"2012010{d}", "0000", t, 999.0, 0.0, 999.9) for d, t in ((1, 30.0), (1, 999.9), (2, 32.0), (3, 40.0), (4, 41.0), (5, 95.0))]
+    schema = "station_id string, obs_date string, obs_time string, temperature double, wind_speed double, precipitation double, snow_depth double"
+    spark.createDataFrame(obs, schema).write.parquet(f"{scratch_dir}/weather_obs.parquet")
+    bands = {(r["offense"], r["band"]): (r["days"], r["complaints"], r["mean_complaints"]) for r in crime_by_temperature_band(spark, scratch_dir).collect()}
+    assert len(bands) == 24
+    assert [bands["total", b] for b in ("freezing", "cold", "mild", "hot")] == [(1, 1, 1.0), (2, 5, 2.5), (1, 5, 5.0), (0, 0, None)]
+    assert bands["burglary", "cold"] == (2, 0, 0.0)
+    scores = {(r["offense"], r["measure"]): (r["n_left"], r["n_right"], r["score"]) for r in offense_weather_daily_similarity(spark, scratch_dir).collect()}
+    assert len(scores) == 24
+    assert scores["murder", "temperature"][:2] == (4, 5) and scores["murder", "temperature"][2] > 0
+    assert scores["murder", "wind_speed"] == (4, 0, None) and scores["murder", "precipitation"] == (4, 5, None)
+    assert scores["assault", "temperature"] == (0, 5, None)

@@ -41,15 +41,18 @@ def obs_day() -> Column:
     return parse_wallclock("obs_date", [COMPACT_DATE]).cast("date")
 
 
-def weather_hourly_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean of valid temperatures per station and hour, and their number."""
+def hourly_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid temperatures ``t`` with a readable ``hour``, by station; repeated readings stay."""
     obs = observations(spark, data_dir).select("station_id", "obs_date", "obs_time", "temperature")
     hour = parse_wallclock(F.concat(F.col("obs_date"), F.substring("obs_time", 1, 2)), [COMPACT_DATE_HOUR])
-    temp = valid("temperature")
-    typed = obs.select("station_id", hour.alias("hour"), temp.alias("t")).filter(
-        F.col("hour").isNotNull() & F.col("t").isNotNull()
-    )
-    return typed.groupBy("station_id", "hour").agg(F.avg("t").alias("mean_temperature"), F.count(F.lit(1)).alias("readings"))
+    typed = obs.select("station_id", hour.alias("hour"), valid("temperature").alias("t"))
+    return typed.filter(F.col("hour").isNotNull() & F.col("t").isNotNull())
+
+
+def weather_hourly_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean of valid temperatures per station and hour, and their number."""
+    readings = hourly_readings(spark, data_dir)
+    return readings.groupBy("station_id", "hour").agg(F.avg("t").alias("mean_temperature"), F.count(F.lit(1)).alias("readings"))
 
 
 def weather_daily_mean_temperature(
