@@ -58,9 +58,9 @@ def poverty_year_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_year_rows(spark: SparkSession, data_dir: str, out_dir: str) -> None:
-    """Write the unified person table partitioned by survey year."""
+    """Write the unified person table partitioned by survey year; many tasks may write one year."""
     rows = poverty_year_rows(spark, data_dir)
-    rows.repartition("year").write.mode("overwrite").partitionBy("year").parquet(out_dir)
+    rows.hint("rebalance", "year").write.mode("overwrite").partitionBy("year").parquet(out_dir)
 
 
 def poverty_counts_by_borough(spark: SparkSession, data_dir: str, years: Sequence[int] = PANEL_YEARS) -> DataFrame:

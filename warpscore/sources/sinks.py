@@ -30,7 +30,7 @@ def write_single_csv(df: DataFrame, path: str, order: Sequence[str], header: boo
 
 def write_partitioned(df: DataFrame, path: str, by: Sequence[str], fmt: str = "csv", header: bool = False) -> None:
     """One output folder per value of ``by`` (``<col>=<value>``), written in one job."""
-    writer = df.repartition(*by).write.mode("overwrite").partitionBy(*by)
+    writer = df.hint("rebalance", *by).write.mode("overwrite").partitionBy(*by)
     if fmt == "csv":
         writer.option("header", header).csv(path)
     else:
