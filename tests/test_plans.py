@@ -11,7 +11,7 @@ def _plan(df) -> str:
 
 def test_one_python_node_in_a_warping_job(spark, small_dir):
     plan = _plan(categories.dtw_score(spark, small_dir))
-    assert plan.count("ArrowEvalPython") == 1
+    assert plan.count("FlatMapCoGroupsInPandas") == 1 and "ArrowEvalPython" not in plan
     for job in (taxi.taxi_hourly_profile, crime.crime_monthly_count_by_offense, weather.weather_monthly_means):
         plan = _plan(job(spark, small_dir))
         assert "Python" not in plan and "Cartesian" not in plan and "NestedLoop" not in plan
