@@ -127,7 +127,6 @@ FROM scored"""
 
 
 MONTHLY_SIMILARITY_SQL = _similarity_sql(str(list(YEARS)), "year(day)", "month(day)", f"year(day) IN {YEARS}", "CAST(g AS INTEGER) AS year,")
-DAILY_SIMILARITY_SQL = _similarity_sql("['all']", "'all'", "day", "day BETWEEN DATE '2011-01-01' AND DATE '2017-12-31'", "")
 
 TEMPERATURE_BAND_SQL = f"""WITH v AS ({VALID_COMPLAINTS_SQL}),
 {_OFFENSES},
