@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from warpscore.llm import graph, kd_shards, minhash_dedup, vector_dedup
@@ -54,6 +55,13 @@ def test_near_duplicate_texts_match_brute_force(spark):
     assert minhash_dedup.near_duplicates(rows.limit(0)).count() == 0
 
 
+def test_long_near_duplicates_in_different_blocks_are_linked_in_both_row_orders():
+    long = np.arange(200_000, dtype=np.uint64)
+    members = pd.DataFrame({"node": [1, 2], "shingles": [long.tobytes(), long[5000:].tobytes()], "block": [0, 1], "left": 0, "right": 1})
+    for rows in (members, members[::-1]):
+        assert minhash_dedup._exact_links(80)(rows).to_numpy().tolist() == [[1, 2]]
+
+
 def test_near_duplicates_made_of_common_passages_are_found(spark):
     rng = random.Random(9)
     fresh = lambda n: [f"{rng.getrandbits(40):x}" for _ in range(n)]

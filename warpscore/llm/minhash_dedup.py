@@ -89,7 +89,7 @@ def _exact_links(percent: int):
         starts = np.concatenate([[0], np.cumsum(sizes)[:-1]])
         distinct, ids = np.unique(np.concatenate(sets), return_inverse=True)
         groups, links = Union(len(sets)), []
-        for i in range(len(sets) - 1):
+        for i in range(len(sets) if crossing else len(sets) - 1):
             if crossing and sides[i] != block["left"].iloc[0]:
                 continue
             present = np.zeros(len(distinct), np.int64)
