@@ -108,6 +108,13 @@ def test_languages_of_spans(spark):
     assert {r.lang_pred for r in language_id.identify_languages(frame, None).collect()} == {"und"}
 
 
+def test_unlabelled_documents_with_letters_are_kept(spark):
+    texts = ["the quiet house", "дом", "家", None, "", "12 34 _ ..."]
+    rows = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    kept = language_id.keep_identified(rows)
+    assert sorted(r.doc_id for r in kept.collect()) == [0, 1, 2] and kept.columns == rows.columns
+
+
 @pytest.mark.parametrize("job", [url_filter.page_url_verdicts])
 def test_repeated_and_missing_keys_keep_their_rows(spark, small_dir, job):
     assert job(spark, small_dir).count() == spark.read.parquet(f"{small_dir}/pages.parquet").count()

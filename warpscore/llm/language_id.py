@@ -22,6 +22,8 @@ from warpscore.sources.tables import read_table
 
 BUCKETS = 1 << 16
 _LETTERS = re.compile(r"[^\W\d_]+")
+#: One character of ``_LETTERS`` in Spark's regular expressions.
+_LETTER = r"[\p{L}\p{Nl}\p{No}]"
 _CHARS_AT_ONCE = 8_000_000
 _WORDS_KEPT = 200_000
 
@@ -215,8 +217,13 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_identified(documents: DataFrame) -> DataFrame:
-    """The documents whose text is in some language, with all their columns; texts without letters go."""
+    """The documents whose text is in some language, with all their columns; texts without letters go.
+
+    Where no row has a ``lang`` to learn from, every text with a letter stays.
+    """
     model = train_language_model(documents.select("text", "lang"))
+    if model is None:
+        return documents.where(F.col("text").rlike(_LETTER))
     keyed = documents.select(F.xxhash64("doc_id", "text").alias("text_key"), "text")
     rejected = identify_languages(keyed, model, "text_key long").where("lang_pred = 'und'").select(F.col("text_key").alias("rejected_key")).distinct()
     return documents.join(rejected, F.xxhash64("doc_id", "text") == F.col("rejected_key"), "left_anti")
