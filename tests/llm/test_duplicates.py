@@ -62,6 +62,19 @@ def test_long_near_duplicates_in_different_blocks_are_linked_in_both_row_orders(
         assert minhash_dedup._exact_links(80)(rows).to_numpy().tolist() == [[1, 2]]
 
 
+def test_colliding_signatures_meet_in_crowded_lists(spark, monkeypatch):
+    monkeypatch.setattr(minhash_dedup, "BLOCK", 40, raising=False)
+    rng = np.random.default_rng(10)
+    signatures = rng.integers(0, 6, (900, 32))
+    signatures[1:300, ::2] = signatures[0, ::2]
+    signatures[301:400:2, ::2] = signatures[300:400:2, ::2]
+    near = [((signatures == own).sum(axis=1) >= 16) for own in signatures]
+    expected = roots(len(near), zip(*(x.tolist() for x in np.nonzero(np.triu(near, 1)))))
+    classes = spark.createDataFrame(list(enumerate(signatures.tolist())), "node long, signature array<int>")
+    found = {r.node: r.family for r in minhash_dedup._families(classes, 16).collect()}
+    assert [found.get(i, i) for i in range(len(near))] == expected
+
+
 def test_near_duplicates_made_of_common_passages_are_found(spark):
     rng = random.Random(9)
     fresh = lambda n: [f"{rng.getrandbits(40):x}" for _ in range(n)]

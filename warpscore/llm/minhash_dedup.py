@@ -5,11 +5,10 @@
 2. Classes are posted under each pair of coordinate and value.  Two texts that
    agree in ``t`` of ``K`` coordinates share one of their ``K - t + 1`` rarest
    postings, so the others, which hold the crowded lists, are skipped.
-3. Each list links its classes to one lead (another for each coordinate), which
-   grows with the list and not with its square.  Lists of more than two split
-   again by the values of the coordinates that follow, each part with its own
-   lead, so a passage that many texts share does not part two near-duplicates.
-   Links whose signatures collide often enough join classes to families.
+3. Each list links its classes to one lead (another for each coordinate), and
+   links whose signatures collide often enough join classes to families.  Where
+   several families meet in one list, their classes are then compared pair by
+   pair, in blocks, so no two signatures that collide often enough are parted.
 4. Within a family every two shingle sets are compared exactly, in blocks, and
    only links that join something new are kept.
 """
@@ -21,7 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from warpscore.llm.graph import Union, components, enough_matches, pair_blocks
@@ -30,8 +29,9 @@ from warpscore.llm.storage import stored
 from warpscore.sources.tables import read_table
 
 COORDINATES = 32
-#: How many coordinates in a row split the crowded lists.
-RUNS = (3, 6)
+#: How many classes of a crowded list meet as one block.
+BLOCK = 1024
+_ROWS_AT_ONCE = 256
 _SALTS = mixed(np.arange(101, 101 + COORDINATES, dtype=np.uint64))
 
 
@@ -105,41 +105,80 @@ def _exact_links(percent: int):
     return of
 
 
-def _with_leads(postings: DataFrame, key: list[str]) -> DataFrame:
-    """Postings of lists that several classes share, with the list's length ``n`` and its ``lead``."""
+def _collision_links(matches: int):
+    """Links between families within a part of a crowded list that join something new."""
+
+    def of(part: pd.DataFrame) -> pd.DataFrame:
+        part = part.sort_values("family", ignore_index=True)
+        nodes, families, sides = part["node"].to_numpy(), part["family"].to_numpy(), part["block"].to_numpy()
+        signatures = np.stack(part["signature"].to_numpy()).T.copy()
+        groups, links = Union(len(part)), []
+        for i in np.flatnonzero(families[1:] == families[:-1]):
+            groups.join(int(i), int(i) + 1)
+        left, right = (np.flatnonzero(sides == part[side].iloc[0]) for side in ("left", "right"))
+        for begin in range(0, len(left), _ROWS_AT_ONCE):
+            rows = left[begin : begin + _ROWS_AT_ONCE]
+            equal = np.zeros((len(rows), len(right)), np.uint8)
+            for values in signatures:
+                equal += values[rows, None] == values[right]
+            near = (equal >= matches) & (families[rows, None] != families[right])
+            links += [(nodes[rows[i]], nodes[right[j]]) for i, j in zip(*np.nonzero(near)) if groups.join(int(rows[i]), int(right[j]))]
+        return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+
+    return of
+
+
+def _prefixes(classes: DataFrame, matches: int) -> DataFrame:
+    """The shared postings of each class that any near-duplicate shares one of: ``(node, n, coordinate, lead)``.
+
+    ``n`` is the length of the posting's list; ``coordinate`` and ``lead`` identify it.
+    """
+    postings = classes.select("node", F.posexplode("signature").alias("coordinate", "value"))
     turn = F.xxhash64("coordinate")
-    lists = postings.groupBy(*key).agg(
+    lists = postings.groupBy("coordinate", "value").agg(
         F.count(F.lit(1)).alias("n"), F.min(F.col("node").bitwiseXOR(turn)).bitwiseXOR(turn).alias("lead")
     )
-    return postings.join(lists.where("n > 1"), key).select("node", "n", "coordinate", "lead")
-
+    shared = postings.join(lists.where("n > 1"), ["coordinate", "value"])
+    ranked = shared.groupBy("node").agg(F.sort_array(F.collect_list(F.struct("n", "coordinate", "lead"))).alias("lists"))
+    # Postings that nobody shares are the rarest, so they use up the prefix first.
+    prefix = F.slice("lists", F.lit(1), F.greatest(F.lit(0), F.size("lists") - (matches - 1)))
+    return ranked.select("node", F.inline(prefix))
 
-def _crowded_leads(shared: DataFrame, classes: DataFrame) -> DataFrame:
-    """``(node, lead)`` within the parts of crowded lists that agree in a run of coordinates."""
 
-    def run(size: int) -> Column:
-        values = F.xxhash64(*[F.col("signature")[(F.col("coordinate") + k) % COORDINATES] for k in range(size)])
-        return F.struct("coordinate", F.lit(size).alias("size"), values.alias("value"))
+def _crowded_parts(prefixes: DataFrame, families: DataFrame, classes: DataFrame) -> DataFrame:
+    """Lists in which several families meet, dealt to pairs of blocks.
 
-    crowded = shared.where("n > 2").select("node", "coordinate").join(classes, "node")
-    parts = crowded.select("node", F.inline(F.array(*[run(size) for size in RUNS])))
-    return _with_leads(parts, ["coordinate", "size", "value"]).select("node", "lead")
+    The members of a list's largest family are linked already, so their blocks
+    meet those of the other members only.
+    """
+    key = ["coordinate", "lead"]
+    crowded = prefixes.where("n > 2").join(families, "node", "left").select("node", *key, F.coalesce("family", "node").alias("family"))
+    crowded = stored(crowded, "crowded-lists")
+    sizes = crowded.groupBy(*key, "family").agg(F.count(F.lit(1)).alias("n"))
+    lists = sizes.groupBy(*key).agg(F.sum("n").alias("n"), F.max(F.struct("n", "family")).alias("largest")).where("n > largest.n")
+    blocks = [F.ceil(n / F.lit(BLOCK)).cast("int") for n in (F.col("largest.n"), F.col("n") - F.col("largest.n"))]
+    lists = lists.select(*key, F.col("largest.family").alias("largest"), blocks[0].alias("own"), blocks[1].alias("others"))
+    dealt = crowded.join(lists, key).withColumn("main", F.col("family") == F.col("largest"))
+    block = F.when(F.col("main"), F.pmod(F.xxhash64("node"), "own")).otherwise(F.col("own") + F.pmod(F.xxhash64("node"), "others"))
+    dealt = dealt.withColumn("block", block.cast("int")).join(classes, "node")
+    partners = F.sequence(F.when(F.col("main"), F.col("own")).otherwise(F.lit(0)), F.col("own") + F.col("others") - 1)
+    met = dealt.select(*key, "node", "family", "signature", "block", F.explode(partners).alias("other"))
+    return met.withColumns({"left": F.least("block", "other"), "right": F.greatest("block", "other")}).drop("other")
 
 
 def _families(classes: DataFrame, matches: int) -> DataFrame:
     """Classes that may be near-duplicates of others, by family: ``(node, family)``."""
-    postings = classes.select("node", F.posexplode("signature").alias("coordinate", "value"))
-    shared = stored(_with_leads(postings, ["coordinate", "value"]), "shared-postings")
-    ranked = shared.groupBy("node").agg(F.sort_array(F.collect_list(F.struct("n", "coordinate", "lead"))).alias("lists"))
-    # Postings that nobody shares are the rarest, so they use up the prefix first.
-    prefix = F.slice("lists", F.lit(1), F.greatest(F.lit(0), F.size("lists") - (matches - 1)))
-    pairs = ranked.select("node", F.explode(F.array_distinct(F.transform(prefix, lambda p: p["lead"]))).alias("lead"))
-    pairs = pairs.union(_crowded_leads(shared, classes)).where("node <> lead").distinct()
+    prefixes = stored(_prefixes(classes, matches), "prefixes")
+    pairs = prefixes.select("node", "lead").where("node <> lead").distinct()
     left = classes.select("node", F.col("signature").alias("own"))
     right = classes.select(F.col("node").alias("lead"), F.col("signature").alias("led"))
     collisions = F.aggregate(F.zip_with("own", "led", lambda a, b: (a == b).cast("int")), F.lit(0), lambda a, b: a + b)
     links = pairs.join(left, "node").join(right, "lead").where(collisions >= matches)
-    return components(links.select(F.col("node").alias("a"), F.col("lead").alias("b"))).withColumnRenamed("component", "family")
+    links = stored(links.select(F.col("node").alias("a"), F.col("lead").alias("b")), "lead-links")
+    families = components(links).withColumnRenamed("component", "family")
+    parts = _crowded_parts(prefixes, families, classes)
+    others = parts.groupBy("coordinate", "lead", "left", "right").applyInPandas(_collision_links(matches), "a long, b long")
+    return components(links.union(others)).withColumnRenamed("component", "family")
 
 
 def near_duplicates(documents: DataFrame, text: str = "text", width: int = 5, percent: int = 80) -> DataFrame:
