@@ -108,6 +108,26 @@ def test_near_vectors_match_brute_force(spark):
     assert vector_dedup.near_vectors(rows.limit(0)).count() == 0
 
 
+def test_no_task_holds_a_whole_crowd_of_near_copies(spark, monkeypatch):
+    links_of = vector_dedup._cell_links
+
+    def bounded(least):
+        compare = links_of(least)
+
+        def of(cell):
+            assert len(cell) < 1400
+            return compare(cell)
+
+        return of
+
+    monkeypatch.setattr(vector_dedup, "_cell_links", bounded)
+    rng = np.random.default_rng(11)
+    crowd = rng.standard_normal(16) + 0.001 * rng.standard_normal((2000, 16))
+    rows = spark.createDataFrame(list(enumerate(crowd.tolist())), "vec_id long, embedding array<double>")
+    found = vector_dedup.near_vectors(rows, cell_rows=250).groupBy("component_id", "n_links").count().collect()
+    assert [tuple(r) for r in found] == [(0, 1999, 2000)]
+
+
 def test_shards_balance_bytes_and_number_slots(spark):
     rng = random.Random(8)
     texts = ["same text " * 5] * 800 + [None, ""] + ["x" * rng.randrange(1, 400) for _ in range(3000)]

@@ -79,16 +79,20 @@ def _spanning_links(near: np.ndarray, groups: Union, rows: np.ndarray, columns:
 
 
 def _cell_links(least: float):
+    """Links between two blocks of a cell, or within one, that join something new."""
+
     def of(cell: pd.DataFrame) -> pd.DataFrame:
         vectors = np.stack([np.frombuffer(v, np.float64) for v in cell["unit"]])
         nodes, groups, links = cell["node"].to_numpy(), Union(len(cell)), []
+        side, left, right = cell["block"].to_numpy(), cell["left"].iloc[0], cell["right"].iloc[0]
         for leaf in _leaves(vectors, int(cell["tree"].iloc[0]), int(cell["cell"].iloc[0])):
-            for begin in range(0, len(leaf), LEAF):
-                rows = leaf[begin : begin + LEAF]
-                for other in range(begin, len(leaf), LEAF):
-                    columns = leaf[other : other + LEAF]
+            first, second = leaf[side[leaf] == left], leaf[side[leaf] == right]
+            for begin in range(0, len(first), LEAF):
+                rows = first[begin : begin + LEAF]
+                for other in range(begin if left == right else 0, len(second), LEAF):
+                    columns = second[other : other + LEAF]
                     near = vectors[rows] @ vectors[columns].T >= least
-                    if other == begin:
+                    if left == right and other == begin:
                         near = np.triu(near, 1)
                     links += _spanning_links(near, groups, rows, columns)
         return pd.DataFrame([(nodes[i], nodes[j]) for i, j in links], columns=["a", "b"], dtype="int64")
@@ -162,7 +166,10 @@ def near_vectors(vectors: DataFrame, least: float = 0.95, sample_rows: int = 50_
                         yield batch.iloc[rows][["node", "unit"]].assign(tree=tree, cell=cell)
 
     routed = usable.mapInPandas(cells, "node long, unit binary, tree int, cell long")
-    links = routed.groupBy("tree", "cell").applyInPandas(_cell_links(least), "a long, b long")
+    # A crowd of near copies lies within the overlap of any cut, so large cells are dealt to pairs of blocks.
+    routed = routed.withColumns({"place": F.struct("tree", "cell"), "one": F.lit(1)})
+    dealt = pair_blocks(routed, "place", "node", "one", 2 * cell_rows, 2 * cell_rows)
+    links = dealt.groupBy("tree", "cell", "left", "right").applyInPandas(_cell_links(least), "a long, b long")
     groups = stored(components(links), "vector-groups")
     members = usable.join(groups, "node").withColumn("one", F.lit(1))
     blocks = pair_blocks(members, "component", "node", "one", 2048, 2048)
