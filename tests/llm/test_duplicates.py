@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from warpscore.llm import graph, kd_shards, minhash_dedup, vector_dedup
@@ -128,6 +129,38 @@ def test_no_task_holds_a_whole_crowd_of_near_copies(spark, monkeypatch):
     assert [tuple(r) for r in found] == [(0, 1999, 2000)]
 
 
+def test_vectors_meet_those_of_their_own_length(spark):
+    rng = np.random.default_rng(12)
+    points = [v for size in (3, 8, 3, 5) for v in np.repeat(rng.standard_normal((1, size)), 2, axis=0) * [[1.0], [2.5]] + 1e-4 * rng.standard_normal((2, size))]
+    rows = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(points)], "vec_id long, embedding array<double>, place int")
+    found = vector_dedup.near_vectors(rows).orderBy("vec_id").collect()
+    assert [(r.component_id, r.n_links) for r in found] == [(i // 2 * 2, 1) for i in range(8)]
+
+
+def test_planted_near_vectors_are_found(spark):
+    rng = np.random.default_rng(13)
+    for size in (8, 64):
+        base = rng.standard_normal((20_000, size))
+        base /= np.linalg.norm(base, axis=1, keepdims=True)
+        away = rng.standard_normal((400, size))
+        away -= (away * base[:400]).sum(axis=1, keepdims=True) * base[:400]
+        away /= np.linalg.norm(away, axis=1, keepdims=True)
+        near = 0.952 * base[:400] + np.sqrt(1 - 0.952**2) * away
+        rows = pd.DataFrame({"vec_id": range(20_400), "embedding": [*base.tolist(), *near.tolist()]})
+        found = vector_dedup.near_vectors(spark.createDataFrame(rows), cell_rows=3000, sample_rows=5000).toPandas().set_index("vec_id")["component_id"]
+        assert (found[np.arange(400)].to_numpy() == found[np.arange(20_000, 20_400)].to_numpy()).mean() >= 0.99
+
+
+def test_block_pairs_of_one_group_run_in_several_tasks(spark):
+    members = spark.range(1000).select(F.lit("all").alias("group"), F.col("id").alias("node"), F.lit(1).alias("one"))
+    blocks = graph.pair_blocks(members, "group", "node", "one", 50, 50)
+    placed = blocks.groupBy("group", "left", "right").applyInPandas(
+        lambda part: pd.DataFrame({"task": [TaskContext.get().partitionId()], "rows": [len(part)]}), "task int, rows long"
+    )
+    tasks = placed.groupBy("task").agg(F.sum("rows").alias("rows")).collect()
+    assert len(tasks) >= 6 and max(r.rows for r in tasks) < 0.4 * sum(r.rows for r in tasks)
+
+
 def test_shards_balance_bytes_and_number_slots(spark):
     rng = random.Random(8)
     texts = ["same text " * 5] * 800 + [None, ""] + ["x" * rng.randrange(1, 400) for _ in range(3000)]

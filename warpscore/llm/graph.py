@@ -33,20 +33,24 @@ def components(links: DataFrame) -> DataFrame:
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(roots)
 
 
-def pair_blocks(members: DataFrame, group: str, node: str, weight: str, rows: int, total: int) -> DataFrame:
+def pair_blocks(members: DataFrame, group: str, node: str, weight: str, rows: int, total: int, sizes: DataFrame | None = None) -> DataFrame:
     """Deal the members of each group to blocks and give each pair of blocks its members.
 
     A block holds about ``rows`` members and ``total`` of their ``weight`` at
     most.  Added are ``block``, ``left`` and ``right``: all rows of one
     ``(group, left, right)`` meet in one task, and every two members of a group
-    meet somewhere.
+    meet somewhere.  The pairs of blocks of one group are spread over all
+    partitions.  ``sizes`` are the groups' rows ``n`` and weights ``w``, if known.
     """
-    sizes = members.groupBy(group).agg(F.count(F.lit(1)).alias("n"), F.sum(weight).alias("w"))
+    if sizes is None:
+        sizes = members.groupBy(group).agg(F.count(F.lit(1)).alias("n"), F.sum(weight).alias("w"))
     blocks = F.ceil(F.greatest(F.col("n") / rows, F.col("w") / total)).cast("int")
-    dealt = members.join(sizes.select(group, blocks.alias("blocks")), group)
+    dealt = members.join(stored(sizes.select(group, blocks.alias("blocks")), "group-sizes"), group)
     dealt = dealt.withColumn("block", F.pmod(F.xxhash64(node), F.col("blocks")).cast("int"))
     other = dealt.withColumn("other", F.explode_outer(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    return other.withColumns({"left": F.least("block", "other"), "right": F.greatest("block", "other")}).drop("other", "blocks")
+    met = other.withColumns({"left": F.least("block", "other"), "right": F.greatest("block", "other")}).drop("other", "blocks")
+    # Without this, Spark keeps the join's partitions and a whole group stays in one task.
+    return met.repartition(int(members.sparkSession.conf.get("spark.sql.shuffle.partitions")), group, "left", "right")
 
 
 class Union:

@@ -13,7 +13,9 @@ Equal vectors are one class, with their number, before any tree is built.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -24,51 +26,58 @@ from warpscore.llm.graph import Union, components, pair_blocks
 from warpscore.llm.storage import stored
 from warpscore.sources.tables import read_table
 
-TREES = 8
 LEAF = 1024
-OVERLAP = 0.05
+OVERLAP = 0.01
+#: A pair at the least cosine stays together at about this share of splits.
+_TOGETHER = 0.9
+_MISSED = 0.003
 
 
-def _direction(tree: int, node: int, size: int) -> np.ndarray:
-    line = np.random.default_rng([tree, node]).standard_normal(size)
+def _trees(rows: int) -> int:
+    """So many trees that all but a few of the near pairs share a leaf in one of them."""
+    splits = max(1.0, math.log2(max(rows, 1) / LEAF))
+    return max(8, math.ceil(math.log(_MISSED) / math.log(1 - _TOGETHER**splits)))
+
+
+@lru_cache(maxsize=4096)
+def _direction(tree: int, level: int, size: int) -> np.ndarray:
+    """The line along which a tree splits all nodes of a level."""
+    line = np.random.default_rng([tree, level]).standard_normal(size)
     return line / np.linalg.norm(line)
 
 
-def _fit_tree(sample: np.ndarray, tree: int, depth: int) -> list[float]:
-    """Medians of the sample at each inner node, in heap order."""
-    cuts, parts = [], {1: sample}
-    for node in range(1, 1 << depth):
-        part = parts.pop(node)
-        along = part @ _direction(tree, node, sample.shape[1])
-        cut = float(np.median(along)) if len(along) else 0.0
-        cuts.append(cut)
-        parts[2 * node], parts[2 * node + 1] = part[along <= cut], part[along > cut]
+def _fit_tree(sample: np.ndarray, tree: int, depth: int) -> np.ndarray:
+    """Medians of the sample at each inner node, in heap order from 1."""
+    cuts, node = np.zeros(1 << depth), np.ones(len(sample), np.int64)
+    for level in range(depth):
+        along = sample @ _direction(tree, level, sample.shape[1])
+        medians = pd.Series(along).groupby(node).median()
+        cuts[medians.index] = medians
+        node = 2 * node + (along > cuts[node])
     return cuts
 
 
-def _route(vectors: np.ndarray, tree: int, cuts: list[float]) -> Iterator[tuple[int, np.ndarray]]:
-    """``(cell, rows)``; rows near a cut are in both cells."""
-    todo = [(1, np.arange(len(vectors)))]
-    while todo:
-        node, rows = todo.pop()
-        if node > len(cuts):
-            yield node, rows
-            continue
-        along = vectors[rows] @ _direction(tree, node, vectors.shape[1]) - cuts[node - 1]
-        todo += [(2 * node, rows[along <= OVERLAP]), (2 * node + 1, rows[along > -OVERLAP])]
+def _route(vectors: np.ndarray, tree: int, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Rows and their cells; rows near a cut are in both cells."""
+    rows, node = np.arange(len(vectors)), np.ones(len(vectors), np.int64)
+    for level in range(len(cuts).bit_length() - 1):
+        off = (vectors @ _direction(tree, level, vectors.shape[1]))[rows] - cuts[node]
+        low, high = off <= OVERLAP, off > -OVERLAP
+        rows, node = np.concatenate([rows[low], rows[high]]), np.concatenate([2 * node[low], 2 * node[high] + 1])
+    return rows, node
 
 
-def _leaves(vectors: np.ndarray, tree: int, cell: int) -> Iterator[np.ndarray]:
+def _leaves(vectors: np.ndarray, tree: int, level: int) -> Iterator[np.ndarray]:
     """Split a cell at medians until leaves are small or no longer shrink."""
-    todo = [(cell, np.arange(len(vectors)))]
+    todo = [(level, np.arange(len(vectors)))]
     while todo:
-        node, rows = todo.pop()
+        level, rows = todo.pop()
         if len(rows) > LEAF:
-            along = vectors[rows] @ _direction(tree, node, vectors.shape[1])
+            along = vectors[rows] @ _direction(tree, level, vectors.shape[1])
             along -= np.median(along)
             sides = rows[along <= OVERLAP], rows[along > -OVERLAP]
             if max(map(len, sides)) < 0.9 * len(rows):
-                todo += [(2 * node, sides[0]), (2 * node + 1, sides[1])]
+                todo += [(level + 1, side) for side in sides]
                 continue
         yield rows
 
@@ -85,7 +94,7 @@ def _cell_links(least: float):
         vectors = np.stack([np.frombuffer(v, np.float64) for v in cell["unit"]])
         nodes, groups, links = cell["node"].to_numpy(), Union(len(cell)), []
         side, left, right = cell["block"].to_numpy(), cell["left"].iloc[0], cell["right"].iloc[0]
-        for leaf in _leaves(vectors, int(cell["tree"].iloc[0]), int(cell["cell"].iloc[0])):
+        for leaf in _leaves(vectors, int(cell["tree"].iloc[0]), int(cell["level"].iloc[0])):
             first, second = leaf[side[leaf] == left], leaf[side[leaf] == right]
             for begin in range(0, len(first), LEAF):
                 rows = first[begin : begin + LEAF]
@@ -137,47 +146,54 @@ def near_vectors(vectors: DataFrame, least: float = 0.95, sample_rows: int = 50_
     """``vec_id``, ``n_links`` and ``component_id`` for every row of ``vec_id`` and ``embedding``.
 
     Vectors are linked if their cosine is at least ``least``; ``component_id``
-    is the smallest vec_id that links lead to.  Null, zero and non-finite
-    vectors link with nothing, and so do vectors of another length than most.
-    Repeated rows count as vectors of their own.  The trees' upper splits are
-    fitted on about ``sample_rows`` vectors; all vectors are searched.
+    is the smallest vec_id that links lead to.  Null, empty, zero and non-finite
+    vectors link with nothing; the others are compared with those of their own
+    length.  Repeated rows count as vectors of their own.  The trees' upper
+    splits are fitted on about ``sample_rows`` vectors; all vectors are searched.
+    Other columns are not used.
     """
     units = vectors.select("vec_id", "embedding").mapInPandas(_units, "vec_id long, unit binary")
     units = stored(units.withColumns({"h1": F.xxhash64(F.lit(1), "unit"), "h2": F.xxhash64(F.lit(2), "unit")}), "unit-vectors")
     classes = units.where("unit is not null").groupBy("h1", "h2", "unit").agg(F.count(F.lit(1)).alias("copies"), F.min("vec_id").alias("first_id"))
     classes = stored(classes.withColumn("node", F.monotonically_increasing_id()), "vector-classes")
-    lengths = {r["size"]: r["count"] for r in classes.groupBy(F.length("unit").alias("size")).count().collect()}
-    size = max(lengths, key=lambda s: (lengths[s], s), default=0)
-    usable, total = classes.where(F.length("unit") == size), lengths.get(size, 0)
-    share = min(1.0, sample_rows / max(total, 1))
-    sampled = usable.where(F.pmod(F.xxhash64("node"), F.lit(1_000_000)) < int(share * 1_000_000) + 1).select("unit").toPandas()["unit"]
-    sample = np.frombuffer(b"".join(sampled), np.float64).reshape(len(sampled), -1) if total else np.zeros((0, 1))
-    depth = 0
-    while total >> depth > cell_rows and len(sample) >> depth > 32:
-        depth += 1
-    trees = [_fit_tree(sample, tree, depth) for tree in range(TREES)]
-
-    def cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    lengths = {r["size"]: r["count"] for r in classes.groupBy(F.length("unit").alias("size")).count().where(F.col("count") > cell_rows).collect()}
+    share = min(1.0, sample_rows / max(sum(lengths.values()), 1))
+    chosen = classes.where(F.length("unit").isin(list(lengths)) & (F.pmod(F.xxhash64("node"), F.lit(1_000_000)) < int(share * 1_000_000) + 1))
+    sampled = chosen.select("unit").toPandas()["unit"]
+    forests = {}
+    for size, total in lengths.items():
+        sample = np.frombuffer(b"".join(v for v in sampled if len(v) == size), np.float64).reshape(-1, size // 8)
+        depth = 0
+        while total >> depth > cell_rows and len(sample) >> depth > 32:
+            depth += 1
+        forests[size] = [_fit_tree(sample, tree, depth) for tree in range(_trees(total))]
+    single = [np.zeros(1)] * _trees(cell_rows)
+
+    def placed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            if len(batch):
-                points = np.stack([np.frombuffer(v, np.float64) for v in batch["unit"]])
-                for tree, cuts in enumerate(trees):
-                    for cell, rows in _route(points, tree, cuts):
-                        yield batch.iloc[rows][["node", "unit"]].assign(tree=tree, cell=cell)
-
-    routed = usable.mapInPandas(cells, "node long, unit binary, tree int, cell long")
+            for size, own in batch.groupby(batch["unit"].map(len)):
+                points = np.frombuffer(b"".join(own["unit"]), np.float64).reshape(-1, size // 8)
+                for tree, cuts in enumerate(forests.get(size, single)):
+                    rows, cells = _route(points, tree, cuts)
+                    yield own.iloc[rows][["node", "unit"]].assign(place=[f"{size} {tree} {c}" for c in cells], tree=tree, level=len(cuts).bit_length() - 1)
+
+    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in placed(batches):
+            yield rows.groupby("place").size().rename("n").reset_index()
+
+    routed = classes.select("node", "unit").mapInPandas(placed, "node long, unit binary, place string, tree int, level int")
+    sizes = classes.select("node", "unit").mapInPandas(counted, "place string, n long").groupBy("place").agg(F.sum("n").alias("n"), F.sum("n").alias("w"))
     # A crowd of near copies lies within the overlap of any cut, so large cells are dealt to pairs of blocks.
-    routed = routed.withColumns({"place": F.struct("tree", "cell"), "one": F.lit(1)})
-    dealt = pair_blocks(routed, "place", "node", "one", 2 * cell_rows, 2 * cell_rows)
-    links = dealt.groupBy("tree", "cell", "left", "right").applyInPandas(_cell_links(least), "a long, b long")
+    dealt = pair_blocks(routed, "place", "node", "n", 2 * cell_rows, 2 * cell_rows, sizes)
+    links = dealt.groupBy("place", "left", "right").applyInPandas(_cell_links(least), "a long, b long")
     groups = stored(components(links), "vector-groups")
-    members = usable.join(groups, "node").withColumn("one", F.lit(1))
+    members = classes.join(groups, "node").withColumn("one", F.lit(1))
     blocks = pair_blocks(members, "component", "node", "one", 2048, 2048)
     counts = blocks.groupBy("component", "left", "right").applyInPandas(_count_links(least), "node long, n long").groupBy("node").agg(F.sum("n").alias("linked"))
     first = members.groupBy("component").agg(F.min("first_id").alias("component_id"))
     grouped = groups.join(first, "component").join(counts, "node").select("node", "linked", "component_id")
     # A class without other classes near it still links its own copies.
-    found = usable.drop("unit").join(grouped, "node", "left").select(
+    found = classes.drop("unit").join(grouped, "node", "left").select(
         "h1", "h2", (F.coalesce("linked", "copies") - 1).alias("n_links"), F.coalesce("component_id", "first_id").alias("component_id")
     )
     return units.drop("unit").join(found, ["h1", "h2"], "left").select(
