@@ -28,17 +28,29 @@ from warpscore.llm.phrase_trie import PhraseTrie
 from warpscore.llm.storage import file_system, new_folder, stored
 from warpscore.sources.tables import read_table
 
-CHARACTERS_AT_ONCE = 4_000_000
+CHARACTERS_AT_ONCE = 6_000_000
 POSITIONS_AT_ONCE = 2_000_000
 _BREAK = b"\n"
 _PLAIN = bytes(ord(chr(b).lower()) if b < 128 else b for b in range(256))
 _PLAIN = _PLAIN.translate(bytes.maketrans(b".,;:!?\n\x0b\f\r\t", _BREAK * 10 + b" "))
 
 
+def _packed(numbers: np.ndarray) -> bytes:
+    """32-bit numbers with their low bytes first, then the next and so on, compressed behind their count."""
+    planes = numbers.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes()
+    return len(numbers).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    size = int.from_bytes(data[:8], "little")
+    planes = np.frombuffer(pa.decompress(data[8:], 4 * size, "zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(4, size).T).view("<i4").ravel()
+
+
 def _word_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row per language and run of texts: the different words, their counts, and each position's word.
 
-    ``codes`` are places in ``words``, from 1, as 32-bit numbers; 0 ends a piece.
+    ``codes`` are places in ``words``, from 1, as packed numbers; 0 ends a piece.
     """
     number = 0
 
@@ -58,7 +70,7 @@ def _word_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     "lang": [lang],
                     "words": pa.ListArray.from_arrays([0, len(words)], words.cast(pa.string())),
                     "counts": pa.ListArray.from_arrays([0, len(words)], pa.array(counts, pa.int64())),
-                    "codes": pa.array([codes.tobytes()], pa.binary()),
+                    "codes": pa.array([_packed(codes)], pa.binary()),
                 }
             )
             number += 1
@@ -80,14 +92,15 @@ def _word_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _frequent_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each block's positions as numbers of frequent words, with a 0 between runs; single words are left out."""
     for batch in batches:
-        for codes, known in zip(batch.column("codes"), batch.column("known")):
-            numbers = np.zeros(int(np.frombuffer(codes.as_buffer(), np.int32).max(initial=0)) + 1, np.int32)
+        for packed, known in zip(batch.column("codes"), batch.column("known")):
+            codes = _unpacked(packed.as_py())
+            numbers = np.zeros(int(codes.max(initial=0)) + 1, np.int32)
             numbers[known.values.field("place").to_numpy() + 1] = known.values.field("id").to_numpy()
-            words = numbers[np.frombuffer(codes.as_buffer(), np.int32)]
+            words = numbers[codes]
             padded = np.concatenate([[0], words, [0]])
             joined = (words > 0) & ((padded[:-2] > 0) | (padded[2:] > 0))
             kept = joined | np.concatenate([[False], joined[:-1]])
-            yield pa.RecordBatch.from_pydict({"words": pa.array([np.where(joined, words, 0)[kept].tobytes()], pa.binary())})
+            yield pa.RecordBatch.from_pydict({"words": pa.array([_packed(np.where(joined, words, 0)[kept])], pa.binary())})
 
 
 @lru_cache(maxsize=2)
@@ -100,23 +113,23 @@ def _trie(path: str) -> PhraseTrie:
 def _candidates(tries: list[str]):
     """Counts of the neighbouring frequent phrases in runs of blocks; without tries, of neighbouring words."""
 
-    def counted(parts: list[bytes]) -> pa.RecordBatch:
-        words = np.frombuffer((b"\0" * 4).join(parts), np.int32)
+    def counted(parts: list[np.ndarray]) -> pa.RecordBatch:
+        words = np.concatenate([x for part in parts for x in (part, np.zeros(1, np.int32))])
         found = words if not tries else np.zeros(len(words), np.int32)
         for path in tries:
             found = np.maximum(found, _trie(path).search(words))
         here, after = found[:-1].astype(np.int64), found[1:]
         both = (here > 0) & (after > 0)
         pairs, counts = np.unique(here[both] << 32 | after[both], return_counts=True)
-        return pa.RecordBatch.from_pydict({"left": pairs >> 32, "right": pairs & 0xFFFFFFFF, "n": counts})
+        return pa.RecordBatch.from_pydict({"pair": pairs, "n": counts})
 
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[bytes] = []
+        held: list[np.ndarray] = []
         size = 0
         for batch in batches:
             for words in batch.column("words"):
-                held.append(words.as_py())
-                size += len(held[-1]) // 4
+                held.append(_unpacked(words.as_py()))
+                size += len(held[-1])
                 if size >= POSITIONS_AT_ONCE:
                     yield counted(held)
                     held, size = [], 0
@@ -180,8 +193,9 @@ def frequent_phrases(documents: DataFrame, least: int = 100, longest: int = 5, t
     found = []
     for length in range(2, longest + 1):
         tries = _write_tries(level, trie_phrases) if length > 2 else []
-        pairs = texts.mapInArrow(_candidates(tries), "left long, right long, n long").groupBy("left", "right").agg(F.sum("n").alias("a"))
-        pairs = _numbered(pairs.where(F.col("a") >= least), ["left", "right"])
+        pairs = texts.mapInArrow(_candidates(tries), "pair long, n long").groupBy("pair").agg(F.sum("n").alias("a"))
+        sides = F.shiftright("pair", 32).alias("left"), F.col("pair").bitwiseAND(0xFFFFFFFF).alias("right")
+        pairs = _numbered(pairs.where(F.col("a") >= least).select(*sides, "a"), ["left", "right"])
         first = level.select(F.col("id").alias("left"), "lang", "n", "words", "numbers", "starts")
         last = level.select(F.col("id").alias("right"), F.element_at("words", -1).alias("word"), F.element_at("numbers", -1).alias("number"), "ends")
         longer = pairs.join(first, "left").join(last, "right").select(
