@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+from collections import Counter
 from pathlib import Path
 
 import duckdb
@@ -53,8 +54,8 @@ def assert_same_rows(spark_df, data_dir: str, sql: str, places: int = 6) -> int:
     exp = sorted((tuple(_norm(v, places) for v in r) for r in expected), key=_key)
     act = sorted((tuple(_norm(v, places) for v in r) for r in actual), key=_key)
     if exp != act:
-        missing = [r for r in exp if r not in act][:5]
-        extra = [r for r in act if r not in exp][:5]
+        missing = list((Counter(map(repr, exp)) - Counter(map(repr, act))))[:5]
+        extra = list((Counter(map(repr, act)) - Counter(map(repr, exp))))[:5]
         raise AssertionError(
             f"{len(act)} rows from Spark, {len(exp)} from SQL; only in SQL: {missing}; only in Spark: {extra}"
         )

@@ -13,6 +13,7 @@ from warpscore.plans import (
     bike,
     categories,
     city_catalogue,
+    collision_context,
     collisions,
     crime,
     crime_similarity,
@@ -23,6 +24,7 @@ from warpscore.plans import (
     requests,
     screening,
     taxi,
+    unusual_hours,
     weather,
 )
 
@@ -84,6 +86,9 @@ CASES = [
     (bike.bike_rejected_lines, bike.REJECTED_LINES_SQL),
     (bike.bike_station_hourly_starts, bike.STATION_HOURLY_STARTS_SQL),
     (collisions.collisions_rejects, collisions.REJECTS_SQL),
+    (collision_context.collisions_weather_before, collision_context.WEATHER_BEFORE_SQL),
+    (collision_context.collisions_bikes_under_way, collision_context.BIKES_UNDER_WAY_SQL),
+    (crime.crime_subtotals, crime.SUBTOTALS_SQL),
     (weather.daily_city_means, weather.DAILY_CITY_MEANS_SQL),
     (documents.json_quarantine, documents.QUARANTINE_SQL),
     (documents.json_envelope_rows, documents.ENVELOPE_ROWS_SQL),
@@ -112,6 +117,11 @@ def test_text_roundtrip_matches_equivalent_sql(spark, data_root, scratch_dir):
     assert_same_rows(back, data_dir, taxi.SERIES_TEXT_ROUNDTRIP_SQL)
 
 
+def test_unusual_hours_match_equivalent_sql(spark, mid_dir):
+    # More places than a mean of few short decimals has, so that none is a tie.
+    assert_same_rows(unusual_hours.city_unusual_hours(spark, mid_dir), mid_dir, unusual_hours.UNUSUAL_HOURS_SQL, places=9)
+
+
 # The hourly screens' SQL warps series of thousands of points inside DuckDB;
 # it is checked on the smallest tables only.
 HOURLY_SCREENS = [

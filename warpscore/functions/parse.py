@@ -49,6 +49,7 @@ US_DATE = WallClock("M/d/yyyy", r"^(\d{1,2})/(\d{1,2})/(\d{4})$", "$3-$1-$2")
 US_DATE_SHORT_TIME = WallClock("MM/dd/yyyy H:mm", r"^(\d{2})/(\d{2})/(\d{4}) (\d{1,2}):(\d{2})$", "$3-$1-$2 $4:$5:00")
 COMPACT_DATE = WallClock("yyyyMMdd", r"^(\d{4})(\d{2})(\d{2})$", "$1-$2-$3")
 COMPACT_DATE_HOUR = WallClock("yyyyMMddHH", r"^(\d{4})(\d{2})(\d{2})(\d{2})$", "$1-$2-$3 $4:00:00")
+COMPACT_MINUTE = WallClock("yyyyMMddHHmm", r"^(\d{4})(\d{2})(\d{2})(\d{2})(\d{2})$", "$1-$2-$3 $4:$5:00")
 HOUR_KEY = WallClock("yyyy-MM-dd HH", r"^(\d{4}-\d{2}-\d{2}) (\d{2})$", "$1 $2:00:00")
 DAY_KEY = WallClock("yyyy-MM-dd", r"^\d{4}-\d{2}-\d{2}$")
 

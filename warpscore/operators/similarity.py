@@ -18,7 +18,6 @@ It is a similarity in [0, 1], not a signed correlation.
 
 from __future__ import annotations
 
-import math
 from functools import partial
 
 import pandas as pd
@@ -26,14 +25,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from warpscore.operators import warping
-from warpscore.operators.pairs import block_of, unordered_pairs
+from warpscore.operators.pairs import compare_in_blocks, unordered_pairs
 from warpscore.operators.series import standardised
 
-# A block holds about this many series, so two blocks make some tens of pairs.
-SERIES_PER_BLOCK = 8
-# Few series are spread over many blocks, so that each long pair is a piece of work of its own.
-LEAST_BLOCKS = 64
-
 
 def _distances(method: str, radius: int):
     """Warping distance of each pair (left, right) of two blocks, given the blocks' arrays by name."""
@@ -71,19 +65,10 @@ def warp_pairs(
     pairs: DataFrame, series: DataFrame, method: str = "exact", radius: int = 1, left: str = "left", right: str = "right"
 ) -> DataFrame:
     """``(left, right, distance)`` for the pairs whose two series both have a standardised array."""
-    blocks = max(LEAST_BLOCKS, math.ceil(series.count() / SERIES_PER_BLOCK))
-    own = block_of(left, blocks), block_of(right, blocks)
-    dealt = pairs.select(
-        F.col(left).alias("left"), F.col(right).alias("right"), F.least(*own).alias("low"), F.greatest(*own).alias("high")
-    ).distinct()
-    wanted = dealt.select(F.explode(F.array("left", "right")).alias("name"), F.col("low").alias("one"), F.col("high").alias("other")).distinct()
-    arrays = wanted.join(series.filter(F.size("z") > 0).select("name", "z"), on="name")
-    # A fixed count keeps small tables of heavy pairs from being merged into few tasks.
-    tasks = blocks * (blocks + 1) // 32
-    pairs_by_blocks = dealt.repartition(tasks, "low", "high").groupBy("low", "high")
-    arrays_by_blocks = arrays.repartition(tasks, "one", "other").groupBy("one", "other")
-    kind = dealt.schema["left"].dataType.simpleString()
-    return pairs_by_blocks.cogroup(arrays_by_blocks).applyInPandas(_distances(method, radius), f"left {kind}, right {kind}, distance double")
+    kind = pairs.schema[left].dataType.simpleString()
+    named = pairs.select(F.col(left).alias("left"), F.col(right).alias("right"))
+    usable = series.filter(F.size("z") > 0).select("name", "z")
+    return compare_in_blocks(named, usable, _distances(method, radius), f"left {kind}, right {kind}, distance double")
 
 
 def attach_statistics(pairs: DataFrame, series: DataFrame, left: str = "left", right: str = "right") -> DataFrame:

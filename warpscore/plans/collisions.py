@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from warpscore.functions.buckets import hour_bucket
@@ -14,6 +14,12 @@ INJURED = ("persons_injured", "pedestrians_injured", "cyclists_injured", "motori
 KILLED = ("persons_killed", "pedestrians_killed", "cyclists_killed", "motorists_killed")
 
 
+def crashed_at() -> Column:
+    """The crash time, null if its date or time is missing or unreadable."""
+    stamp = parse_wallclock(F.concat_ws(" ", "crash_date", "crash_time"), [US_DATE_SHORT_TIME])
+    return F.when(F.col("crash_date").isNotNull() & F.col("crash_time").isNotNull(), stamp)
+
+
 def typed_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per collision id with its crash hour (null if unreadable), injured and killed.
 
@@ -22,11 +28,9 @@ def typed_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     are removed after projecting to these few columns.
     """
     df = read_table(spark, data_dir, "collisions").select("collision_id", "crash_date", "crash_time", *INJURED, *KILLED)
-    stamp = parse_wallclock(F.concat_ws(" ", "crash_date", "crash_time"), [US_DATE_SHORT_TIME])
-    stamp = F.when(F.col("crash_date").isNotNull() & F.col("crash_time").isNotNull(), stamp)
     injured = sum((F.col(c).cast("bigint") for c in INJURED[1:]), F.col(INJURED[0]).cast("bigint"))
     killed = sum((F.col(c).cast("bigint") for c in KILLED[1:]), F.col(KILLED[0]).cast("bigint"))
-    typed = df.select("collision_id", hour_bucket(stamp).alias("hour"), injured.alias("injured"), killed.alias("killed"))
+    typed = df.select("collision_id", hour_bucket(crashed_at()).alias("hour"), injured.alias("injured"), killed.alias("killed"))
     return typed.dropDuplicates(["collision_id"])
 
 

@@ -40,8 +40,8 @@ def valid_complaints(spark: SparkSession, data_dir: str, where=None, columns=("d
     are removed: copies are identical, so the result is the same, the
     shuffle is smaller and a condition on stored columns reaches the scan.
     """
-    df = complaints(spark, data_dir).select("cmplnt_num", "cmplnt_fr_dt", "ky_cd", "boro_nm")
-    typed = df.select("cmplnt_num", parse_date("cmplnt_fr_dt").alias("day"), "ky_cd", "boro_nm")
+    df = complaints(spark, data_dir).select("cmplnt_num", "cmplnt_fr_dt", "ky_cd", "boro_nm", "addr_pct_cd")
+    typed = df.select("cmplnt_num", parse_date("cmplnt_fr_dt").alias("day"), "ky_cd", "boro_nm", "addr_pct_cd")
     typed = typed.filter(F.col("day").isNotNull() & (F.col("day") >= F.lit(VALID_SINCE).cast("date")))
     if where is not None:
         typed = typed.filter(where)
@@ -117,6 +117,21 @@ def top_by_count(df: DataFrame, count: str, order: Sequence[str], k: int) -> Dat
     return ranked.select("rank", *order, count)
 
 
+def crime_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Complaints by year, borough and offence with every subtotal, and the precincts they come from.
+
+    ``by_*`` say what a row is broken down by, which tells a missing borough
+    from a total over boroughs.  Complaints are counted per precinct first,
+    so the grouping sets multiply that small table and not the complaints.
+    """
+    groups = {"year": F.year("day"), "borough": F.col("boro_nm"), "ky_cd": F.col("ky_cd")}
+    found = valid_complaints(spark, data_dir, columns=("day", "boro_nm", "ky_cd", "addr_pct_cd"))
+    counts = found.select(*[c.alias(n) for n, c in groups.items()], "addr_pct_cd").groupBy(*groups, "addr_pct_cd").agg(F.count(F.lit(1)).alias("n"))
+    by = {f"by_{name}": F.grouping(column) == 0 for name, column in (("year", "year"), ("borough", "borough"), ("offense", "ky_cd"))}
+    totals = counts.cube(*groups).agg(F.sum("n").alias("complaints"), F.countDistinct("addr_pct_cd").alias("precincts"), *[c.alias(n) for n, c in by.items()])
+    return totals.where("complaints > 0").select(*by, *groups, "complaints", "precincts")
+
+
 def crime_top_days(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` days with the most complaints."""
     return top_by_count(crime_daily_count(spark, data_dir), "complaints", ["day"], k)
@@ -179,6 +194,14 @@ WHERE regexp_full_match(cmplnt_fr_dt, '\d{1,2}/\d{1,2}/\d{4}')
 
 DAILY_COUNT_SQL = f"WITH v AS ({VALID_COMPLAINTS_SQL}) SELECT day, count(*) AS complaints FROM v GROUP BY day"
 
+SUBTOTALS_SQL = f"""
+WITH v AS ({VALID_COMPLAINTS_SQL.replace("ky_cd, boro_nm", "ky_cd, boro_nm, addr_pct_cd")})
+SELECT grouping(y) = 0 AS by_year, grouping(boro_nm) = 0 AS by_borough, grouping(ky_cd) = 0 AS by_offense,
+       y AS year, boro_nm AS borough, ky_cd, count(*) AS complaints, count(DISTINCT addr_pct_cd) AS precincts
+FROM (SELECT CAST(year(day) AS INTEGER) AS y, boro_nm, ky_cd, addr_pct_cd FROM v)
+GROUP BY CUBE (y, boro_nm, ky_cd) HAVING count(*) > 0
+"""
+
 MONTHLY_COUNT_SQL = f"""
 WITH v AS ({VALID_COMPLAINTS_SQL})
 SELECT CAST(year(day) AS INTEGER) AS year, CAST(month(day) AS INTEGER) AS month, count(*) AS complaints
