@@ -7,7 +7,6 @@ falls on or after 2006-01-01.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -16,7 +15,7 @@ from pyspark.sql import functions as F
 from warpscore.functions.parse import parse_date
 from warpscore.operators.merge import merge_by_key, read_target
 from warpscore.operators.profile import null_profile, null_report_lines
-from warpscore.session import shared_dir
+from warpscore.session import new_state_dir
 from warpscore.sources.sinks import append_report_lines, write_headerless_csv, write_partitioned, write_single_csv
 from warpscore.sources.tables import read_table
 
@@ -172,12 +171,10 @@ def complaints_upsert(spark: SparkSession, data_dir: str, target_dir: str | None
     """Merge the complaint extract into a target keyed by complaint number.
 
     The target keeps all source columns; re-applying an extract leaves it
-    unchanged.  By default the target lives under the session's shared
-    checkpoint folder, one per input folder.
+    unchanged.  Without ``target_dir`` the target is new and empty, in the
+    session's shared checkpoint folder.
     """
-    if target_dir is None:
-        tag = hashlib.sha1(data_dir.encode("utf-8")).hexdigest()[:12]
-        target_dir = f"{shared_dir(spark)}/complaints_target/{tag}"
+    target_dir = target_dir or new_state_dir(spark, "complaints_target")
     merge_by_key(spark, target_dir, complaints(spark, data_dir), COMPLAINT_KEY)
     return complaints_target_view(read_target(spark, target_dir))
 

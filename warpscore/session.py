@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -22,3 +24,8 @@ def shared_dir(spark: SparkSession) -> str:
     raise ValueError(
         "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
     )
+
+
+def new_state_dir(spark: SparkSession, label: str) -> str:
+    """The name of a folder in shared storage that nothing has used yet."""
+    return f"{shared_dir(spark)}/{label}/{uuid.uuid4().hex}"
