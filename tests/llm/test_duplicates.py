@@ -173,3 +173,12 @@ def test_shards_balance_bytes_and_number_slots(spark):
         assert sorted(part["slot"]) == list(range(len(part)))
     assert kd_shards.shard_documents(rows.limit(0), 7).count() == 0
     assert kd_shards.shard_documents(rows.limit(3), 7).agg(F.count("*")).first()[0] == 3
+
+
+def test_one_row_of_each_group_stays_whatever_its_ids(spark):
+    text = "one text that several rows hold in full"
+    rows = [(1, text, "a"), (1, text, "b"), (None, text, "c"), (2, text, "d"), (None, "another text of seven words or so", "e"), (None, "another text of seven words or so", "f")]
+    rows += [(7, None, "g"), (7, None, "h"), (8, "", "i"), (9, "a text that stands alone in here", "j")]
+    table = spark.createDataFrame(rows, "doc_id long, text string, marked_by string")
+    kept = [tuple(r) for r in minhash_dedup.keep_first(table).collect()]
+    assert sorted((r[0] or 0, r[1] or "") for r in kept) == sorted([(1, text), (0, rows[4][1]), (7, ""), (7, ""), (8, ""), (9, rows[9][1])])

@@ -124,3 +124,16 @@ def test_held_out_languages(spark, mid_dir):
     truth = spark.read.parquet(f"{mid_dir}/documents.parquet").select("doc_id", "lang")
     found = language_id.document_languages(spark, mid_dir).where("held_out").join(truth.dropna(), "doc_id")
     assert found.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("double"))).first()[0] > 0.95
+
+
+def test_numbers_are_not_letters(spark):
+    rows = [("some plain english words here", "en"), ("einige deutsche wörter stehen da", "de")] * 20
+    model = language_id.train_language_model(spark.createDataFrame(rows, "text string, lang string"))
+    odd = spark.createDataFrame([(1, "½ ²"), (2, "Ⅷ ①"), (3, "m² words")], "doc_id long, text string")
+    assert [r.lang_pred == "und" for r in language_id.identify_languages(odd, model).orderBy("doc_id").collect()] == [True, True, False]
+
+
+def test_one_much_copied_url_does_not_fill_the_training_rows(spark):
+    urls = ["http://example.com/en/a"] * 300 + [f"http://site{i}.com/" for i in range(30)] + [f"http://site{i}.net/es/" for i in range(30)]
+    picked = url_filter.labelled_by_rules(spark.createDataFrame([(u,) for u in urls], "url string"), url_filter.CITY_RULES, 50).collect()
+    assert len({r.url for r in picked}) == 50 and {r.label for r in picked} == {0, 1}

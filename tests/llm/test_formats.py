@@ -83,3 +83,9 @@ def test_tokenizer_folder_is_named(monkeypatch):
     monkeypatch.delitem(os.environ, "TOKENIZER_DIR")
     with pytest.raises(KeyError):
         pieces.read_model()
+
+
+def test_marks_in_a_text_are_encoded_as_the_library_does():
+    own = pieces.encoder(pieces.read_model())
+    for text in ("a▁  b", "▁", " ▁ x", "a▁b  c"):
+        assert own.ids(text).tolist() == own.library.encode(text)

@@ -22,8 +22,7 @@ from warpscore.sources.tables import read_table
 
 BUCKETS = 1 << 16
 _LETTERS = re.compile(r"[^\W\d_]+")
-#: One character of ``_LETTERS`` in Spark's regular expressions.
-_LETTER = r"[\p{L}\p{Nl}\p{No}]"
+_LETTER = r"\p{L}"
 _CHARS_AT_ONCE = 8_000_000
 _WORDS_KEPT = 200_000
 
@@ -39,6 +38,12 @@ _SCRIPT_NAMES = sorted({name for _, name in SCRIPTS})
 _SCRIPT_OF = np.array([_SCRIPT_NAMES.index(name) for _, name in SCRIPTS])
 
 
+def _words(text: str) -> list[str]:
+    """Runs of letters in lower case; fractions, superscripts and other numbers within them are left out."""
+    found = [w if w.isalpha() else "".join(filter(str.isalpha, w)) for w in _LETTERS.findall(text.lower())]
+    return [w for w in found if w]
+
+
 def _grams(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hashed bigrams and trigrams of some words, each word between ``<`` and ``>``.
 
@@ -97,7 +102,7 @@ def _count_grams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for text, lang in zip(batch["text"], batch["lang"]):
             own, used = grams.setdefault(lang, np.zeros(BUCKETS, np.int64)), scripts.setdefault(lang, Counter())
-            if words := _LETTERS.findall(text.lower()):
+            if words := _words(text):
                 buckets, _, found = _grams(words)
                 own += np.bincount(buckets.ravel(), minlength=BUCKETS + 1)[:BUCKETS]
                 used.update((BUCKETS + found).tolist())
@@ -165,7 +170,7 @@ def _label(model: LanguageModel | None):
     def some(texts: list[str | None]) -> pd.DataFrame:
         rows, sizes, lengths = [np.zeros((0, len(names)), np.float32)], [np.zeros(0, np.int64)], np.zeros(len(texts), np.int64)
         for i, text in enumerate(texts):
-            words = _LETTERS.findall(text.lower()) if text and model else []
+            words = _words(text) if text and model else []
             lengths[i] = len(words)
             if words:
                 rows.append(model.rows(words))

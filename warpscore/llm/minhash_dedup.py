@@ -182,13 +182,15 @@ def _families(classes: DataFrame, matches: int) -> DataFrame:
 
 
 def near_duplicates(documents: DataFrame, text: str = "text", width: int = 5, percent: int = 80) -> DataFrame:
-    """``doc_id``, ``text_key``, ``n_shingles`` and ``component_id`` for every row of ``documents``.
+    """``doc_id``, ``text_key``, ``group_key``, ``n_shingles`` and ``component_id`` for every row of ``documents``.
 
     Texts are linked if their sets of ``width``-word shingles overlap in at
     least ``percent`` of their union; ``component_id`` is the smallest doc_id
     that links lead to, the row's own included.  Words are runs without ASCII
     white space, A-Z in lower case.  Null texts and texts without words link
-    with nothing.  Rows are told apart by id and text, so repeated ids work.
+    with nothing.  Rows are told apart by id and text (``text_key``), so repeated
+    and null ids work; ``group_key`` is equal for all rows of a group and null
+    for texts without words.
     """
     keyed = documents.select("doc_id", F.xxhash64("doc_id", text).alias("node"), F.col(text).alias("text"))
     prints = stored(
@@ -204,9 +206,9 @@ def near_duplicates(documents: DataFrame, text: str = "text", width: int = 5, pe
     reached = equal.join(components(links).withColumnRenamed("node", "class"), "class", "left")
     reached = stored(reached.select("h1", "h2", "first_doc", F.coalesce("component", "class").alias("component")), "reached")
     first = reached.groupBy("component").agg(F.min("first_doc").alias("component_id"))
-    found = prints.join(reached.join(first, "component").select("h1", "h2", "component_id"), ["h1", "h2"], "left")
-    own = F.when(F.col("n_shingles") > 0, F.col("component_id"))
-    return found.select("doc_id", F.col("node").alias("text_key"), "n_shingles", F.coalesce(own, "doc_id").alias("component_id"))
+    found = prints.join(reached.join(first, "component").select("h1", "h2", "component", "component_id"), ["h1", "h2"], "left")
+    own, group = (F.when(F.col("n_shingles") > 0, F.col(c)) for c in ("component_id", "component"))
+    return found.select("doc_id", F.col("node").alias("text_key"), group.alias("group_key"), "n_shingles", F.coalesce(own, "doc_id").alias("component_id"))
 
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -217,7 +219,17 @@ def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_first(documents: DataFrame) -> DataFrame:
-    """One document of each group of near-duplicates, with all its columns."""
-    found = near_duplicates(documents)
-    extra = found.where("doc_id <> component_id").select(F.col("text_key").alias("extra_key")).distinct()
-    return documents.join(extra, F.xxhash64("doc_id", "text") == F.col("extra_key"), "left_anti")
+    """One row of each group of near-duplicates, with all its columns: that with the smallest id, null last.
+
+    Repeated rows and rows without an id count like any others.  Texts without
+    words are in no group, so all of them stay.
+    """
+    found = stored(near_duplicates(documents).where("group_key is not null").select("doc_id", "text_key", "group_key"), "near-duplicates")
+    rows = found.groupBy("group_key", "text_key", "doc_id").agg(F.count(F.lit(1)).alias("n"))
+    first = rows.groupBy("group_key").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")).alias("first"))
+    marked = rows.join(first, "group_key").select(F.col("text_key").alias("marked_key"), (F.col("text_key") == F.col("first.text_key")).alias("leads"), "n")
+    key = F.xxhash64("doc_id", "text")
+    others = documents.join(marked.where("not leads or n > 1").select("marked_key").distinct(), key == F.col("marked_key"), "left_anti")
+    # Of equal rows that lead their group, one comes back.
+    repeated = documents.join(marked.where("leads and n > 1").select("marked_key"), key == F.col("marked_key"))
+    return others.unionByName(repeated.dropDuplicates(["marked_key"]).drop("marked_key"))

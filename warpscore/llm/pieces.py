@@ -126,7 +126,8 @@ class PieceEncoder:
 
     def ids(self, text: str) -> np.ndarray:
         """Exactly the library's ids, without begin and end."""
-        if not self.by_word or not text:
+        # A mark within the text joins the spaces around it.
+        if not self.by_word or not text or "▁" in text:
             return np.array(self.library.encode(text), "<u4")
         # A space that follows a space belongs to the next word.
         words, held = [], ""

@@ -125,9 +125,9 @@ def judge_urls(df: DataFrame, rules: list[Rule], model: UrlModel, url: str = "ur
 
 
 def labelled_by_rules(urls: DataFrame, rules: list[Rule], rows: int) -> DataFrame:
-    """A labelled table of at most ``rows`` URLs that the rules decide, picked by hash."""
+    """A labelled table of at most ``rows`` different URLs that the rules decide, picked by hash."""
     found = fitting_rule(host_of(F.col("url")), path_of(F.col("url")), rules)
-    decided = urls.select("url", found["verdict"].alias("verdict")).where("verdict is not null")
+    decided = urls.select("url", found["verdict"].alias("verdict")).where("verdict is not null").distinct()
     picked = decided.orderBy(F.xxhash64("url")).limit(rows)
     return picked.select("url", (F.col("verdict") == "block").cast("int").alias("label"))
 
