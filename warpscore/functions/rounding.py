@@ -26,6 +26,23 @@ def exact_mean(value: Column | str, scale: int = 2, reading_scale: int = READING
     return F.round(F.try_divide(total, count.cast("decimal(20,0)")), scale).cast("double")
 
 
+def mean_to_cents(value: Column | str) -> Column:
+    """Aggregate: the exact mean of numbers read from text, rounded once to two places, halves away from zero.
+
+    A double of up to fifteen digits casts to the decimal that was written.
+    The sum is divided as whole numbers, so no earlier rounding can make a
+    tie.  Sums beyond 19 digits fall back to doubles.
+    """
+    col = as_column(value)
+    written = col.try_cast("decimal(28,14)")
+    total = F.when(F.count(written) == F.count(col), F.try_sum(written)).try_cast("decimal(33,14)")
+    count = F.count(col).cast("decimal(17,0)")
+    doubled = F.abs(total) * F.lit(200).cast("decimal(3,0)") + count
+    small = F.when(F.abs(total) < F.lit(1e14), doubled)
+    cents = F.call_function("div", small, count * F.lit(2).cast("decimal(1,0)"))
+    return F.coalesce(F.signum(total.cast("double")) * cents / F.lit(100.0), round_half_up(F.avg(col)))
+
+
 def round_half_up(value: Column | str, scale: int = 2) -> Column:
     """Round a computed double to ``scale`` places, halves away from zero.
 

@@ -90,7 +90,7 @@ def publish_borough_categories(spark: SparkSession, data_dir: str, out_dir: str)
     hourly = requests_hourly_borough_categories(spark, data_dir).persist()
     for name in BOROUGHS:
         key = F.substring(F.col("hour").cast("string"), 1, 13)
-        line = format_series_line(key, [F.col(c) for c in CATEGORIES[:-1]], F.col(CATEGORIES[-1]))
+        line = format_series_line(key, [], *[F.col(c) for c in CATEGORIES])
         write_series_text(hourly.where(F.col("borough") == name).select("hour", line.alias("line")), f"{out_dir}/{name.replace(' ', '_')}")
     hourly.unpersist()
 

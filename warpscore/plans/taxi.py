@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from warpscore.functions.buckets import day_bucket, hour_bucket
 from warpscore.functions.parse import DAY_KEY, HOUR_KEY, TAXI_TIME_LAYOUTS, finite_number, integer_or_null, parse_wallclock
-from warpscore.functions.rounding import exact_mean, exact_mean_sql
+from warpscore.functions.rounding import exact_mean_sql, mean_to_cents
 from warpscore.functions.text import contains_any, field, prefix
 from warpscore.session import shared_dir
 from warpscore.sources import taxi as src
@@ -200,12 +200,12 @@ def taxi_daily_fare_median_approx(spark: SparkSession, data_dir: str, accuracy:
 def hourly_series_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly profile as published text lines, one per hour.
 
-    Means are rounded to nine places before two, so a mean that is a true tie
-    (6.915) prints the same however the sum was ordered, whatever its size.
+    Each mean is that of the numbers as written, rounded once, so a true tie
+    (6.915) goes up and a mean just below one does not.
     """
     trips = clean_trips(spark, data_dir)
     profile = trips.groupBy(hour_bucket("pickup_at").alias("hour")).agg(
-        *[F.round(F.round(F.avg(c), 9), 2).alias(short) for c, short in (("distance", "d"), ("fare", "fa"), ("tip", "t"))],
+        *[mean_to_cents(c).alias(short) for c, short in (("distance", "d"), ("fare", "fa"), ("tip", "t"))],
         F.count(F.lit(1)).alias("trips"),
     )
     line = format_series_line(

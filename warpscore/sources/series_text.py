@@ -37,8 +37,8 @@ def write_series_text(lines: DataFrame, path: str, order: str = "hour", text: st
     lines.repartitionByRange(order).sortWithinPartitions(order).select(text).write.mode("overwrite").text(path)
 
 
-def format_series_line(key: Column, measures: list[Column], count: Column) -> Column:
-    """``key<TAB>m1, m2, ..., count`` with measures at two decimals, halves up."""
-    parts = [F.format_string("%.2f", round_half_up(m, 2)) for m in measures]
-    parts.append(count.cast("bigint").cast("string"))
+def format_series_line(key: Column, means: list[Column], *counts: Column) -> Column:
+    """``key<TAB>m1, m2, ..., c1, ...`` with means at two decimals, halves up, and counts as whole numbers."""
+    parts = [F.format_string("%.2f", round_half_up(m, 2)) for m in means]
+    parts += [c.cast("bigint").cast("string") for c in counts]
     return F.concat(key, F.lit("\t"), F.concat_ws(", ", *parts))
