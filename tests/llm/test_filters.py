@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import random
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -137,3 +138,19 @@ def test_one_much_copied_url_does_not_fill_the_training_rows(spark):
     urls = ["http://example.com/en/a"] * 300 + [f"http://site{i}.com/" for i in range(30)] + [f"http://site{i}.net/es/" for i in range(30)]
     picked = url_filter.labelled_by_rules(spark.createDataFrame([(u,) for u in urls], "url string"), url_filter.CITY_RULES, 50).collect()
     assert len({r.url for r in picked}) == 50 and {r.label for r in picked} == {0, 1}
+
+
+def test_a_long_text_full_of_notices_takes_seconds(spark):
+    text = "apache license and mit license here " * 30_000
+    begun = time.monotonic()
+    found = license_scan.scan_licenses(spark.createDataFrame([(1, text), (2, "mit license")], "doc_id long, text string"))
+    assert {r.doc_id: len(r.places) for r in found.collect()} == {1: 60_000, 2: 1}
+    assert time.monotonic() - begun < 60
+
+
+def test_one_word_of_a_short_item_may_be_replaced(spark):
+    item = "when did the first bridge over this river open again".split()
+    benchmark = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    texts = ["so " + " ".join(item), " ".join([*item[:-1], "today"]), " ".join([*item[:4], "x", "y", *item[6:]])]
+    leaks = decontamination.find_leaks(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), benchmark)
+    assert {r.doc_id for r in leaks.collect()} == {0, 1}

@@ -65,8 +65,8 @@ def _overlap(words: Column, item: Column, diagonal: Column) -> Column:
             F.struct(first.cast("long").alias("first_word"), last.cast("long").alias("last_word"), best.alias("identity")),
         )
 
-    # Windows shorter than 13 words allow fewer replaced words.
-    allowed = F.when(width < WINDOW, F.lit(0)).otherwise(REPLACED)
+    # Shorter items are one window, in which one word may be replaced.
+    allowed = F.when(width < WINDOW, F.lit(1)).otherwise(REPLACED)
     return let(let(same, lambda equal: F.filter(windows(equal), lambda g: g["matched"] >= width - allowed)), span)
 
 

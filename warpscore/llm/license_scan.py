@@ -97,17 +97,17 @@ def scan_licenses(
         ),
     )
     rows = df.select("doc_id", F.monotonically_increasing_id().alias("row"), scanned.alias("scan"))
-    grams = rows.select(
-        "row", "doc_id", F.col("scan.n_words").alias("n_words"), F.col("scan.places").alias("places"),
-        F.posexplode_outer("scan.grams").alias("at", "gram"),
-    )
+    # Only the first run carries the phrase places, or a long text would hold them once for each word.
+    runs = F.when(F.size("scan.grams") > 0, F.col("scan.grams")).otherwise(F.array(F.lit(None).cast("long")))
+    carried = F.transform(runs, lambda gram, at: F.struct(at.alias("at"), gram.alias("gram"), F.when(at == 0, F.col("scan.places")).alias("places")))
+    grams = rows.select("row", "doc_id", F.col("scan.n_words").alias("n_words"), F.inline(carried))
     known = F.broadcast(template_grams(spark, templates))
     # The first run of each document stays, matched or not, and carries its row through.
-    votes = grams.join(known, "gram", "left").where("template is not null or coalesce(at, 0) = 0")
+    votes = grams.join(known, "gram", "left").where("template is not null or at = 0")
     keys = ["row", "doc_id", "n_words"]
     diagonals = votes.groupBy(*keys, "template", "label", "template_words", (F.col("at") - F.col("template_at")).alias("diagonal")).agg(
         F.count("template").alias("votes"), F.min("at").alias("first"), F.max("at").alias("last"),
-        F.max(F.when(F.coalesce("at", F.lit(0)) == 0, F.col("places"))).alias("places"),
+        F.max("places").alias("places"),
     )
     along = Window.partitionBy("row", "template").orderBy("diagonal")
     fresh = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(along) > shift, F.lit(True)).cast("int")
