@@ -39,8 +39,8 @@ def valid_complaints(spark: SparkSession, data_dir: str, where=None, columns=("d
     are removed: copies are identical, so the result is the same, the
     shuffle is smaller and a condition on stored columns reaches the scan.
     """
-    df = complaints(spark, data_dir).select("cmplnt_num", "cmplnt_fr_dt", "ky_cd", "boro_nm", "addr_pct_cd")
-    typed = df.select("cmplnt_num", parse_date("cmplnt_fr_dt").alias("day"), "ky_cd", "boro_nm", "addr_pct_cd")
+    stored = dict.fromkeys(["ky_cd", "boro_nm", *[c for c in columns if c != "day"]])
+    typed = complaints(spark, data_dir).select("cmplnt_num", parse_date("cmplnt_fr_dt").alias("day"), *stored)
     typed = typed.filter(F.col("day").isNotNull() & (F.col("day") >= F.lit(VALID_SINCE).cast("date")))
     if where is not None:
         typed = typed.filter(where)
