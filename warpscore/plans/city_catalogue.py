@@ -6,21 +6,25 @@ categories (city-wide and for each borough) and temperature.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from warpscore.functions.buckets import hour_bucket
+from warpscore.functions.rounding import exact_mean_sql, mean_to_cents
 from warpscore.operators.pairs import unordered_pairs
 from warpscore.operators.series import standardised
 from warpscore.operators.similarity import materialise, score_pairs
-from warpscore.plans.bike import HOURLY_DURATION_VOLUME_SQL, bike_rejected_lines
+from warpscore.plans.bike import HOURLY_DURATION_VOLUME_SQL, TRIPS_INGEST_SQL, bike_rejected_lines, bike_trips_ingest
 from warpscore.plans.collisions import HOURLY_CASUALTIES_SQL, collisions_rejects
 from warpscore.plans.requests import (
     BOROUGHS, CATEGORIES, HOURLY_BOROUGH_CATEGORIES_SQL, HOURLY_CATEGORIES_SQL, HOURLY_STATUS_SQL,
     requests_hourly_borough_categories, with_request_time,
 )
 from warpscore.plans.screening import HOURLY_DATASETS, SIMILAR_ABOVE, hourly_tables
-from warpscore.plans.taxi import HOURLY_PROFILE_SQL, taxi_line_rejects
+from warpscore.plans.taxi import HOURLY_PROFILE_SQL, SERIES_TEXT_ROUNDTRIP_SQL, clean_trips, taxi_line_rejects
 from warpscore.plans.weather import hourly_readings
+from warpscore.session import new_state_dir
+from warpscore.sources import series_files
 from warpscore.sources.tables import read_table
 
 CITY_WIDE = "categories"
@@ -28,6 +32,9 @@ _BOROUGH_DATASETS = {b: f"{CITY_WIDE}_{b.lower().replace(' ', '_')}" for b in BO
 #: Measures by dataset.
 CATALOGUE = dict(HOURLY_DATASETS) | {d: CATEGORIES for d in (CITY_WIDE, *_BOROUGH_DATASETS.values())} | {"weather": ("temperature",)}
 
+#: The measures that are means; all others are counts.
+MEANS = ("mean_distance", "mean_fare", "mean_tip", "mean_duration", "temperature")
+
 
 def _category_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Category counts by dataset and hour; one pass serves the boroughs and the whole city."""
@@ -70,18 +77,38 @@ def rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
-def publish_catalogue(spark: SparkSession, data_dir: str, out_dir: str) -> None:
-    """Write each dataset as text lines ordered by hour under ``series/dataset=<name>``, and the rejects as a small table.
+def _cents(mean: Column) -> Column:
+    # A mean that rounds to zero prints without a sign.
+    return F.format_string("%.2f", F.when(mean == 0, F.lit(0.0)).otherwise(mean))
+
+
+def printed_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalogue as printed: ``dataset``, ``hour`` and ``numbers``, in catalogue order.
 
-    A line is the hour, a tab, and the dataset's values in catalogue order.
+    Means are those of the numbers as recorded, rounded once to two places,
+    halves away from zero; counts are whole numbers.
     """
-    place = F.coalesce(*[F.when(F.col("dataset") == d, F.array_position(F.lit(list(ms)), F.col("measure"))) for d, ms in CATALOGUE.items()])
-    rows = city_hourly_series(spark, data_dir).groupBy("dataset", "hour").agg(F.sort_array(F.collect_list(F.struct(place.alias("at"), "value"))).alias("values"))
-    values = F.array_join(F.transform("values", lambda v: F.coalesce(v["value"].cast("string"), F.lit(""))), ", ")
-    lines = rows.select("dataset", "hour", F.concat(F.substring(F.col("hour").cast("string"), 1, 13), F.lit("\t"), values).alias("line"))
-    ordered = lines.repartitionByRange("dataset", "hour").sortWithinPartitions("dataset", "hour")
-    ordered.select("dataset", "line").write.mode("errorifexists").partitionBy("dataset").text(f"{out_dir}/series")
-    rejected_records(spark, data_dir).write.mode("errorifexists").parquet(f"{out_dir}/rejected")
+    trips, rides, readings = clean_trips(spark, data_dir), bike_trips_ingest(spark, data_dir), hourly_readings(spark, data_dir)
+    count = F.count(F.lit(1)).alias("trips")
+    tables = hourly_tables(spark, data_dir) | {
+        "taxi": trips.groupBy(hour_bucket("pickup_at").alias("hour")).agg(*[mean_to_cents(c).alias(f"mean_{c}") for c in ("distance", "fare", "tip")], count),
+        "bike": rides.groupBy(hour_bucket("start_at").alias("hour")).agg(mean_to_cents("duration_s").alias("mean_duration"), count),
+        "weather": readings.groupBy("hour").agg(mean_to_cents("t").alias("temperature")),
+    }
+    printed = [(table.withColumn("dataset", F.lit(name)), CATALOGUE[name]) for name, table in tables.items()]
+    out = None
+    for table, measures in [*printed, (_category_series(spark, data_dir), CATEGORIES)]:
+        numbers = [_cents(F.col(m)) if m in MEANS else F.col(m).cast("long").cast("string") for m in measures]
+        rows = table.select("dataset", "hour", F.array(*numbers).alias("numbers"))
+        out = rows if out is None else out.unionByName(rows)
+    return out
+
+
+def city_series_files(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Publish every hourly dataset as text files, a new folder by default, and read the printed numbers back."""
+    folder = folder or new_state_dir(spark, "series-files")
+    series_files.publish(printed_series(spark, data_dir), folder, list(CATALOGUE))
+    return series_files.values(series_files.read_published(spark, folder))
 
 
 def city_catalogue_screening(spark: SparkSession, data_dir: str, threshold: float = SIMILAR_ABOVE) -> DataFrame:
@@ -127,3 +154,13 @@ temperatures AS (SELECT hour, avg(temperature) AS temperature FROM readings WHER
      _long_sql(CITY_WIDE, "city"), *[_long_sql(d, "boroughs_hourly", f"borough = '{b}'") for b, d in _BOROUGH_DATASETS.items()],
      _long_sql("weather", "temperatures")]
 )
+
+_POSITIONS = ", ".join(f"('{d}', '{m}', {i})" for d, measures in CATALOGUE.items() for i, m in enumerate(measures) if m not in MEANS)
+CITY_SERIES_FILES_SQL = f"""
+SELECT s.dataset, s.hour, p.position, s.value
+FROM ({CITY_HOURLY_SERIES_SQL}) s JOIN (VALUES {_POSITIONS}) p(dataset, measure, position) USING (dataset, measure)
+UNION ALL SELECT 'taxi', hour, measure, value FROM ({SERIES_TEXT_ROUNDTRIP_SQL}) WHERE measure < 3
+UNION ALL SELECT 'bike', date_trunc('hour', start_at), 0, {exact_mean_sql('duration_s')} FROM ({TRIPS_INGEST_SQL}) GROUP BY 2
+UNION ALL SELECT 'weather', try_strptime(obs_date || substr(obs_time, 1, 2), '%Y%m%d%H') AS hour, 0, {exact_mean_sql('temperature')}
+FROM weather_obs WHERE temperature <> 999.9 AND regexp_full_match(obs_date || substr(obs_time, 1, 2), '\\d{{10}}') GROUP BY 2 HAVING hour IS NOT NULL
+"""
