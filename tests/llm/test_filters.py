@@ -154,3 +154,22 @@ def test_one_word_of_a_short_item_may_be_replaced(spark):
     texts = ["so " + " ".join(item), " ".join([*item[:-1], "today"]), " ".join([*item[:4], "x", "y", *item[6:]])]
     leaks = decontamination.find_leaks(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), benchmark)
     assert {r.doc_id for r in leaks.collect()} == {0, 1}
+
+
+def test_items_of_every_length_are_found_as_by_brute_force(spark):
+    items = [prose(40 + n, n).split() for n in range(1, 14)]
+    texts = [f"{prose(60 + n, 25)} {' '.join(item)} {prose(80 + n, 5)} {' '.join(item)}" for n, item in enumerate(items)]
+    texts += [" ".join(items[5][:-1]), " ".join(items[0]).upper(), "", None]
+    benchmark = spark.createDataFrame([(n, " ".join(item)) for n, item in enumerate(items)] + [(99, ""), (98, None)], "item_id long, text string")
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    expected = set()
+    for doc, text in enumerate(texts):
+        words = (text or "").lower().split()
+        for n, item in enumerate(items[:8]):
+            places = [i for i in range(len(words) - len(item) + 1) if words[i : i + len(item)] == item]
+            expected |= {(doc, n, places[0])} if places else set()
+    found = decontamination.find_leaks(documents, benchmark).collect()
+    assert {(r.doc_id, r.item_id, r.first_word) for r in found if r.item_id < 8} == expected
+    assert {r.item_id for r in found if r.doc_id == r.item_id} == set(range(13))
+    # Phrases of up to eight words remove nothing.
+    assert {r.doc_id for r in decontamination.drop_leaks(documents, benchmark).collect()} == {*range(8), 13, 14, 15, 16}

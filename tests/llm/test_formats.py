@@ -59,6 +59,13 @@ def test_token_files_keep_order_and_ids(spark):
         start += len(ids)
 
 
+def test_documents_without_an_id_come_first(spark):
+    rows = spark.createDataFrame([(2**62 + 1, "a b"), (None, "c"), (-5, None), (None, None)], "doc_id long, text string")
+    files = token_files.write_token_files(rows, word_tokens.read_tokenizer(), storage.new_folder(spark, "tokens"))
+    found = token_files.read_token_files(files).orderBy("start").collect()
+    assert [r.doc_id for r in found] == [None, None, -5, 2**62 + 1] and sorted(r.n_tokens for r in found[:2]) == [1, 2]
+
+
 def test_pieces_and_spans_match_the_library(spark):
     model = pieces.read_model()
     encoder = pieces.encoder(model)

@@ -148,14 +148,6 @@ def shard_documents(documents: DataFrame, shards: int = 40) -> DataFrame:
     return number_slots(assign_shards(stored(narrow, "shard-rows"), ["magnitude", "language"], shards))
 
 
-def write_shards(documents: DataFrame, placed: DataFrame, path: str) -> None:
-    """Write the documents as one folder per shard; ``placed`` comes from ``shard_documents``."""
-    keys = placed.select("doc_id", "text_crc32", "shard").distinct()
-    crc = F.crc32(F.coalesce("text", F.lit("")).cast("binary"))
-    rows = documents.withColumn("text_crc32", crc).join(keys, ["doc_id", "text_crc32"]).drop("text_crc32")
-    rows.hint("rebalance", "shard").write.partitionBy("shard").parquet(path)
-
-
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's place in 40 shards of near-equal bytes."""
     placed = shard_documents(read_table(spark, data_dir, "documents"))

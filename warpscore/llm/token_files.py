@@ -36,6 +36,8 @@ _HEADER = struct.Struct("<4sQQQI")
 _MAGIC = b"TKF1"
 _SLOT_BITS = 11
 _LOW = np.uint64(32)
+#: Stands for a null doc_id in the files; such documents come first.
+_NO_ID = -(2**63)
 
 
 class _Model:
@@ -218,7 +220,7 @@ def write_token_files(documents: DataFrame, tokenizer: str, folder: str, end_id:
 
     Null texts count as empty, and ``end_id`` follows each document.  A retried
     task writes a file of another name; only files in the returned table count.
-    Rows with a null doc_id are not written.
+    Rows with a null doc_id come first.
     """
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -249,7 +251,7 @@ def write_token_files(documents: DataFrame, tokenizer: str, folder: str, end_id:
         if total:
             yield pd.DataFrame({"part": [part], "path": [f"{folder}/{path}"], "n_ids": [total]})
 
-    rows = documents.where("doc_id is not null").select("doc_id", "text")
+    rows = documents.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)).alias("doc_id"), "text")
     ordered = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id", F.xxhash64("text"))
     files = ordered.mapInPandas(write, "part int, path string, n_ids long").toPandas().sort_values("part")
     files["start"] = files["n_ids"].cumsum() - files["n_ids"]
@@ -273,7 +275,8 @@ def read_token_files(files: DataFrame, vocabulary: int = 1 << 16) -> DataFrame:
                         start += len(ids)
 
     spread = files.repartition(max(1, files.count()), "part")
-    return spread.mapInPandas(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    found = spread.mapInPandas(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    return found.withColumn("doc_id", F.nullif("doc_id", F.lit(_NO_ID)))
 
 
 def document_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
