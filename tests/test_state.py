@@ -58,10 +58,28 @@ def test_request_stream_equals_batch(spark, small_dir, scratch_dir):
         table.filter(F.pmod(F.col("unique_key"), F.lit(3)) == i).write.parquet(f"{landing}/{i:04d}")
     # The first part arrives twice: a re-delivered file must not count twice.
     table.filter(F.pmod(F.col("unique_key"), F.lit(3)) == 0).write.parquet(f"{landing}/0009")
-    hourly.start_request_status_counts(spark, f"{landing}/*", state, schema).awaitTermination()
+    hourly.start_request_status_counts(spark, f"{landing}/*", state, schema, files_per_batch=1).awaitTermination()
     assert _rows(hourly.request_status_table(spark, state)) == _rows(requests.requests_hourly_status(spark, small_dir))
 
 
+def test_many_small_files_make_one_batch(spark, scratch_dir):
+    rows = spark.range(40).select(F.col("id").alias("unique_key"), F.lit("2015-03-01T10:20:30.000").alias("created_date"), F.lit("Closed").alias("status"))
+    landing, state = f"{scratch_dir}/landing", f"{scratch_dir}/state"
+    rows.repartition(12).write.parquet(f"{landing}/0000")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "1000")
+    try:
+        query = hourly.start_request_status_counts(spark, f"{landing}/*", state, "unique_key bigint, created_date string, status string")
+        query.awaitTermination()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "1000"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert committed_versions(spark, f"{state}/hourly") == [1]
+    most = max(24, 2 * spark.sparkContext.defaultParallelism)
+    assert all(o.numShufflePartitions <= most for p in query.recentProgress for o in p.stateOperators)
+    assert [(r.closed, r.other) for r in hourly.request_status_table(spark, state).collect()] == [(40, 0)]
+
+
 def test_merge_is_idempotent_and_order_free(spark, data_root, scratch_dir):
     data_dir = str(data_root / "odd")
     table = crime.complaints(spark, data_dir)
@@ -85,11 +103,11 @@ def test_taxi_stream_stopped_mid_run_resumes(spark, small_dir, scratch_dir):
     for i in range(4):
         lines.filter(F.pmod(F.col("line_no"), F.lit(4)) == i).write.parquet(f"{landing}/{i:04d}")
     # Stop a continuously triggered query once its first micro-batch is done.
-    query = hourly.start_taxi_hourly_counts(spark, f"{landing}/*", state, available_now=False, processing_time="1 second")
+    query = hourly.start_taxi_hourly_counts(spark, f"{landing}/*", state, files_per_batch=1, available_now=False, processing_time="1 second")
     deadline = time.time() + 120
     while time.time() < deadline and not query.recentProgress:
         time.sleep(0.5)
     query.stop()
     assert query.recentProgress, "the query made no progress before it was stopped"
-    hourly.start_taxi_hourly_counts(spark, f"{landing}/*", state).awaitTermination()
+    hourly.start_taxi_hourly_counts(spark, f"{landing}/*", state, files_per_batch=1).awaitTermination()
     assert _rows(hourly.taxi_hourly_counts_table(spark, state)) == _rows(_batch_taxi_counts(lines))
