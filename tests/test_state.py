@@ -80,6 +80,17 @@ def test_many_small_files_make_one_batch(spark, scratch_dir):
     assert [(r.closed, r.other) for r in hourly.request_status_table(spark, state).collect()] == [(40, 0)]
 
 
+def test_many_small_taxi_files_make_one_batch(spark, scratch_dir):
+    received = F.expr("timestamp_ntz'2014-01-01 11:00:00'").alias("received_at")
+    line = F.lit("1,2014-01-01 10:20:30,2014-01-01 10:40:00").alias("line")
+    landing, state = f"{scratch_dir}/landing", f"{scratch_dir}/state"
+    lines = spark.range(40).select(F.lit("a.csv").alias("file_name"), F.col("id").alias("line_no"), line, received)
+    lines.repartition(12).write.parquet(f"{landing}/0000")
+    hourly.start_taxi_hourly_counts(spark, f"{landing}/*", state).awaitTermination()
+    assert committed_versions(spark, f"{state}/hourly") == [1]
+    assert [r.trips for r in hourly.taxi_hourly_counts_table(spark, state).collect()] == [40]
+
+
 def test_merge_is_idempotent_and_order_free(spark, data_root, scratch_dir):
     data_dir = str(data_root / "odd")
     table = crime.complaints(spark, data_dir)
