@@ -63,3 +63,12 @@ def test_stream_equals_sql(spark, data_root, scratch_dir, folder, parts):
     spark.range(1).select(F.lit("end").alias("file_name"), F.lit(0).cast("long").alias("line_no"), F.lit("").alias("line"), F.lit(END).cast("timestamp_ntz").alias("received_at")).write.parquet(f"{scratch_dir}/landing/end")
     run(spark, f"{scratch_dir}/landing", f"{scratch_dir}/state")
     assert assert_same_rows(late_trips.late_trips_table(spark, f"{scratch_dir}/state"), data_dir, late_trips.LATE_TRIPS_SQL) > 0
+
+
+def test_a_busy_hour_is_written_as_one_row(spark, scratch_dir):
+    landing, state = f"{scratch_dir}/landing", f"{scratch_dir}/state"
+    land(spark, [(n, "2016-05-01 08:10:00", f"2016-05-01 08:20:{n % 60:02}") for n in range(200)], f"{landing}/0")
+    run(spark, landing, state)
+    land(spark, [(200, None, END.isoformat())], f"{landing}/1")
+    run(spark, landing, state)
+    assert [r.on_time for r in spark.read.parquet(f"{state}/closed").collect()] == [200]

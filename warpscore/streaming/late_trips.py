@@ -6,8 +6,9 @@ decides, so batches and restarts change nothing.  Two queries run over the
 same landing folder, each with its own checkpoint and its own table:
 
 - ``closed``: the hour's number of on-time records, written once, after it has
-  closed.  An hour is counted in ``PARTS`` parts, so that a busy one is spread
-  over tasks; all its parts are committed together;
+  closed.  A record's session lasts from its receipt until its hour closes, so
+  the records of an hour share one session, and Spark hands out its count when
+  the clock has passed its end;
 - ``late``: the late records themselves.
 
 Copies of a line carry the same ``received_at``, so a record key can be
@@ -19,21 +20,16 @@ closes the hours of a feed that has gone quiet.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from warpscore.functions.buckets import hour_bucket
 from warpscore.sources import taxi as src
-from warpscore.streaming.hourly import TAXI_LINE_SCHEMA
+from warpscore.streaming.hourly import TAXI_LINE_SCHEMA, state_settings
 
 DELAY = "2 hours"
 DISORDER = "10 minutes"
-PARTS = 8
 CLOSED_SCHEMA = "hour timestamp_ntz, on_time bigint"
 LATE_SCHEMA = "file_name string, line_no bigint, line string, received_at timestamp_ntz, hour timestamp_ntz"
 
@@ -63,30 +59,14 @@ def _once(records: DataFrame) -> DataFrame:
     return records.dropDuplicates([*src.RECORD_KEY, "clock"])
 
 
-def _close(key: tuple, records: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Count a part of an hour; hand out the count and forget it once the hour has closed."""
-    hour, due, _ = key
-    count = state.get[0] if state.exists else 0
-    if not state.hasTimedOut:
-        count += sum(map(len, records))
-    if state.hasTimedOut or state.getCurrentWatermarkMs() >= due:
-        if state.exists:
-            state.remove()
-        yield pd.DataFrame({"hour": [hour], "on_time": [count]})
-    else:
-        state.update((count,))
-        state.setTimeoutTimestamp(int(due))
-
-
 def on_time_counts(lines: DataFrame, delay: str = DELAY, disorder: str = DISORDER) -> DataFrame:
-    """On-time records per pickup hour of a stream of lines, in up to ``PARTS`` rows for each hour that has closed."""
+    """On-time records per pickup hour of a stream of lines, one row for each hour that has closed."""
     stamped = timed_records(lines, delay).drop("line", "received_at").withWatermark("clock", disorder)
     counted = _once(stamped.filter(_chosen(F.col("clock") <= F.col("closes"))))
-    part = F.pmod(F.xxhash64(*src.RECORD_KEY), F.lit(PARTS))
-    parts = counted.select("hour", F.unix_millis("closes").alias("due"), part.alias("part"), "clock")
-    return parts.groupBy("hour", "due", "part").applyInPandasWithState(
-        _close, CLOSED_SCHEMA, "on_time bigint", "append", GroupStateTimeout.EventTimeTimeout
-    )
+    # A session without length would not count, and a record may come at the closing moment itself.
+    open_for = (F.unix_micros("closes") - F.unix_micros("clock") + 1).cast("decimal(18,0)") / F.lit(1_000_000)
+    session = F.session_window("clock", F.make_interval(secs=open_for.cast("decimal(18,6)")))
+    return counted.groupBy("hour", session).agg(F.count(F.lit(1)).alias("on_time")).select("hour", "on_time")
 
 
 def late_records(lines: DataFrame, delay: str = DELAY, disorder: str = DISORDER) -> DataFrame:
@@ -110,17 +90,17 @@ def start_late_trip_accounts(
         source = source.option("maxFilesPerTrigger", files_per_batch)
     lines = source.parquet(landing)
     tables = {"closed": on_time_counts(lines, delay, disorder), "late": late_records(lines, delay, disorder)}
-    return [
-        rows.writeStream.format("parquet").outputMode("append").trigger(availableNow=True)
-        .option("checkpointLocation", f"{state_dir}/{name}-checkpoint").start(f"{state_dir}/{name}")
-        for name, rows in tables.items()
-    ]
+    with state_settings(spark):
+        return [
+            rows.writeStream.format("parquet").outputMode("append").trigger(availableNow=True)
+            .option("checkpointLocation", f"{state_dir}/{name}-checkpoint").start(f"{state_dir}/{name}")
+            for name, rows in tables.items()
+        ]
 
 
 def closed_hours(spark: SparkSession, state_dir: str) -> DataFrame:
     """The final number of on-time records of each hour that has closed."""
-    parts = spark.read.schema(CLOSED_SCHEMA).parquet(f"{state_dir}/closed")
-    return parts.groupBy("hour").agg(F.sum("on_time").alias("on_time"))
+    return spark.read.schema(CLOSED_SCHEMA).parquet(f"{state_dir}/closed")
 
 
 def late_trips_table(spark: SparkSession, state_dir: str) -> DataFrame:
