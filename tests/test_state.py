@@ -91,6 +91,17 @@ def test_many_small_taxi_files_make_one_batch(spark, scratch_dir):
     assert [r.trips for r in hourly.taxi_hourly_counts_table(spark, state).collect()] == [40]
 
 
+def test_each_record_key_is_looked_up_once(spark, scratch_dir):
+    lines = spark.range(500).select(
+        F.lit("a.csv").alias("file_name"), F.col("id").alias("line_no"), F.lit("1,2014-01-01 10:20:30,x").alias("line"), F.expr("timestamp_ntz'2014-01-01 11:00:00'").alias("received_at")
+    )
+    lines.write.parquet(f"{scratch_dir}/landing/0000")
+    query = hourly.start_taxi_hourly_counts(spark, f"{scratch_dir}/landing/*", f"{scratch_dir}/state")
+    query.awaitTermination()
+    lookups = [o.customMetrics["rocksdbGetCount"] for p in query.recentProgress for o in p.stateOperators if o.operatorName == "dedupe"]
+    assert sum(lookups) == 500
+
+
 def test_merge_is_idempotent_and_order_free(spark, data_root, scratch_dir):
     data_dir = str(data_root / "odd")
     table = crime.complaints(spark, data_dir)
