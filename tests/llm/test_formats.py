@@ -7,6 +7,7 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceNormalizer
 
@@ -45,6 +46,28 @@ def test_token_frames_round_trip(n):
             list(token_files.read_frames(io.BytesIO(bytes(damaged)), 1 << 16))
 
 
+def test_blocks_learn_from_each_other():
+    rng = np.random.default_rng(8)
+    n = 256 * token_files.BLOCK
+    ids = (rng.permutation(49_408)[rng.zipf(1.5, n) % 49_408]).astype("<u4")
+    share = np.unique(ids, return_counts=True)[1] / n
+    frame = token_files.pack_frame(np.array([5]), np.array([n]), ids, 1 << 16)
+    (_, _, back), = token_files.read_frames(io.BytesIO(frame), 1 << 16)
+    assert (back == ids).all() and 8 * len(frame) < 1.3 * n * -(share * np.log2(share)).sum()
+
+
+def test_each_different_word_is_encoded_once():
+    tokens, learnt = word_tokens.WordTokens(word_tokens.read_tokenizer()), []
+    learn = tokens._learn
+    tokens._learn = lambda parts: (learnt.extend(parts), learn(parts))
+    texts = [*ODD, "Word word, WORD&&", "h\u0331 H\u0331", "<|EndOfText|> a|b", "word's &&"] * 2
+    for _ in range(2):
+        ids, lengths = tokens(pa.array(texts))
+        found = [part.tolist() for part in np.split(ids, np.cumsum(lengths)[:-1])]
+        assert found == [tokens.library.encode(t, add_special_tokens=False).ids for t in texts]
+    assert len(learnt) == len(set(learnt)) and learnt.count("word") == 1
+
+
 def test_token_files_keep_order_and_ids(spark):
     definition = word_tokens.read_tokenizer()
     library = word_tokens.Tokenizer.from_str(definition)

@@ -1,15 +1,15 @@
 """Compressed token-id files: adaptive context mixing drives a range coder.
 
-A file is a run of frames, each with whole documents.  A frame's ids are cut
-into blocks of ``BLOCK`` ids; every block starts with a fresh model and has its
-own checksum, so blocks decode independently, and a damaged one is noticed.
+A file is a run of frames, each with whole documents, and frames decode
+independently.  A frame's ids are cut into blocks of ``BLOCK`` ids, each with its
+own coded words and checksum, so damage is noticed.
 
 For each id the model holds two predictions: the id that last followed the same
 two ids (order 2), and the one that last followed the same id (order 1), each
-with a confidence.  Together the confidences choose a table of counts that says
+with a confidence.  Together the confidences choose a row of counts that says
 how likely either prediction is to be right.  An id that neither predicts is
-coded by order 0: adaptive counts of ranges of ids.  The blocks of a frame
-take each step together in NumPy.
+coded by order 0: adaptive counts of all ids.  Up to ``_LANES`` blocks take each
+step together in NumPy and teach one model, which learns from all of them.
 """
 
 from __future__ import annotations
@@ -21,6 +21,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,55 +34,74 @@ from warpscore.sources.tables import read_table
 BLOCK = 1024
 _LANES = 4096
 _FRAME_IDS = BLOCK * _LANES
+_TEXT_AT_ONCE = 8_000_000
 _HEADER = struct.Struct("<4sQQQI")
-_MAGIC = b"TKF1"
-_SLOT_BITS = 11
+_MAGIC = b"TKF2"
+_SLOT_BITS = 17
+_SHARE_BITS = 8
+#: The steps at which counts become shares, of the first ``BLOCK``.
+_RENEWALS = frozenset({0, 1, 4, 16, 64, 256, 512, 768})
 _LOW = np.uint64(32)
 #: Stands for a null doc_id in the files; such documents come first.
 _NO_ID = -(2**63)
 
 
 class _Model:
-    """The state of many blocks, one lane each."""
+    """What the blocks coded together have taught so far."""
 
     def __init__(self, lanes: int, vocabulary: int):
-        self.shift = max(0, vocabulary.bit_length() - 7)
-        self.after = [np.zeros(lanes << _SLOT_BITS, np.int32) for _ in range(2)]
-        self.trust = np.ones((3, lanes * 16), np.int64)
-        self.common = np.ones((((vocabulary - 1) >> self.shift) + 1, lanes), np.int32)
-        self.last = np.zeros((2, lanes), np.int64)
+        #: Order-0 counts add up to two to this power.
+        self.bits = max(20, vocabulary.bit_length() + 3)
+        self.total = np.uint64(self.bits + _SHARE_BITS)
+        self.after = [np.zeros(1 << _SLOT_BITS, np.int32), np.zeros(vocabulary, np.int32)]
+        self.seen = np.ones(16 * 3, np.int64)
+        self.common = np.zeros(vocabulary, np.int64)
+        self.last = np.zeros((2, lanes), np.int32)
+        self.renewed = 0
+
+    def renew(self, step: int, table: np.ndarray) -> None:
+        """Turn what was counted before this step into shares."""
+        self.common += np.bincount(table[self.renewed : step].ravel(), minlength=len(self.common))
+        self.renewed = step
+        spare = (1 << self.bits) - len(self.common)
+        size = 1 + self.common * spare // max(1, int(self.common.sum()))
+        size[size.argmax()] += (1 << self.bits) - size.sum()
+        self.symbol = np.repeat(np.arange(len(size), dtype=np.int32), size)
+        # Per state: the shares of order 2, order 1 and order 0.
+        seen = self.seen.reshape(16, 3)
+        share = 1 + seen * ((1 << _SHARE_BITS) - 3) // seen.sum(axis=1, keepdims=True)
+        share[:, 2] += (1 << _SHARE_BITS) - share.sum(axis=1)
+        edge = (np.cumsum(share, axis=1) - share) << self.bits
+        self.edge = edge.ravel()
+        # Intervals hold their begin in the upper 32 bits and their size in the lower.  A guess
+        # takes its whole share; order 0 deals its share out to the ids.
+        self.of_id = ((np.cumsum(size) - size) << 32 | size).view(np.uint64)
+        self.of_case = (edge.view(np.uint64) << _LOW | (share * [1, 1, 0] << self.bits).view(np.uint64)).ravel()
+        self.dealt = (share * [0, 0, 1]).ravel().view(np.uint64)
 
     def predict(self, n: int) -> None:
         """Look up both predictions for the first ``n`` lanes."""
-        one, two = self.last[0, :n], self.last[1, :n]
-        mask = (1 << _SLOT_BITS) - 1
-        self.lanes = np.arange(n)
-        own = self.lanes << _SLOT_BITS
-        self.slots = (own + (((one * 40503 + two * 30011 + 7) >> 3) & mask), own + ((one * 25173 >> 2) & mask))
-        self.held = [table[slot].astype(np.int64) for table, slot in zip(self.after, self.slots)]
+        one, two = self.last[:, :n].view(np.uint32)
+        mixed = (one * np.uint32(0x9E3779B1) ^ two * np.uint32(0x85EBCA6B)) * np.uint32(0xC2B2AE35)
+        self.slots = ((mixed >> np.uint32(32 - _SLOT_BITS)).astype(np.int64), one.astype(np.int64))
+        self.held = [table.take(slot, mode="clip") for table, slot in zip(self.after, self.slots)]
         self.guess = [held >> 2 for held in self.held]
-        self.state = self.lanes * 16 + (self.held[0] & 3) * 4 + (self.held[1] & 3)
-        first, second, neither = self.trust[:, self.state]
-        #: Where the shares of order 2, order 1 and order 0 begin, and the end.
-        self.edges = np.stack([np.zeros(n, np.int64), first, first + second, first + second + neither])
-
-    def ranges(self) -> np.ndarray:
-        """Order-0 counts up to and with each range of ids."""
-        upto = self.common.copy()
-        for below, row in zip(upto, upto[1:]):
-            row += below
-        return upto
-
-    def learn(self, ids: np.ndarray, kind: np.ndarray) -> None:
+        self.sure = [held & 3 for held in self.held]
+        self.state = (self.sure[0] * 4 + self.sure[1]) * 3
+
+    def interval(self, ids: np.ndarray, case: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where each id's part of the range begins, and its size; ``case`` is the state and which prediction held."""
+        both = self.of_id.take(ids, mode="clip")
+        both *= self.dealt.take(case, mode="clip")
+        both += self.of_case.take(case, mode="clip")
+        return both >> _LOW, both & np.uint64(0xFFFFFFFF)
+
+    def learn(self, ids: np.ndarray, case: np.ndarray) -> None:
+        self.seen += np.bincount(case, minlength=len(self.seen))
+        for table, slot, held, guess, sure in zip(self.after, self.slots, self.held, self.guess, self.sure):
+            table[slot] = np.where(guess == ids, held + (sure < 3), np.where(sure > 0, held - 1, ids << 2))
         n = len(ids)
-        self.trust[kind, self.state] += 8
-        for table, slot, held, guess in zip(self.after, self.slots, self.held, self.guess):
-            sure = held & 3
-            right = guess == ids
-            kept = right | (sure > 0)
-            table[slot] = np.where(kept, guess, ids) * 4 + np.where(right, np.minimum(sure + 1, 3), np.maximum(sure - 1, 0))
-        self.common[ids >> self.shift, self.lanes] += 4
-        self.last[1, :n], self.last[0, :n] = self.last[0, :n].copy(), ids
+        self.last[1, :n], self.last[0, :n] = self.last[0, :n], ids
 
 
 def _steps(ids: int) -> tuple[np.ndarray, int]:
@@ -95,93 +116,80 @@ def encode_blocks(ids: np.ndarray, vocabulary: int) -> list[np.ndarray]:
     """Each block's ids as 32-bit words of range-coder output."""
     lengths, steps = _steps(len(ids))
     lanes = len(lengths)
-    table = np.zeros((lanes, BLOCK), np.int64)
-    table.ravel()[: len(ids)] = ids
+    table = np.zeros(lanes * BLOCK, np.int32)
+    table[: len(ids)] = ids
+    table = np.ascontiguousarray(table.reshape(lanes, BLOCK).T)
     model = _Model(lanes, vocabulary)
     low, width = np.zeros(lanes, np.uint64), np.full(lanes, 2**64 - 1, np.uint64)
-    words, used = np.zeros((lanes, 2 * BLOCK + 2), np.uint32), np.zeros(lanes, np.int64)
-
-    def put(who: np.ndarray, start: np.ndarray, size: np.ndarray, total: np.ndarray) -> None:
-        unit = width[who] // total.astype(np.uint64)
-        at = low[who] + unit * start.astype(np.uint64)
-        for lane in who[at < low[who]]:  # the sum ran over: carry into the words written
-            k = used[lane] - 1
-            while words[lane, k] == 0xFFFFFFFF:
-                words[lane, k] = 0
-                k -= 1
-            words[lane, k] += 1
-        span = unit * size.astype(np.uint64)
-        full = span < 1 << 32
-        out = who[full]
-        words[out, used[out]] = (at[full] >> _LOW).astype(np.uint32)
-        used[out] += 1
-        low[who] = np.where(full, at << _LOW, at)
-        width[who] = np.where(full, span << _LOW, span)
-
+    words = np.zeros((lanes, 2 * BLOCK + 2), np.uint32)
+    #: Where each block's next word goes among all words.
+    first, flat = np.arange(lanes) * words.shape[1], words.ravel()
+    free = first.copy()
     for t in range(steps):
         n = lanes if t < lengths[-1] else lanes - 1
+        if t in _RENEWALS:
+            model.renew(t, table)
         model.predict(n)
-        own = table[:n, t]
-        kind = np.where(own == model.guess[0], 0, np.where(own == model.guess[1], 1, 2))
-        begin = model.edges[kind, model.lanes]
-        put(model.lanes, begin, model.edges[kind + 1, model.lanes] - begin, model.edges[3])
-        rest = np.flatnonzero(kind == 2)
-        if len(rest):
-            upto, group = model.ranges(), own[rest] >> model.shift
-            size = model.common[group, rest].astype(np.int64)
-            within = own[rest] & ((1 << model.shift) - 1)
-            put(rest, ((upto[group, rest] - size) << model.shift) + within * size, size, upto[-1, rest].astype(np.int64) << model.shift)
-        model.learn(own, kind)
+        own = table[t, :n]
+        missed = (own != model.guess[0]).view(np.int8)
+        case = (model.state + missed * (1 + (own != model.guess[1]).view(np.int8))).astype(np.int64)
+        begin, size = model.interval(own, case)
+        unit = width[:n] >> model.total
+        at, span = low[:n] + unit * begin, unit * size
+        over = free[np.flatnonzero(at < low[:n])] - 1
+        while len(over):  # these sums ran over: carry into the words written
+            flat[over] += 1
+            over = over[flat[over] == 0] - 1
+        full = np.flatnonzero(span < 1 << 32)
+        out, place = at[full], free[full]
+        flat[place] = out >> _LOW
+        free[full] = place + 1
+        at[full] = out << _LOW
+        span[full] <<= _LOW
+        low[:n], width[:n] = at, span
+        model.learn(own, case)
     for _ in range(2):
-        words[np.arange(lanes), used] = (low >> _LOW).astype(np.uint32)
-        low, used = low << _LOW, used + 1
-    return [row[:n] for row, n in zip(words, used)]
+        flat[free] = low >> _LOW
+        low, free = low << _LOW, free + 1
+    return [row[:n] for row, n in zip(words, free - first)]
 
 
 def decode_blocks(blocks: list[np.ndarray], ids: int, vocabulary: int) -> np.ndarray:
     """The ids of a frame's blocks."""
     lengths, steps = _steps(ids)
     lanes = len(lengths)
-    words = np.zeros((lanes, max(map(len, blocks), default=0) + 2), np.uint64)
+    words = np.zeros((lanes, max(map(len, blocks), default=0) + 2), np.uint32)
     for row, block in zip(words, blocks):
         row[: len(block)] = block
-    table, model = np.zeros((lanes, BLOCK), np.int64), _Model(lanes, vocabulary)
-    ahead, width = (words[:, 0] << _LOW) | words[:, 1], np.full(lanes, 2**64 - 1, np.uint64)
-    used = np.full(lanes, 2)
-
-    def place(who: np.ndarray, total: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        unit = width[who] // total.astype(np.uint64)
-        return unit, np.minimum(ahead[who] // unit, (total - 1).astype(np.uint64)).astype(np.int64)
-
-    def take(who: np.ndarray, unit: np.ndarray, start: np.ndarray, size: np.ndarray) -> None:
-        left, span = ahead[who] - unit * start.astype(np.uint64), unit * size.astype(np.uint64)
-        full = span < 1 << 32
-        following = words[who, np.minimum(used[who], words.shape[1] - 1)]
-        ahead[who] = np.where(full, (left << _LOW) | following, left)
-        width[who] = np.where(full, span << _LOW, span)
-        used[who] += full
-
+    table, model = np.zeros((BLOCK, lanes), np.int32), _Model(lanes, vocabulary)
+    ahead, width = (words[:, 0].astype(np.uint64) << _LOW) | words[:, 1], np.full(lanes, 2**64 - 1, np.uint64)
+    last, flat = np.arange(1, lanes + 1) * words.shape[1] - 1, words.ravel()
+    following = last - words.shape[1] + 3
     for t in range(steps):
         n = lanes if t < lengths[-1] else lanes - 1
+        if t in _RENEWALS:
+            model.renew(t, table)
         model.predict(n)
-        unit, at = place(model.lanes, model.edges[3])
-        kind = (at >= model.edges[1]).astype(np.int64) + (at >= model.edges[2])
-        begin = model.edges[kind, model.lanes]
-        take(model.lanes, unit, begin, model.edges[kind + 1, model.lanes] - begin)
-        own = np.where(kind == 0, model.guess[0], model.guess[1])
-        rest = np.flatnonzero(kind == 2)
-        if len(rest):
-            upto = model.ranges()
-            unit, at = place(rest, upto[-1, rest].astype(np.int64) << model.shift)
-            group = (upto[:, rest] <= at >> model.shift).sum(axis=0)
-            size = model.common[group, rest].astype(np.int64)
-            begin = (upto[group, rest] - size) << model.shift
-            within = (at - begin) // size
-            take(rest, unit, begin + within * size, size)
-            own[rest] = (group << model.shift) + within
-        model.learn(own, kind)
-        table[:n, t] = own
-    return table.ravel()[:ids]
+        left, unit = ahead[:n], width[:n] >> model.total
+        place = np.minimum(left // unit, np.uint64((1 << int(model.total)) - 1)).view(np.int64)
+        state = model.state.astype(np.int64)
+        within = place - model.edge.take(state + 2, mode="clip")
+        neither, second = within >= 0, place >= model.edge.take(state + 1, mode="clip")
+        own = np.where(second, model.guess[1], model.guess[0])
+        rest = np.flatnonzero(neither)
+        own[rest] = model.symbol[(within[rest] / model.dealt[state[rest] + 2]).astype(np.int64)]
+        case = state + (second.view(np.int8) + neither.view(np.int8))
+        begin, size = model.interval(own, case)
+        left, span = left - unit * begin, unit * size
+        full = np.flatnonzero(span < 1 << 32)
+        word = following[full]
+        left[full] = (left[full] << _LOW) | flat[np.minimum(word, last[full])]
+        span[full] <<= _LOW
+        following[full] = word + 1
+        ahead[:n], width[:n] = left, span
+        model.learn(own, case)
+        table[t, :n] = own
+    return table.T.ravel()[:ids]
 
 
 def pack_frame(doc_ids: np.ndarray, lengths: np.ndarray, ids: np.ndarray, vocabulary: int) -> bytes:
@@ -215,6 +223,15 @@ def read_frames(file, vocabulary: int) -> Iterator[tuple[np.ndarray, np.ndarray,
         yield doc_ids, lengths, ids
 
 
+def _runs(batch: pa.RecordBatch) -> Iterator[tuple[pa.Array, pa.Array]]:
+    """The batch's document ids and texts, in runs of about ``_TEXT_AT_ONCE`` bytes."""
+    texts = batch.column("text").fill_null("")
+    run = np.cumsum(pc.binary_length(texts).to_numpy().astype(np.int64)) // _TEXT_AT_ONCE
+    starts = np.flatnonzero(np.diff(run, prepend=-1))
+    for start, end in zip(starts, [*starts[1:], len(run)]):
+        yield batch.column("doc_id")[start:end], texts[start:end]
+
+
 def write_token_files(documents: DataFrame, tokenizer: str, folder: str, end_id: int = 1, vocabulary: int = 1 << 16) -> DataFrame:
     """Write every text's ids in ascending doc_id order; returns ``(part, path, start, n_ids)`` per file.
 
@@ -223,37 +240,30 @@ def write_token_files(documents: DataFrame, tokenizer: str, folder: str, end_id:
     Rows with a null doc_id come first.
     """
 
-    def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = file_system(folder)
         system.create_dir(root, recursive=True)
         part = TaskContext.get().partitionId()
-        path, total, end = f"part-{part:05d}-{uuid.uuid4().hex}.tok", 0, np.array([end_id], "<u4").tobytes()
-        keys: list[int] = []
-        held: list[bytes] = []
-        size = 0
+        path, total, size = f"part-{part:05d}-{uuid.uuid4().hex}.tok", 0, 0
+        held: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
         with system.open_output_stream(f"{root}/{path}") as file:
-
-            def flush() -> None:
-                ids = np.frombuffer(b"".join(held), "<u4")
-                file.write(pack_frame(np.array(keys, "<i8"), np.array([len(h) // 4 for h in held]), ids, vocabulary))
-                keys.clear(), held.clear()
-
             for batch in batches:
-                for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                    keys.append(doc_id)
-                    held.append(tokens_of(tokenizer, text or "") + end)
-                    size, total = size + len(held[-1]) // 4, total + len(held[-1]) // 4
+                for doc_ids, texts in _runs(batch):
+                    ids, lengths = tokens_of(tokenizer, texts)
+                    ids = np.insert(ids, np.cumsum(lengths), end_id)
+                    held.append((doc_ids.to_numpy(), lengths + 1, ids))
+                    size, total = size + len(ids), total + len(ids)
                     if size >= _FRAME_IDS:
-                        flush()
-                        size = 0
-            if keys:
-                flush()
+                        file.write(pack_frame(*map(np.concatenate, zip(*held)), vocabulary))
+                        held, size = [], 0
+            if held:
+                file.write(pack_frame(*map(np.concatenate, zip(*held)), vocabulary))
         if total:
-            yield pd.DataFrame({"part": [part], "path": [f"{folder}/{path}"], "n_ids": [total]})
+            yield pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int32()), "path": [f"{folder}/{path}"], "n_ids": [total]})
 
     rows = documents.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)).alias("doc_id"), "text")
     ordered = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id", F.xxhash64("text"))
-    files = ordered.mapInPandas(write, "part int, path string, n_ids long").toPandas().sort_values("part")
+    files = ordered.mapInArrow(write, "part int, path string, n_ids long").toPandas().sort_values("part")
     files["start"] = files["n_ids"].cumsum() - files["n_ids"]
     return documents.sparkSession.createDataFrame(
         list(files[["part", "path", "start", "n_ids"]].itertuples(index=False, name=None)), "part int, path string, start long, n_ids long"
