@@ -72,3 +72,16 @@ def test_trie_finds_exactly_its_phrases():
     known = {tuple(p): i for i, p in enumerate(phrases.tolist(), 1)}
     assert trie.search(words).tolist() == [known.get(tuple(words[i : i + 3].tolist()), 0) for i in range(len(words))]
     assert len(trie.base) < 12 * len(phrases)
+
+
+def test_looking_words_up_makes_no_row_for_each_word(spark, monkeypatch):
+    plans, stored = {}, collocations.stored
+
+    def noted(df, label):
+        plans[label] = df._jdf.queryExecution().optimizedPlan().toString()
+        return stored(df, label)
+
+    monkeypatch.setattr(collocations, "stored", noted)
+    table = spark.createDataFrame([("en", "new york " * 9), (None, "new york")], "lang string, text string")
+    assert collocations.frequent_phrases(table, least=5, longest=2).count() == 2
+    assert not any(step in plans["frequent-words"] for step in ("Join", "Generate", "Aggregate"))

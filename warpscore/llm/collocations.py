@@ -1,11 +1,12 @@
 """Phrases whose words stand together more often than chance, for each language.
 
 Only a phrase whose parts are all frequent can be frequent.  Texts are stored
-once as numbers of their frequent words.  Then, length by length, double-array
-tries of the frequent phrases go to every task, which moves all positions of
-its texts through them at once; where phrases of frequent words begin at two
-neighbouring positions, a candidate of one word more stands.  Tasks count
-their candidates, and the counts are summed.
+once as numbers of their frequent words, which tasks look up in lists: a join
+would make a row for every frequent word of every block of texts.  Then, length
+by length, double-array tries of the frequent phrases go to every task, which
+moves all positions of its texts through them at once; where phrases of
+frequent words begin at two neighbouring positions, a candidate of one word
+more stands.  Tasks count their candidates, and the counts are summed.
 
 Candidates are taken where they stand in texts.  To list them from the phrases
 alone would multiply all words before a common word with all words after it.
@@ -14,13 +15,13 @@ alone would multiply all words before a common word with all words after it.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import TaskContext
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -52,10 +53,8 @@ def _word_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     ``codes`` are places in ``words``, from 1, as packed numbers; 0 ends a piece.
     """
-    number = 0
 
     def rows(texts: dict[str, list[str]]) -> Iterator[pa.RecordBatch]:
-        nonlocal number
         for lang, own in texts.items():
             data = _BREAK.join(t.encode() for t in own).translate(_PLAIN)
             parts = pa.array(filter(None, data.replace(_BREAK, b" \n ").split(b" ")), pa.binary()).dictionary_encode()
@@ -66,14 +65,12 @@ def _word_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             counts = np.bincount(codes, minlength=len(words) + 1)[1:]
             yield pa.RecordBatch.from_pydict(
                 {
-                    "block": [(TaskContext.get().partitionId() << 32) + number],
                     "lang": [lang],
                     "words": pa.ListArray.from_arrays([0, len(words)], words.cast(pa.string())),
                     "counts": pa.ListArray.from_arrays([0, len(words)], pa.array(counts, pa.int64())),
                     "codes": pa.array([_packed(codes)], pa.binary()),
                 }
             )
-            number += 1
 
     held: dict[str, list[str]] = {}
     size = 0
@@ -89,18 +86,36 @@ def _word_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from rows(held)
 
 
-def _frequent_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+@lru_cache(maxsize=2)
+def _word_list(path: str) -> dict[str, tuple[pa.Array, np.ndarray]]:
+    """The words in a file and their numbers, by language."""
+    system, name = file_system(path)
+    with system.open_input_stream(name) as file, pa.ipc.open_stream(file) as rows:
+        words = rows.read_pandas()
+    return {lang: (pa.array(own["word"], pa.string()), own["id"].to_numpy()) for lang, own in words.groupby("lang")}
+
+
+def _frequent_words(lists: list[str]):
     """Each block's positions as numbers of frequent words, with a 0 between runs; single words are left out."""
-    for batch in batches:
-        for packed, known in zip(batch.column("codes"), batch.column("known")):
-            codes = _unpacked(packed.as_py())
-            numbers = np.zeros(int(codes.max(initial=0)) + 1, np.int32)
-            numbers[known.values.field("place").to_numpy() + 1] = known.values.field("id").to_numpy()
-            words = numbers[codes]
-            padded = np.concatenate([[0], words, [0]])
-            joined = (words > 0) & ((padded[:-2] > 0) | (padded[2:] > 0))
-            kept = joined | np.concatenate([[False], joined[:-1]])
-            yield pa.RecordBatch.from_pydict({"words": pa.array([_packed(np.where(joined, words, 0)[kept])], pa.binary())})
+
+    def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbers = [np.zeros(len(words) + 1, np.int32) for words in batch.column("words")]
+            for path in lists:
+                known = _word_list(path)
+                for lang, words, own in zip(batch.column("lang").to_pylist(), batch.column("words"), numbers):
+                    if lang in known:
+                        frequent, ids = known[lang]
+                        places = pc.index_in(words.values, frequent).fill_null(-1).to_numpy()
+                        own[1:][places >= 0] = ids[places[places >= 0]]
+            for packed, own in zip(batch.column("codes"), numbers):
+                words = own[_unpacked(packed.as_py())]
+                padded = np.concatenate([[0], words, [0]])
+                joined = (words > 0) & ((padded[:-2] > 0) | (padded[2:] > 0))
+                kept = joined | np.concatenate([[False], joined[:-1]])
+                yield pa.RecordBatch.from_pydict({"words": pa.array([_packed(np.where(joined, words, 0)[kept])], pa.binary())})
+
+    return of
 
 
 @lru_cache(maxsize=2)
@@ -148,22 +163,33 @@ def _numbered(rows: DataFrame, keys: list[str]) -> DataFrame:
     return dealt.withColumn("place", place).join(F.broadcast(before), "bucket").withColumn("id", (F.col("place") + F.col("before")).cast("int")).drop("bucket", "place", "before")
 
 
-def _write_tries(phrases: DataFrame, trie_phrases: int) -> list[str]:
-    """Deal phrases to tries of about ``trie_phrases`` each and write them to shared storage."""
-    folder, shards = new_folder(phrases.sparkSession, "phrase-tries"), -(-phrases.count() // trie_phrases)
+def _write_files(phrases: DataFrame, most: int, label: str, content: Callable[[pd.DataFrame], bytes]) -> list[str]:
+    """Deal numbered phrases to files of about ``most`` each in shared storage."""
+    folder, shards = new_folder(phrases.sparkSession, label), max(1, -(-phrases.count() // most))
 
     def write(part: pd.DataFrame) -> pd.DataFrame:
         system, root = file_system(folder)
         system.create_dir(root, recursive=True)
-        name = f"{uuid.uuid4().hex}.npz"
+        name = uuid.uuid4().hex
         with system.open_output_stream(f"{root}/{name}") as file:
-            file.write(PhraseTrie.build(np.stack(part["numbers"]), part["id"].to_numpy()).to_bytes())
+            file.write(content(part))
         return pd.DataFrame({"path": [f"{folder}/{name}"]})
 
-    dealt = phrases.select("id", "numbers", F.pmod(F.xxhash64("id"), F.lit(shards)).alias("shard"))
+    dealt = phrases.withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(shards)))
     return sorted(r.path for r in dealt.groupBy("shard").applyInPandas(write, "path string").collect())
 
 
+def _trie_file(part: pd.DataFrame) -> bytes:
+    return PhraseTrie.build(np.stack(part["numbers"]), part["id"].to_numpy()).to_bytes()
+
+
+def _list_file(part: pd.DataFrame) -> bytes:
+    words, out = pa.Table.from_pandas(part[["lang", "word", "id"]], preserve_index=False), pa.BufferOutputStream()
+    with pa.ipc.new_stream(out, words.schema) as file:
+        file.write_table(words)
+    return out.getvalue()
+
+
 def frequent_phrases(documents: DataFrame, least: int = 100, longest: int = 5, trie_phrases: int = 500_000) -> DataFrame:
     """Phrases of 2 to ``longest`` words that stand at least ``least`` times in the texts of one language.
 
@@ -175,7 +201,7 @@ def frequent_phrases(documents: DataFrame, least: int = 100, longest: int = 5, t
     word more around it, or null.  Null and empty texts have no words.  Repeated
     rows all count; columns other than ``lang`` and ``text`` are not used.
     """
-    blocks = stored(documents.select("lang", "text").mapInArrow(_word_blocks, "block long, lang string, words array<string>, counts array<long>, codes binary"), "word-blocks")
+    blocks = stored(documents.select("lang", "text").mapInArrow(_word_blocks, "lang string, words array<string>, counts array<long>, codes binary"), "word-blocks")
     counts = blocks.select("lang", F.explode(F.arrays_zip("words", "counts")).alias("w")).where("w.words <> '\\n'")
     counts = stored(counts.groupBy("lang", F.col("w.words").alias("word")).agg(F.sum("w.counts").alias("a")), "word-counts")
     totals = counts.groupBy("lang").agg(F.sum("a").alias("n"))
@@ -186,13 +212,11 @@ def frequent_phrases(documents: DataFrame, least: int = 100, longest: int = 5, t
         ),
         "phrases",
     )
-    places = blocks.select("block", "lang", F.posexplode("words").alias("place", "word"))
-    places = places.join(level.select("lang", F.col("words")[0].alias("word"), "id"), ["lang", "word"])
-    places = places.groupBy("block").agg(F.collect_list(F.struct("place", "id")).alias("known"))
-    texts = stored(blocks.select("block", "codes").join(places, "block").select("codes", "known").mapInArrow(_frequent_words, "words binary"), "frequent-words")
+    lists = _write_files(level.select("id", "lang", F.col("words")[0].alias("word")), trie_phrases, "word-lists", _list_file)
+    texts = stored(blocks.select("lang", "words", "codes").mapInArrow(_frequent_words(lists), "words binary"), "frequent-words")
     found = []
     for length in range(2, longest + 1):
-        tries = _write_tries(level, trie_phrases) if length > 2 else []
+        tries = _write_files(level.select("id", "numbers"), trie_phrases, "phrase-tries", _trie_file) if length > 2 else []
         pairs = texts.mapInArrow(_candidates(tries), "pair long, n long").groupBy("pair").agg(F.sum("n").alias("a"))
         sides = F.shiftright("pair", 32).alias("left"), F.col("pair").bitwiseAND(0xFFFFFFFF).alias("right")
         pairs = _numbered(pairs.where(F.col("a") >= least).select(*sides, "a"), ["left", "right"])
